@@ -84,7 +84,7 @@ def plan_hot_groups(source: DataFrame, keys: Sequence[str], time_col: str,
     hot = spark.createDataFrame(
         [(*k, n) for k, n in nb.items()],
         T.StructType(key_fields + [T.StructField("_nb", T.IntegerType())]))
-    tagged = _join_on_keys(source.select(*keys, time_col), hot, keys, how="inner")
+    tagged = join_on_keys(source.select(*keys, time_col), hot, keys, how="inner")
     ranges = (tagged.where(F.col(time_col).isNotNull())
               .groupBy(*keys)
               .agg(F.percentile_approx(time_col, [tail, 1.0 - tail], 1000).alias("_q"))
@@ -104,7 +104,7 @@ def plan_hot_groups(source: DataFrame, keys: Sequence[str], time_col: str,
     return HotPlan(tuple(keys), time_col, table)
 
 
-def _join_on_keys(df: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def join_on_keys(df: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Broadcast-join a bounded table on ``keys`` with NULL-safe equality."""
     renamed = small.select(*[F.col(c).alias(f"_h_{c}") if c in keys else F.col(c)
                              for c in small.columns])
@@ -121,7 +121,7 @@ def assign_buckets(df: DataFrame, plan: HotPlan) -> DataFrame:
     if plan.table is None:
         return df.withColumn(BUCKET, F.lit(0)).withColumn(HOT, F.lit(False))
     t = F.col(plan.time_col)
-    j = _join_on_keys(df, plan.table, plan.keys, how="left")
+    j = join_on_keys(df, plan.table, plan.keys, how="left")
     core = F.floor((t - F.col("_lo")) / F.col("_unit")).cast("int") + F.lit(1)
     bucket = (F.when(F.col("_nb").isNull() | t.isNull(), F.lit(0))
               .otherwise(F.least(F.greatest(core, F.lit(0)), F.col("_nb") + F.lit(1))))
@@ -132,7 +132,7 @@ def assign_buckets(df: DataFrame, plan: HotPlan) -> DataFrame:
 
 def _edge_join(out: DataFrame, edges: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     keys = list(group_cols) + [BUCKET]
-    return _join_on_keys(out, edges, keys, how="left")
+    return join_on_keys(out, edges, keys, how="left")
 
 
 def with_neighbor(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],

@@ -77,7 +77,7 @@ def _norm_value(v):
             v = v.replace(tzinfo=dt.timezone.utc)
         return int(v.timestamp() * 1_000_000)
     if isinstance(v, dt.date):
-        return v.isoformat()
+        return int(dt.datetime(v.year, v.month, v.day, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(v.tolist())
     if isinstance(v, (list, tuple)):
@@ -95,8 +95,15 @@ def normalise(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _sort_key(row):
-    return tuple((v is None, "" if v is None else (str(type(v)), v if not isinstance(v, float) else round(v, 6)))
-                 for v in row)
+    out = []
+    for v in row:
+        if v is None:
+            out.append((2, 0.0, ""))
+        elif isinstance(v, (int, float)) and not isinstance(v, bool):
+            out.append((0, round(float(v), 6), ""))
+        else:
+            out.append((1, 0.0, str(v)))
+    return tuple(out)
 
 
 def rows_match(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> tuple[bool, str]:
