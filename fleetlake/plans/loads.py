@@ -21,14 +21,17 @@ vehicle is picked up by the first run after the vehicle appears.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.functions.keys import blank_as_null
 from fleetlake.operators import cadence, curate
 from fleetlake.sources import schemas, store as st
+from fleetlake.session import ensure_checkpoint_dir
 from fleetlake.sources.store import TableStore
 
 STEPS = ("create_vehicles", "append_vehicles", "create_sensor", "append_sensor", "report")
@@ -42,9 +45,14 @@ def read_sensor_table(spark: SparkSession, store: TableStore) -> DataFrame:
     return st.read_curated(spark, store.sensor_path, schemas.SENSOR_TABLE)
 
 
-def create_vehicles(raw_vehicles: DataFrame, store: TableStore) -> bool:
-    """Build the vehicle table from distinct raw rows; no-op if it exists."""
-    return st.create_table_if_absent(curate.distinct_vehicles(raw_vehicles), store.vehicles_path,
+def create_vehicles(raw_vehicles: DataFrame, store: TableStore, idempotent: bool = False) -> bool:
+    """Build the vehicle table from distinct raw rows; no-op if it exists.
+    In idempotent mode an empty type is read as NULL before removing repeats,
+    so the table holds one row per vehicle record as it reads back."""
+    raw = raw_vehicles.select(*schemas.VEHICLE_COLUMNS)
+    if idempotent:
+        raw = raw.withColumn("vehicle_type", blank_as_null("vehicle_type"))
+    return st.create_table_if_absent(curate.distinct_vehicles(raw), store.vehicles_path,
                                      schemas.VEHICLES_TABLE, schemas.VEHICLES_PARTITIONS)
 
 
@@ -118,7 +126,7 @@ def daily_refresh(raw_vehicles: DataFrame, raw_readings: DataFrame, store: Table
     if unknown:
         raise ValueError(f"unknown steps: {sorted(unknown)}")
     if "create_vehicles" in steps:
-        create_vehicles(raw_vehicles, store)
+        create_vehicles(raw_vehicles, store, idempotent)
     if "append_vehicles" in steps:
         append_vehicles(raw_vehicles, store, idempotent)
     if "create_sensor" in steps:
@@ -130,3 +138,41 @@ def daily_refresh(raw_vehicles: DataFrame, raw_readings: DataFrame, store: Table
     if "report" in steps:
         return save_report(spark, store)
     return None
+
+
+def replace_days(spark: SparkSession, store: TableStore, rows: DataFrame, days: Sequence[str]) -> None:
+    """Replace every partition of the given days in the fact table with
+    ``rows`` (fact rows of those days), leaving other days untouched.
+
+    Each day is one ``INSERT OVERWRITE ... PARTITION (days = d, vehicle_type)``
+    with static overwrite, so a (day, type) partition that no longer has rows
+    disappears too.  ``rows`` is checkpointed to the shared folder first, so
+    the per-day statements read it instead of recomputing it from raw data.
+    """
+    ensure_checkpoint_dir(spark)
+    name = st.register_table(spark, store, "sensor_data", schemas.SENSOR_TABLE,
+                             schemas.SENSOR_PARTITIONS)
+    staged = rows.select(*schemas.FACT_COLUMNS).checkpoint()
+    view = f"fleetlake_days_{uuid.uuid4().hex[:8]}"
+    staged.createOrReplaceTempView(view)
+    conf_key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(conf_key)
+    spark.conf.set(conf_key, "static")
+    try:
+        for day in days:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (days = DATE '{day}', vehicle_type) "
+                      f"SELECT vehicle_id, `timestamp`, sensor_value, vehicle_type FROM {view} "
+                      f"WHERE days = DATE '{day}'")
+    finally:
+        spark.conf.set(conf_key, previous)
+        spark.catalog.dropTempView(view)
+
+
+HISTORY_SCHEMA = T.StructType(schemas.REPORT.fields + [T.StructField("run_date", T.DateType())])
+
+
+def save_report_snapshot(report: DataFrame, path: str, run_date: str) -> None:
+    """Store a report as the snapshot of ``run_date`` in a history table
+    partitioned by run date; saving a date again replaces only its snapshot."""
+    rows = report.withColumn("run_date", F.to_date(F.lit(run_date)))
+    st.overwrite_partitions(rows, path, HISTORY_SCHEMA, ["run_date"])

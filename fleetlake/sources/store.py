@@ -12,6 +12,7 @@ Appends are not transactional against each other; run one writer per table.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -140,6 +141,10 @@ def register_table(spark: SparkSession, store: TableStore, key: str, schema: T.S
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     options = " OPTIONS (recursiveFileLookup 'true')" if fmt == "json" else ""
+    if spark.catalog.tableExists(name.replace("`", "")):
+        if _table_location(spark, name).rstrip("/") != _qualify(spark, location).rstrip("/"):
+            # Re-bind the name: dropping an external table keeps its files.
+            spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{options}{parts} "
               f"LOCATION '{location}'")
     if partition_by:
@@ -148,6 +153,19 @@ def register_table(spark: SparkSession, store: TableStore, key: str, schema: T.S
     return name
 
 
+def _table_location(spark: SparkSession, name: str) -> str:
+    rows = (spark.sql(f"DESCRIBE TABLE EXTENDED {name}")
+            .where(F.col("col_name") == "Location").select("data_type").collect())
+    return rows[0][0] if rows else ""
+
+
+def _qualify(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return str(fs.makeQualified(jpath).toString())
+
+
 def register_curated(spark: SparkSession, store: TableStore) -> dict[str, str]:
     """Register whichever curated tables exist."""
     out = {}
@@ -158,3 +176,23 @@ def register_curated(spark: SparkSession, store: TableStore) -> dict[str, str]:
         out["sensor_data"] = register_table(spark, store, "sensor_data", schemas.SENSOR_TABLE,
                                             schemas.SENSOR_PARTITIONS)
     return out
+
+
+def compact_table(spark: SparkSession, store: TableStore, key: str, schema: T.StructType,
+                  partition_by: Sequence[str]) -> str:
+    """Rewrite a registered table's files into fewer, larger ones per
+    partition and bind its name to the new copy.
+
+    The copy is complete before the name moves, and the old files are left
+    in place, so a reader sees either the old snapshot or the new one, never
+    a mix.  ``rebalance`` on the partition columns gives each partition one
+    file unless it is large, in which case adaptive execution splits it into
+    files of the advisory size.  Returns the new location.
+    """
+    name = store.name(key)
+    target = f"{store.path(key)}-compacted-{uuid.uuid4().hex[:8]}"
+    (_prepare(spark.table(name.replace("`", "")), schema, partition_by)
+     .write.mode("errorifexists").partitionBy(*partition_by)
+     .option("compression", "snappy").parquet(target))
+    register_table(spark, store, key, schema, partition_by, path=target)
+    return target
