@@ -252,7 +252,11 @@ def sessions(readings: DataFrame, plan: HotPlan | None = None,
     starts = F.when(F.col("prev_timestamp").isNull()
                     | (F.col("timestamp") - F.col("prev_timestamp") > silence_ms),
                     F.col("timestamp"))
-    tagged = sequence.with_running_max(prev, ["vehicle_id"], order, starts, "session_start", plan)
+    # Tied timestamps are 0 ms apart, so they always share a session; taking
+    # the running maximum over all rows up to and including the current
+    # timestamp keeps that true whatever order the ties come in.
+    tagged = sequence.with_running_max(prev, ["vehicle_id"], ["timestamp"], starts, "session_start", plan,
+                                       include_peers=True)
     return (tagged.groupBy("vehicle_id", "session_start")
             .agg(F.max("timestamp").alias("session_end"),
                  F.count(F.lit(1)).alias(count_col),

@@ -177,14 +177,23 @@ def with_neighbor(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
 
 
 def with_running_max(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                     value_col: str | Column, out_col: str, plan: HotPlan) -> DataFrame:
+                     value_col: str | Column, out_col: str, plan: HotPlan,
+                     include_peers: bool = False) -> DataFrame:
     """Add ``out_col``: the maximum of ``value_col`` over the group's rows up
     to and including the current one in ``order_cols`` order (NULLs ignored).
-    Hot groups take the maximum of all earlier buckets as a carry-in."""
+    With ``include_peers`` the frame also takes every row tied with the
+    current one on a single ordering column, so ties get one answer whatever
+    their order.  Hot groups take the maximum of all earlier buckets as a
+    carry-in."""
     value = F.col(value_col) if isinstance(value_col, str) else value_col
     b = assign_buckets(df, plan).withColumn("_val", value)
-    w = (Window.partitionBy(*group_cols, HOT, BUCKET).orderBy(*order_cols)
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    w = Window.partitionBy(*group_cols, HOT, BUCKET).orderBy(*order_cols)
+    if include_peers:
+        if len(order_cols) != 1:
+            raise ValueError("include_peers needs exactly one ordering column")
+        w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    else:
+        w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = b.withColumn(out_col, F.max("_val").over(w))
     if plan.table is None:
         return out.drop("_val", BUCKET, HOT)
