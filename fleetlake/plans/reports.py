@@ -139,6 +139,27 @@ def average_time_by_type_per_day(spark: SparkSession, tables_dir: str) -> DataFr
     return cadence.average_time_per_day(readings, vehicles)
 
 
+VEHICLE_DAY_CADENCE_SQL = "WITH" + FACT_ROWS_SQL + """
+SELECT days, vehicle_id, vehicle_type, count(*) AS readings,
+       count(seconds_to_next_measurement) AS gaps,
+       avg(seconds_to_next_measurement) AS mean_gap_seconds,
+       max(seconds_to_next_measurement) AS max_gap_seconds
+FROM gaps GROUP BY days, vehicle_id, vehicle_type
+"""
+
+
+def vehicle_day_cadence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, vehicle and type: measured readings, gaps, mean gap and
+    longest gap; the daily building block behind the average-time reports,
+    computed from the per-row gaps."""
+    gaps = _gaps(spark, tables_dir)
+    return (gaps.groupBy("days", "vehicle_id", "vehicle_type")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(cadence.GAP).alias("gaps"),
+                 F.avg(cadence.GAP).alias("mean_gap_seconds"),
+                 F.max(cadence.GAP).alias("max_gap_seconds")))
+
+
 MEASUREMENT_GAPS_SQL = "WITH" + FACT_ROWS_SQL + """
 SELECT vehicle_id, vehicle_type, days, "timestamp", sensor_value, seconds_to_next_measurement FROM gaps
 """

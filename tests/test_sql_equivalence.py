@@ -19,6 +19,7 @@ REPORT_CASES = [
     (rp.average_time_by_type_gaps_only, rp.AVERAGE_TIME_GAPS_ONLY_SQL),
     (rp.average_time_by_type_per_day, rp.AVERAGE_TIME_PER_DAY_SQL),
     (rp.measurement_gaps, rp.MEASUREMENT_GAPS_SQL),
+    (rp.vehicle_day_cadence, rp.VEHICLE_DAY_CADENCE_SQL),
     (rp.avg_gap_per_vehicle, rp.AVG_GAP_PER_VEHICLE_SQL),
     (rp.gap_percentiles_by_type, rp.GAP_PERCENTILES_SQL),
     (rp.gap_histogram_by_type, rp.GAP_HISTOGRAM_SQL),
