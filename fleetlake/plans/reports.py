@@ -601,7 +601,7 @@ def sensor_value_zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 HOURLY_RESAMPLE_SQL = "WITH" + CLEAN_READINGS_SQL + f"""
-SELECT vehicle_id, epoch_ms({HOUR_MS_SQL}) AS hour_start, count(*) AS n, avg(sensor_value) AS mean_value,
+SELECT vehicle_id, to_timestamp({HOUR_MS_SQL} // 1000) AS hour_start, count(*) AS n, avg(sensor_value) AS mean_value,
        min(sensor_value) AS min_value, max(sensor_value) AS max_value
 FROM clean GROUP BY vehicle_id, {HOUR_MS_SQL}
 """
@@ -622,7 +622,7 @@ hl AS (
 ),
 span AS (SELECT vehicle_id, min(hs) AS lo, max(hs) AS hi FROM hl GROUP BY vehicle_id),
 grid AS (SELECT vehicle_id, unnest(range(lo, hi + 1, 3600000)) AS hs FROM span)
-SELECT g.vehicle_id, epoch_ms(g.hs) AS hour_start,
+SELECT g.vehicle_id, to_timestamp(g.hs // 1000) AS hour_start,
        last_value(hl.v IGNORE NULLS) OVER (PARTITION BY g.vehicle_id ORDER BY g.hs
                                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS value,
        hl.v IS NULL AS filled
@@ -642,7 +642,7 @@ def ewma_sensor_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 READINGS_PER_HOUR_SQL = "WITH" + FACT_ROWS_SQL + f"""
-SELECT vehicle_type, epoch_ms({HOUR_MS_SQL}) AS window_start, count(*) AS readings,
+SELECT vehicle_type, to_timestamp({HOUR_MS_SQL} // 1000) AS window_start, count(*) AS readings,
        count(DISTINCT vehicle_id) AS vehicles
 FROM measured WHERE "timestamp" IS NOT NULL GROUP BY vehicle_type, {HOUR_MS_SQL}
 """
@@ -658,7 +658,7 @@ k AS (SELECT vehicle_type, "timestamp" AS t, sensor_value FROM measured
       WHERE "timestamp" IS NOT NULL AND isfinite(sensor_value)),
 w AS (SELECT vehicle_type, (t - ((t % 900000) + 900000) % 900000) - o AS ws, sensor_value
       FROM k, (VALUES (0), (900000), (1800000), (2700000)) AS offsets(o))
-SELECT vehicle_type, epoch_ms(ws) AS window_start, count(*) AS n, avg(sensor_value) AS mean_value
+SELECT vehicle_type, to_timestamp(ws // 1000) AS window_start, count(*) AS n, avg(sensor_value) AS mean_value
 FROM w GROUP BY vehicle_type, ws
 """
 
