@@ -54,6 +54,11 @@ def utc_day(ms: str | Column) -> Column:
     return utc_day_of_seconds(epoch_seconds(ms))
 
 
+def event_day(ms: str | Column) -> Column:
+    """The ``days`` partition value of a reading (same as :func:`utc_day`)."""
+    return utc_day(ms)
+
+
 def calendar_parts(ms: str | Column) -> tuple[Column, Column, Column]:
     """Year, month and day-of-month integers of :func:`utc_day`."""
     day = utc_day(ms)

@@ -31,7 +31,7 @@ HISTOGRAM_BOUNDS = [0, 1, 10, 60, 300, 3600]
 
 def measured(df: DataFrame) -> DataFrame:
     """Rows that carry a measurement (NaN counts as one; NULL does not)."""
-    return df.where(F.col("sensor_value").isNotNull())
+    return curate.filter_measured(df)
 
 
 # --------------------------------------------------------------------------
@@ -83,12 +83,25 @@ def per_vehicle_from_day_stats(day_stats: DataFrame) -> DataFrame:
                     .cast("double").alias("avg_gap_seconds")))
 
 
+def avg_gap_per_type(per_vehicle: DataFrame) -> DataFrame:
+    """Per type, the unweighted mean of the vehicles' mean gaps (NULL if no
+    vehicle of the type has a gap)."""
+    return per_vehicle.groupBy("vehicle_type").agg(F.avg("avg_gap_seconds").alias("average_time"))
+
+
+def order_by_type(report: DataFrame) -> DataFrame:
+    """Report order: vehicle type ascending, NULL last."""
+    return report.orderBy(F.asc_nulls_last("vehicle_type"))
+
+
 def report_from_vehicle_means(per_vehicle: DataFrame) -> DataFrame:
-    """Per type, the unweighted mean of vehicle means (NULL if none), ordered
-    by type with NULL last."""
-    return (per_vehicle.groupBy("vehicle_type")
-            .agg(F.avg("avg_gap_seconds").alias("average_time"))
-            .orderBy(F.asc_nulls_last("vehicle_type")))
+    """Per type, the unweighted mean of vehicle means, in report order."""
+    return order_by_type(avg_gap_per_type(per_vehicle))
+
+
+def filter_has_gap(gaps: DataFrame) -> DataFrame:
+    """Readings that have a successor (a non-NULL gap)."""
+    return gaps.where(F.col(GAP).isNotNull())
 
 
 def average_time_by_type(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -106,6 +119,8 @@ def average_time_from_fact(fact: DataFrame) -> DataFrame:
 def average_time_gaps_only(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Variant that keeps only readings with a successor: types whose
     vehicles have no gap at all drop out."""
+    # Dropping readings without a successor removes exactly the vehicles
+    # with no gap at all; in the telescoped statistics those have gaps = 0.
     per_vehicle = per_vehicle_from_day_stats(vehicle_day_stats(raw_readings, vehicles))
     return report_from_vehicle_means(per_vehicle.where(F.col("gaps") > 0))
 

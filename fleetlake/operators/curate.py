@@ -60,6 +60,24 @@ def project_fact(df: DataFrame) -> DataFrame:
     return df.select(*FACT_COLUMNS)
 
 
+def distinct_enriched(df: DataFrame) -> DataFrame:
+    """Remove repeated fact rows (all five columns), as the first build of
+    the fact table does after pairing readings with vehicle rows."""
+    return project_fact(df).distinct()
+
+
+def filter_measured(df: DataFrame) -> DataFrame:
+    """Rows whose sensor_value is not NULL (NaN is a measurement)."""
+    return df.where(F.col("sensor_value").isNotNull())
+
+
+def filter_type_range(df: DataFrame, lo: str, hi: str) -> DataFrame:
+    """Rows with ``lo <= vehicle_type <= hi`` in binary string order (NULL
+    types excluded).  On a table partitioned by type this is a partition
+    filter, so only the matching folders are read."""
+    return df.where(F.col("vehicle_type").between(lo, hi))
+
+
 def enrich_readings(raw_readings: DataFrame, vehicles: DataFrame,
                     blank_type_as_null: bool = False) -> DataFrame:
     """Each distinct reading paired with each distinct type of its vehicle.

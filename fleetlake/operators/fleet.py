@@ -128,3 +128,36 @@ def readings_with_current_type(raw_readings: DataFrame, raw_vehicles: DataFrame)
     return (readings.join(cur, "vehicle_id", "inner")
             .select("vehicle_id", "timestamp", "sensor_value",
                     utc_day("timestamp").alias("days"), "vehicle_type"))
+
+
+def _normalised(c: str) -> F.Column:
+    """Text with surrounding white space removed and case folded."""
+    return F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+
+
+def unmatched_id_suggestions(raw_readings: DataFrame, raw_vehicles: DataFrame) -> DataFrame:
+    """Reading vehicle ids that match no vehicle exactly but equal a known id
+    once surrounding white space and case are ignored, with the raw rows and
+    distinct readings at stake.  Both sides are reduced to distinct ids
+    before the join, so the join sees one row per id."""
+    known = raw_vehicles.where(F.col("vehicle_id").isNotNull()).select("vehicle_id").distinct()
+    counts = (raw_readings.where(F.col("vehicle_id").isNotNull())
+              .groupBy("vehicle_id", "timestamp", "sensor_value").agg(F.count(F.lit(1)).alias("_copies"))
+              .groupBy("vehicle_id").agg(F.sum("_copies").cast("long").alias("readings"),
+                                         F.count(F.lit(1)).alias("distinct_readings")))
+    unknown = counts.join(known, "vehicle_id", "left_anti").withColumn("_key", _normalised("vehicle_id"))
+    candidates = known.select(F.col("vehicle_id").alias("suggested_id"), _normalised("vehicle_id").alias("_key"))
+    return (unknown.join(candidates, "_key", "inner")
+            .select("vehicle_id", "suggested_id", "readings", "distinct_readings"))
+
+
+def type_spelling_groups(raw_vehicles: DataFrame) -> DataFrame:
+    """Vehicle type spellings that differ only by surrounding white space or
+    case: per spelling of such a group, the vehicles and records carrying it."""
+    v = raw_vehicles.where(F.col("vehicle_type").isNotNull() & (F.col("vehicle_type") != ""))
+    per_spelling = (v.groupBy("vehicle_type")
+                    .agg(F.countDistinct("vehicle_id").alias("vehicles"), F.count(F.lit(1)).alias("records"))
+                    .withColumn("canonical_type", _normalised("vehicle_type")))
+    spellings = per_spelling.groupBy("canonical_type").agg(F.count(F.lit(1)).alias("_n"))
+    return (per_spelling.join(spellings.where(F.col("_n") >= 2), "canonical_type")
+            .select("canonical_type", "vehicle_type", "vehicles", "records"))

@@ -399,7 +399,7 @@ def filter_type_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact rows whose type lies in an inclusive binary string range.  On a
     stored fact table this predicate prunes ``vehicle_type`` partitions."""
     lo, hi = TYPE_RANGE
-    return fact_rows(spark, tables_dir).where(F.col("vehicle_type").between(lo, hi))
+    return curate.filter_type_range(fact_rows(spark, tables_dir), lo, hi)
 
 
 FACT_PARTITION_COUNTS_SQL = "WITH" + FACT_ROWS_SQL + """
@@ -537,6 +537,45 @@ def readings_before_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.readings_before_vehicle(vehicles, readings)
 
 
+UNMATCHED_ID_SUGGESTIONS_SQL = r"""
+WITH known AS (SELECT DISTINCT vehicle_id FROM fleet_vehicles WHERE vehicle_id IS NOT NULL),
+counts AS (
+    SELECT vehicle_id, sum(c) AS readings, count(*) AS distinct_readings
+    FROM (SELECT vehicle_id, "timestamp", sensor_value, count(*) AS c FROM sensor_readings
+          WHERE vehicle_id IS NOT NULL GROUP BY vehicle_id, "timestamp", sensor_value)
+    GROUP BY vehicle_id
+),
+unknown AS (SELECT * FROM counts WHERE vehicle_id NOT IN (SELECT vehicle_id FROM known))
+SELECT u.vehicle_id, k.vehicle_id AS suggested_id, CAST(u.readings AS BIGINT) AS readings, u.distinct_readings
+FROM unknown u JOIN known k
+  ON lower(regexp_replace(u.vehicle_id, '^\s+|\s+$', '', 'g'))
+   = lower(regexp_replace(k.vehicle_id, '^\s+|\s+$', '', 'g'))
+"""
+
+
+def unmatched_id_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unknown reading vehicle ids that match a known id up to case and
+    surrounding white space, with the readings they hold."""
+    readings, vehicles = _inputs(spark, tables_dir)
+    return fleet.unmatched_id_suggestions(readings, vehicles)
+
+
+TYPE_SPELLING_GROUPS_SQL = r"""
+WITH s AS (
+    SELECT vehicle_type, count(DISTINCT vehicle_id) AS vehicles, count(*) AS records,
+           lower(regexp_replace(vehicle_type, '^\s+|\s+$', '', 'g')) AS canonical_type
+    FROM fleet_vehicles WHERE vehicle_type IS NOT NULL AND vehicle_type <> '' GROUP BY vehicle_type
+),
+g AS (SELECT canonical_type FROM s GROUP BY canonical_type HAVING count(*) >= 2)
+SELECT s.canonical_type, s.vehicle_type, s.vehicles, s.records FROM s JOIN g ON s.canonical_type = g.canonical_type
+"""
+
+
+def type_spelling_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Type spellings that differ only by case or surrounding white space."""
+    return fleet.type_spelling_groups(tables.fleet_vehicles(spark, tables_dir))
+
+
 # --------------------------------------------------------------------------
 # Values and volumes.
 # --------------------------------------------------------------------------

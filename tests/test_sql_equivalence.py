@@ -43,6 +43,8 @@ REPORT_CASES = [
     (rp.stale_vehicles, rp.STALE_VEHICLES_SQL),
     (rp.last_reading_per_vehicle, rp.LAST_READING_SQL),
     (rp.readings_before_vehicle, rp.READINGS_BEFORE_VEHICLE_SQL),
+    (rp.unmatched_id_suggestions, rp.UNMATCHED_ID_SUGGESTIONS_SQL),
+    (rp.type_spelling_groups, rp.TYPE_SPELLING_GROUPS_SQL),
     (rp.top_vehicles_by_readings, rp.TOP_VEHICLES_SQL),
     (rp.heavy_hitter_vehicles_approx, rp.HEAVY_HITTERS_SQL),
     (rp.sensor_value_stats_by_type, rp.VALUE_STATS_SQL),
