@@ -66,6 +66,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def list_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path`` (empty if it is absent)."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory()]
+
+
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of Parquet data files below ``path`` (hidden files excluded)."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", "true")

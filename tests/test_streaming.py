@@ -84,8 +84,13 @@ def test_append_restart_and_late_vehicle(spark):
     ok, msg = rows_match(spark_rows(fact.select(*schemas.FACT_COLUMNS)), spark_rows(want))
     assert ok, msg
     # Replaying a batch's input adds nothing.
-    curation.curate_readings(spark, all_rows, *args[:3])
+    latest = curation.pending_versions(spark, args[2])[-1]
+    curation.curate_readings(spark, all_rows, *args[:3], latest, latest + 1)
     assert fact.count() == want.count()
+    # What is still set aside is exactly the readings of unknown vehicles.
+    pending = spark.read.parquet(f"{args[2]}/version={latest + 1}")
+    assert pending.where("vehicle_id = 'v9'").count() == 0
+    assert pending.count() == all_rows.where("vehicle_id is null").select(*schemas.READING_COLUMNS).distinct().count()
 
 
 def test_dedup_and_last_value_survive_restart(spark):
