@@ -18,6 +18,12 @@ MS_PER_MINUTE = 60_000
 MS_PER_HOUR = 3_600_000
 MS_PER_DAY = 86_400_000
 
+# The span of instants Spark timestamps and dates represent: 0001-01-01
+# 00:00:00 UTC to 9999-12-31 23:59:59 UTC, in epoch seconds.  Values outside
+# it give NULL instead of an overflow error that would fail the whole job.
+MIN_EPOCH_SECOND = -62_135_596_800
+MAX_EPOCH_SECOND = 253_402_300_799
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,14 +45,32 @@ def epoch_seconds(ms: str | Column) -> Column:
     return int_div(ms, MS_PER_SECOND)
 
 
+def _representable(sec: Column) -> Column:
+    return sec.between(MIN_EPOCH_SECOND, MAX_EPOCH_SECOND)
+
+
+def instant_of_seconds(sec: str | Column) -> Column:
+    """Timestamp of an epoch-second value (NULL outside the representable span)."""
+    sec = _col(sec)
+    return F.when(_representable(sec), F.timestamp_seconds(sec))
+
+
+def instant_of_ms(ms: str | Column) -> Column:
+    """Timestamp of an epoch-millisecond value (NULL outside the representable span)."""
+    ms = _col(ms)
+    return F.when(_representable(floor_div(ms, MS_PER_SECOND)), F.timestamp_millis(ms))
+
+
 def event_time(ms: str | Column) -> Column:
     """The instant of the whole second (milliseconds dropped), as a timestamp."""
-    return F.timestamp_seconds(epoch_seconds(ms))
+    return instant_of_seconds(epoch_seconds(ms))
 
 
 def utc_day_of_seconds(sec: str | Column) -> Column:
-    """UTC calendar date of an epoch-second value."""
-    return F.date_from_unix_date(floor_div(sec, SECONDS_PER_DAY).cast("int"))
+    """UTC calendar date of an epoch-second value (NULL outside the
+    representable span)."""
+    sec = _col(sec)
+    return F.when(_representable(sec), F.date_from_unix_date(floor_div(sec, SECONDS_PER_DAY).cast("int")))
 
 
 def utc_day(ms: str | Column) -> Column:
@@ -74,7 +98,7 @@ def floor_to(ms: str | Column, step_ms: int) -> Column:
 
 def hour_start(ms: str | Column) -> Column:
     """Start of the UTC hour holding a millisecond timestamp, as a timestamp."""
-    return F.timestamp_millis(floor_to(ms, MS_PER_HOUR))
+    return instant_of_ms(floor_to(ms, MS_PER_HOUR))
 
 
 def day_start_ms(day: str | Column) -> Column:

@@ -157,7 +157,9 @@ def measurement_gaps(fact: DataFrame, plan: HotPlan | None = None) -> DataFrame:
     k = measured(fact).select("vehicle_id", "vehicle_type", "days", "timestamp", "sensor_value")
     nxt = sequence.with_neighbor(k, GROUP, ["timestamp", "sensor_value"], ["timestamp"], plan,
                                  direction="next", prefix="next_")
-    gap = epoch_seconds("next_timestamp") - epoch_seconds("timestamp")
+    # A reading without a calendar day (no timestamp, or one outside the
+    # representable span) has no gap, as in the aggregate path.
+    gap = F.when(F.col("days").isNotNull(), epoch_seconds("next_timestamp") - epoch_seconds("timestamp"))
     return nxt.select("vehicle_id", "vehicle_type", "days", "timestamp", "sensor_value",
                       "next_timestamp", gap.cast("long").alias(GAP))
 

@@ -27,7 +27,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.time import MS_PER_DAY, MS_PER_HOUR, floor_to
+from fleetlake.functions.time import MS_PER_DAY, MS_PER_HOUR, floor_to, instant_of_ms
 from fleetlake.operators import cadence, sequence
 from fleetlake.operators.cadence import GAP, GROUP
 from fleetlake.operators.sequence import HotPlan
@@ -195,5 +195,5 @@ def hourly_value_forecast(hourly: DataFrame, profile_days: int = 7) -> DataFrame
         "vehicle_id", "_d0", F.explode(F.sequence(F.lit(0), F.lit(MS_PER_DAY - MS_PER_HOUR),
                                                   F.lit(MS_PER_HOUR))).alias("_slot"))
     j = grid.join(profile, ["vehicle_id", "_slot"], "left").join(level, "vehicle_id", "left")
-    return j.select("vehicle_id", F.timestamp_millis(F.col("_d0") + F.col("_slot")).alias("hour_start"),
+    return j.select("vehicle_id", instant_of_ms(F.col("_d0") + F.col("_slot")).alias("hour_start"),
                     F.coalesce("_p", "_level").alias("forecast"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.functions.time import MS_PER_HOUR, MS_PER_MINUTE, floor_to, utc_day
+from fleetlake.functions.time import MS_PER_HOUR, MS_PER_MINUTE, floor_to, instant_of_ms, utc_day
 from fleetlake.operators import cadence, curate, sequence
 from fleetlake.operators.sequence import HotPlan
 
@@ -97,7 +97,7 @@ def hourly_resample(raw_readings: DataFrame) -> DataFrame:
     return (r.groupBy("vehicle_id", floor_to("timestamp", MS_PER_HOUR).alias("_h"))
             .agg(F.count(F.lit(1)).alias("n"), F.avg("sensor_value").alias("mean_value"),
                  F.min("sensor_value").alias("min_value"), F.max("sensor_value").alias("max_value"))
-            .select("vehicle_id", F.timestamp_millis("_h").alias("hour_start"),
+            .select("vehicle_id", instant_of_ms("_h").alias("hour_start"),
                     "n", "mean_value", "min_value", "max_value"))
 
 
@@ -118,7 +118,7 @@ def forward_fill_hourly(raw_readings: DataFrame) -> DataFrame:
     w = (Window.partitionBy("vehicle_id").orderBy("_h")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     value = F.last(F.col("_last.sensor_value"), ignorenulls=True).over(w)
-    return j.select("vehicle_id", F.timestamp_millis("_h").alias("hour_start"),
+    return j.select("vehicle_id", instant_of_ms("_h").alias("hour_start"),
                     value.alias("value"), F.col("_last").isNull().alias("filled"))
 
 
@@ -209,7 +209,7 @@ def readings_per_hour_by_type(raw_readings: DataFrame, vehicles: DataFrame) -> D
     j = slots.join(types, "vehicle_id", "inner")
     return (j.groupBy("vehicle_type", "_slot")
             .agg(F.sum("_n").alias("readings"), F.count(F.lit(1)).alias("vehicles"))
-            .select("vehicle_type", F.timestamp_millis("_slot").alias("window_start"),
+            .select("vehicle_type", instant_of_ms("_slot").alias("window_start"),
                     "readings", "vehicles"))
 
 
@@ -229,7 +229,7 @@ def sliding_mean_by_type(raw_readings: DataFrame, vehicles: DataFrame,
     j = spread.join(types, "vehicle_id", "inner")
     return (j.groupBy("vehicle_type", "_start")
             .agg(F.sum("_n").alias("n"), F.sum("_sum").alias("_total"))
-            .select("vehicle_type", F.timestamp_millis("_start").alias("window_start"), "n",
+            .select("vehicle_type", instant_of_ms("_start").alias("window_start"), "n",
                     (F.col("_total") / F.col("n")).alias("mean_value")))
 
 

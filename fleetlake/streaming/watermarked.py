@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetlake.functions.time import MS_PER_HOUR, floor_to
+from fleetlake.functions.time import MS_PER_HOUR, floor_to, instant_of_ms
 from fleetlake.operators import cadence, sequence
 from fleetlake.sources import store as st
 from fleetlake.streaming.common import EPOCH, read_epochs, run_available, write_epoch
@@ -130,7 +130,7 @@ def windows_so_far(spark: SparkSession, root: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.select(F.timestamp_millis("window_ms").alias("window_start"), "readings")
+    return out.select(instant_of_ms("window_ms").alias("window_start"), "readings")
 
 
 def stream_session_windows(readings: DataFrame, root: str, checkpoint: str,

@@ -98,3 +98,17 @@ def test_ewma_split_matches_sequential(spark):
     assert set(got) == set(want)
     for k, e in want.items():
         assert got[k] == pytest.approx(e, rel=1e-9, abs=1e-12), k
+
+
+def test_absurd_timestamps_do_not_fail(spark):
+    # Made-up readings with timestamps far outside any calendar.
+    rows = [("v1", 10**18, 1.0), ("v1", -(10**18), 2.0), ("v1", 1000, 3.0), ("v1", 5000, 3.0), ("v1", None, 4.0)]
+    r = spark.createDataFrame(rows, "vehicle_id string, timestamp long, sensor_value double")
+    v = spark.createDataFrame([("v1", "a", "truck")], "vehicle_id string, vehicle_name string, vehicle_type string")
+    report = cadence.average_time_by_type(r, v).collect()
+    assert [(x.vehicle_type, x.average_time) for x in report] == [("truck", 4.0)]
+    gaps = cadence.measurement_gaps(curate.fact_rows(r, v)).where(F.col(cadence.GAP).isNotNull()).collect()
+    assert [g[cadence.GAP] for g in gaps] == [4]
+    hours = values.hourly_resample(r).collect()
+    assert sorted(h.n for h in hours if h.hour_start is not None) == [2]
+    assert sum(1 for h in hours if h.hour_start is None) == 2
