@@ -164,7 +164,7 @@ def measurement_gaps(fact: DataFrame, plan: HotPlan | None = None) -> DataFrame:
                       "next_timestamp", gap.cast("long").alias(GAP))
 
 
-def _nearest_rank(hist: DataFrame, keys: list[str], value: str, count: str,
+def nearest_rank(hist: DataFrame, keys: list[str], value: str, count: str,
                   percents: dict[str, int]) -> DataFrame:
     """Nearest-rank percentiles from a histogram (one row per key and value):
     the smallest value whose cumulative count reaches ``p%`` of the total.
@@ -189,7 +189,7 @@ def gap_histogram_values(gaps: DataFrame, keys: list[str]) -> DataFrame:
 def gap_percentiles_by_type(gaps: DataFrame) -> DataFrame:
     """Exact nearest-rank p50, p90 and p99 of gaps per type, pooled."""
     hist = gap_histogram_values(gaps, ["vehicle_type"])
-    out = _nearest_rank(hist, ["vehicle_type"], GAP, "_n", {"p50": 50, "p90": 90, "p99": 99})
+    out = nearest_rank(hist, ["vehicle_type"], GAP, "_n", {"p50": 50, "p90": 90, "p99": 99})
     return out.select("vehicle_type", F.col("gaps").cast("long"),
                       *[F.col(c).cast("long") for c in ("p50", "p90", "p99")])
 
@@ -235,7 +235,7 @@ def gap_outliers_per_vehicle(gaps: DataFrame, factor: int = 10) -> DataFrame:
     gap, for vehicles whose median is above zero.  The median comes from a
     per-vehicle histogram of gap values (bounded per vehicle)."""
     keys = ["vehicle_id", "vehicle_type"]
-    med = _nearest_rank(gap_histogram_values(gaps, keys), keys, GAP, "_n", {"median_gap": 50})
+    med = nearest_rank(gap_histogram_values(gaps, keys), keys, GAP, "_n", {"median_gap": 50})
     med = med.where(F.col("median_gap") > 0).select(*keys, F.col("median_gap").cast("long"))
     g = gaps.where(F.col(GAP).isNotNull())
     joined = g.join(med, on=[g[k].eqNullSafe(med[k]) for k in keys], how="inner")

@@ -133,6 +133,3 @@ def unmatched_readings(raw_readings: DataFrame, vehicles: DataFrame) -> DataFram
                     F.count(F.lit(1)).alias("copies")))
     return grouped.join(ids, "vehicle_id", "left_anti")
 
-
-def calendar_layout_columns() -> list[str]:
-    return [*READING_COLUMNS, "year", "month", "day", "vehicle_type"]

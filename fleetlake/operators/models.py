@@ -42,7 +42,7 @@ def cadence_features(gaps: DataFrame) -> DataFrame:
     f2 = ln(1 + nearest-rank median gap)."""
     keys = ["vehicle_id", "vehicle_type"]
     hist = cadence.gap_histogram_values(gaps, keys)
-    med = cadence._nearest_rank(hist, keys, GAP, "_n", {"p50": 50})
+    med = cadence.nearest_rank(hist, keys, GAP, "_n", {"p50": 50})
     mean = (gaps.where(F.col(GAP).isNotNull()).groupBy(*keys)
             .agg(F.avg(GAP).alias("_mean")))
     j = mean.join(med, [mean[k].eqNullSafe(med[k]) for k in keys]).select(

@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 VEHICLE_COLUMNS = ["vehicle_id", "vehicle_name", "vehicle_type"]
 READING_COLUMNS = ["vehicle_id", "timestamp", "sensor_value"]
 FACT_COLUMNS = ["vehicle_id", "timestamp", "sensor_value", "days", "vehicle_type"]
-LANDING_COLUMNS = ["load_date", "request_id", "page"]
 
 # Raw NDJSON record of the vehicle feed.
 RAW_VEHICLE = T.StructType([

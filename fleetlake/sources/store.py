@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.sources import schemas
+from fleetlake.sources.tables import scan_curated
 
 DEFAULT_NAMES = {
     "raw_vehicles_data": "raw_vehicles_data",
@@ -132,7 +133,8 @@ def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType,
 
 
 def read_curated(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(path)
+    """A curated table read back with its declared schema."""
+    return scan_curated(spark, path, schema)
 
 
 def ensure_database(spark: SparkSession, store: TableStore) -> None:
