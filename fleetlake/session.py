@@ -34,6 +34,21 @@ def build_session(app_name: str = "fleetlake", master: str | None = None,
     return builder.getOrCreate()
 
 
+def recommended_conf(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized to the input: enough shuffle partitions that each holds
+    about ``target_partition_bytes`` (adaptive execution merges partitions but
+    never adds them, so the count must be large enough from the start), at
+    least three per core, and scan splits of the same size."""
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(target_partition_bytes),
+    }
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 

@@ -146,3 +146,11 @@ def test_compaction_keeps_rows_and_reduces_files(spark):
     after = spark.table(store_rows.name("sensor_data").replace("`", ""))
     assert rows_match(spark_rows(after), before_rows)[0]
     assert st.count_data_files(spark, target) < before_files
+
+
+def test_recommended_conf_scales_with_input():
+    from fleetlake.session import recommended_conf
+    small = recommended_conf(10 * 2**20, 8)
+    big = recommended_conf(100 * 2**40, 8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
