@@ -128,6 +128,7 @@ FROM o WHERE status <> 'landed'
 
 
 def replay_failed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Task list for a retry run: every page not yet landed, with its next attempt number."""
     return pages.replay_failed_pages(_outcomes(spark, tables_dir))
 
 
@@ -149,6 +150,7 @@ WHERE o.status = 'landed'
 
 
 def page_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed page: rows the fetch reported against rows found in the landing."""
     return pages.page_row_reconciliation(_outcomes(spark, tables_dir), _landed_counts(spark, tables_dir))
 
 
@@ -163,6 +165,7 @@ GROUP BY t.dataset, a.worker
 
 
 def fetch_attempt_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, failures, timeouts and durations per feed and worker."""
     return pages.fetch_attempt_stats(_t(spark, tables_dir, tables.PAGE_TOTALS),
                                      _t(spark, tables_dir, tables.PAGE_ATTEMPTS))
 
@@ -178,6 +181,7 @@ FROM task_messages
 
 
 def decode_page_tasks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Source URL and landing destination of every queue message body."""
     return pages.decode_page_tasks(_t(spark, tables_dir, tables.TASK_MESSAGES))
 
 
@@ -189,6 +193,7 @@ FROM task_messages GROUP BY body HAVING count(*) >= 2
 
 
 def duplicate_task_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page tasks sent more than once, so duplicate downloads can be suppressed."""
     return pages.duplicate_task_messages(_t(spark, tables_dir, tables.TASK_MESSAGES))
 
 
@@ -209,6 +214,7 @@ LEFT JOIN rec ON req.dataset = rec.dataset AND req.account = rec.account AND req
 
 
 def feed_volume_by_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, pages, landed pages and records per feed, account and load date."""
     totals = _t(spark, tables_dir, tables.PAGE_TOTALS)
     return pages.feed_volume_by_account(totals, _outcomes(spark, tables_dir),
                                         _landed_counts(spark, tables_dir))

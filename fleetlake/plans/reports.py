@@ -120,6 +120,7 @@ FROM per_vehicle GROUP BY vehicle_type ORDER BY vehicle_type NULLS LAST
 
 
 def average_time_by_type_gaps_only(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average-time report over readings that have a successor; types without any gap drop out."""
     readings, vehicles = _inputs(spark, tables_dir)
     return cadence.average_time_gaps_only(readings, vehicles)
 
@@ -135,6 +136,8 @@ FROM per_vehicle_day GROUP BY days, vehicle_type
 
 
 def average_time_by_type_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily trend of the report: per UTC day and type, vehicles reporting and the mean of their
+    daily mean gaps."""
     readings, vehicles = _inputs(spark, tables_dir)
     return cadence.average_time_per_day(readings, vehicles)
 
@@ -179,6 +182,7 @@ FROM gaps GROUP BY vehicle_id, vehicle_type
 
 
 def avg_gap_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vehicle and type: number of gaps and their mean over all days."""
     readings, vehicles = _inputs(spark, tables_dir)
     return cadence.avg_gap_per_vehicle(readings, vehicles)
 
@@ -199,10 +203,14 @@ FROM ranked GROUP BY vehicle_type
 
 
 def gap_percentiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of gaps per type, pooled over vehicles.
+    Exact nearest-rank median, 90th and 99th percentile of gaps per type, pooled over vehicles."""
     return cadence.gap_percentiles_by_type(_gaps(spark, tables_dir))
 
 
 def approx_gap_percentiles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of gaps per type from mergeable quantile
+    sketches."""
     return cadence.approx_gap_percentiles_by_type(_gaps(spark, tables_dir))
 
 
@@ -223,6 +231,7 @@ FROM b GROUP BY vehicle_type, bucket_start
 
 
 def gap_histogram_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps per type in fixed buckets (0, 1, 10, 60, 300, 3600 s) with each bucket's share."""
     return cadence.gap_histogram_by_type(_gaps(spark, tables_dir))
 
 
@@ -234,6 +243,7 @@ FROM gaps WHERE seconds_to_next_measurement > {LONG_GAP_SECONDS}
 
 
 def long_gap_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silences: consecutive measurements of a vehicle on one day more than an hour apart."""
     return cadence.long_gap_alerts(_gaps(spark, tables_dir), LONG_GAP_SECONDS)
 
 
@@ -257,6 +267,7 @@ WHERE m.median_gap > 0 AND g.seconds_to_next_measurement > {OUTLIER_FACTOR} * m.
 
 
 def gap_outliers_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps more than ten times the vehicle's median gap."""
     return cadence.gap_outliers_per_vehicle(_gaps(spark, tables_dir), OUTLIER_FACTOR)
 
 
@@ -298,6 +309,7 @@ DISTINCT_VEHICLES_SQL = "SELECT DISTINCT vehicle_id, vehicle_name, vehicle_type
 
 
 def distinct_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw vehicle records without exact repeats."""
     return curate.distinct_vehicles(tables.fleet_vehicles(spark, tables_dir))
 
 
@@ -305,6 +317,7 @@ DISTINCT_READINGS_SQL = 'SELECT DISTINCT vehicle_id, "timestamp", sensor_value F
 
 
 def distinct_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw readings without repeats, whether within a page or from a rerun."""
     return curate.distinct_readings(tables.sensor_readings(spark, tables_dir))
 
 
@@ -373,6 +386,7 @@ GROUP BY vehicle_id, "timestamp", sensor_value
 
 
 def unmatched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings whose vehicle is unknown, with first load date and copies, kept for retry."""
     readings, vehicles = _inputs(spark, tables_dir)
     return curate.unmatched_readings(readings, vehicles).select(
         "vehicle_id", "timestamp", "sensor_value", "first_load_date", "copies")
@@ -386,6 +400,7 @@ FROM sensor_readings
 
 
 def sensor_time_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole epoch seconds, event time and UTC day of every reading."""
     return quality.time_columns(tables.sensor_readings(spark, tables_dir))
 
 
@@ -410,6 +425,7 @@ FROM fact GROUP BY days, vehicle_type
 
 
 def fact_partition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, vehicles and value-less rows per (day, type) partition of the fact table."""
     readings, vehicles = _inputs(spark, tables_dir)
     return quality.fact_partition_counts(readings, vehicles)
 
@@ -428,6 +444,7 @@ VEHICLE_CURRENT_ATTRIBUTES_SQL = "WITH" + CURRENT_ATTRIBUTES_SQL + " SELECT * FR
 
 
 def vehicle_current_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest name and type of every vehicle, with its first and last load date."""
     return fleet.current_attributes(tables.fleet_vehicles(spark, tables_dir))
 
 
@@ -457,6 +474,8 @@ FROM s
 
 
 def vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slowly changing history of each vehicle's name and type, valid from load date to load date.
+    Slowly changing history of each vehicle's name and type, valid from load date to load date."""
     return fleet.attribute_history(tables.fleet_vehicles(spark, tables_dir))
 
 
@@ -469,6 +488,7 @@ GROUP BY vehicle_id HAVING count(DISTINCT vehicle_type) >= 2
 
 
 def vehicles_with_conflicting_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles recorded under more than one type."""
     return fleet.conflicting_types(tables.fleet_vehicles(spark, tables_dir))
 
 
@@ -481,6 +501,7 @@ FROM p LEFT JOIN cur ON p.vehicle_id = cur.vehicle_id GROUP BY p.vehicle_type
 
 
 def vehicles_per_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fleet size per type, and how many of those vehicles currently have that type."""
     return fleet.vehicles_per_type(tables.fleet_vehicles(spark, tables_dir))
 
 
@@ -498,6 +519,7 @@ WHERE l.last_timestamp IS NULL OR l.last_timestamp < {epoch_ms(STALE_AS_OF) - 3
 
 
 def stale_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Known vehicles with no measured reading in the three days before a cut-off."""
     readings, vehicles = _inputs(spark, tables_dir)
     return fleet.stale_vehicles(vehicles, readings, epoch_ms(STALE_AS_OF))
 
@@ -516,6 +538,7 @@ WHERE rn = 1
 
 
 def last_reading_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most recent measured reading of every vehicle id."""
     return fleet.last_reading(tables.sensor_readings(spark, tables_dir))
 
 
@@ -533,6 +556,7 @@ HAVING count(*) FILTER (WHERE r.fl < vf.vehicle_first) > 0
 
 
 def readings_before_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles whose readings landed before the vehicle record itself."""
     readings, vehicles = _inputs(spark, tables_dir)
     return fleet.readings_before_vehicle(vehicles, readings)
 
@@ -593,6 +617,7 @@ FROM c ORDER BY readings DESC, vehicle_id LIMIT {TOP_K}
 
 
 def top_vehicles_by_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten vehicle ids with the most distinct readings."""
     return values.top_vehicles(tables.sensor_readings(spark, tables_dir), TOP_K)
 
 
@@ -603,6 +628,7 @@ GROUP BY vehicle_id HAVING count(*) >= {HEAVY_HITTER_SHARE} * (SELECT count(*) F
 
 
 def heavy_hitter_vehicles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicle ids producing at least one percent of all raw reading rows."""
     return values.heavy_hitters(tables.sensor_readings(spark, tables_dir), HEAVY_HITTER_SHARE)
 
 
@@ -620,6 +646,7 @@ FROM v GROUP BY vehicle_type
 
 
 def sensor_value_stats_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, NaN count, min, max, mean and sample standard deviation of values per type."""
     return values.value_stats_by_type(fact_rows(spark, tables_dir))
 
 
@@ -636,6 +663,7 @@ WHERE s.sd > 0 AND abs(r.sensor_value - s.m) > {ZSCORE_THRESHOLD} * s.sd
 
 
 def sensor_value_zscore_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings more than four standard deviations from their vehicle's mean."""
     return values.zscore_outliers(tables.sensor_readings(spark, tables_dir), ZSCORE_THRESHOLD)
 
 
@@ -647,6 +675,7 @@ FROM clean GROUP BY vehicle_id, {HOUR_MS_SQL}
 
 
 def hourly_resample_per_vehicle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly count, mean, minimum and maximum of each vehicle's values."""
     return values.hourly_resample(tables.sensor_readings(spark, tables_dir))
 
 
@@ -670,6 +699,7 @@ FROM grid g LEFT JOIN hl ON g.vehicle_id = hl.vehicle_id AND g.hs = hl.hs
 
 
 def forward_fill_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Regular hourly series per vehicle with the last known value carried forward."""
     return values.forward_fill_hourly(tables.sensor_readings(spark, tables_dir))
 
 
@@ -688,6 +718,7 @@ FROM measured WHERE "timestamp" IS NOT NULL GROUP BY vehicle_type, {HOUR_MS_SQL}
 
 
 def readings_per_hour_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tumbling one-hour counts of measured readings and vehicles per type."""
     readings, vehicles = _inputs(spark, tables_dir)
     return values.readings_per_hour_by_type(readings, vehicles)
 
@@ -703,6 +734,7 @@ FROM w GROUP BY vehicle_type, ws
 
 
 def sliding_avg_value_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-hour sliding mean of values per type, every fifteen minutes."""
     readings, vehicles = _inputs(spark, tables_dir)
     return values.sliding_mean_by_type(readings, vehicles)
 
@@ -714,11 +746,13 @@ FROM measured GROUP BY days, vehicle_type
 
 
 def daily_active_vehicles_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vehicles with a measured reading, and readings, per UTC day and type."""
     readings, vehicles = _inputs(spark, tables_dir)
     return values.daily_active_by_type(readings, vehicles)
 
 
 def approx_distinct_vehicles_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct vehicles (HyperLogLog++) and exact rows per UTC day."""
     return values.approx_distinct_per_day(tables.sensor_readings(spark, tables_dir))
 
 
@@ -751,6 +785,7 @@ FROM r JOIN d ON r.load_date = d.load_date GROUP BY r.load_date
 
 
 def load_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load date: repeats, missing fields, NaN, unknown vehicles, late and early rows."""
     readings, vehicles = _inputs(spark, tables_dir)
     return quality.load_quality_summary(readings, vehicles)
 
@@ -769,6 +804,7 @@ FROM g GROUP BY load_date, days_late
 
 
 def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per load date by how many days their timestamp precedes the load window."""
     return quality.late_readings(tables.sensor_readings(spark, tables_dir))
 
 
@@ -781,6 +817,7 @@ WHERE "timestamp" >= CAST(date_diff('day', DATE '1970-01-01', load_date) AS BIGI
 
 
 def future_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings stamped after their load window closed, and by how much."""
     return quality.future_readings(tables.sensor_readings(spark, tables_dir))
 
 
