@@ -86,12 +86,15 @@ def count_data_files(spark: SparkSession, path: str) -> int:
 def _prepare(df: DataFrame, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
     """Columns in stored order, balanced for writing.
 
-    ``rebalance`` lets adaptive execution split a partition value that holds
-    a large share of rows over several tasks (one file each) and merge small
-    ones, avoiding both one giant task and many tiny files.
+    ``rebalance`` on the partition columns sends each partition value to one
+    writer task (one file per value) and lets adaptive execution split a
+    value that holds a large share of rows over several tasks.  The shuffle
+    starts with the session's partition count so that many small partition
+    values are still written by parallel tasks.
     """
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-    return df.select(*cols).hint("rebalance", *partition_by)
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.select(*cols).hint("rebalance", n, *partition_by)
 
 
 def create_table_if_absent(df: DataFrame, path: str, schema: T.StructType,
