@@ -13,7 +13,7 @@ replayed batch replaces its own rows:
 * ``_progress``: the greatest timestamp seen by each batch (one row);
 * ``_partials`` (tumbling): kept-row counts per window for each batch;
 * ``hours`` (tumbling): windows emitted once the watermark passed their end;
-* ``_kept`` (sessions): the kept rows, from which sessions are derived.
+* ``sessions`` (sessions): one version of the current sessions per batch.
 
 When the input ends, :func:`flush_open_windows` writes the windows that are
 still open to ``open_hours``, so the final answer is ``hours`` plus that.
@@ -23,14 +23,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.functions.time import MS_PER_HOUR, floor_to, instant_of_ms
-from fleetlake.operators import cadence, sequence
+from fleetlake.operators import cadence
 from fleetlake.sources import store as st
-from fleetlake.streaming.common import EPOCH, read_epochs, run_available, write_epoch
+from fleetlake.streaming.common import read_epochs, run_available, write_epoch
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType())])
 PARTIAL_SCHEMA = T.StructType([T.StructField("window_ms", T.LongType()),
@@ -133,30 +133,83 @@ def windows_so_far(spark: SparkSession, root: str) -> DataFrame:
     return out.select(instant_of_ms("window_ms").alias("window_start"), "readings")
 
 
+SESSION_SCHEMA = T.StructType([T.StructField("vehicle_id", T.StringType()),
+                               T.StructField("session_start", T.LongType()),
+                               T.StructField("session_end", T.LongType()),
+                               T.StructField("readings", T.LongType())])
+
+
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    names = st.list_folders(spark, path)
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
+
+def merge_sessions(intervals: DataFrame, silence_ms: int) -> DataFrame:
+    """Merge per-vehicle session intervals (start, end, readings) that
+    overlap or lie at most ``silence_ms`` apart.
+
+    Sessionizing a union of readings equals merging the sessions of its
+    parts this way, since adding readings only shortens the silences between
+    neighbours.  The window runs over a vehicle's intervals, not its readings.
+    """
+    w = Window.partitionBy("vehicle_id").orderBy("session_start", "session_end")
+    reach = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = reach.isNull() | (F.col("session_start") - reach > F.lit(silence_ms))
+    grouped = intervals.withColumn("_group", F.sum(starts.cast("long")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return (grouped.groupBy("vehicle_id", "_group")
+            .agg(F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+                 F.sum("readings").cast("long").alias("readings"))
+            .drop("_group"))
+
+
+def update_sessions(spark: SparkSession, root: str, kept: DataFrame, epoch_id: int, silence_ms: int) -> None:
+    """Fold one batch's kept rows into the stored sessions.
+
+    The batch's rows are sessionized on their own; stored sessions of the
+    same vehicles that end within ``silence_ms`` of the batch's earliest row
+    (or later) are merged with them; every other stored session is kept as
+    it is.  The result is written as version ``epoch_id``, derived only from
+    earlier versions, so a replayed batch rewrites the same version.
+    """
+    path = f"{root}/sessions"
+    earlier = [v for v in _versions(spark, path) if v < epoch_id]
+    plan = cadence.plan_vehicle_split(kept)
+    fresh = (cadence.sessions(kept, plan, silence_ms).select(*SESSION_SCHEMA.fieldNames())
+             .withColumn("readings", F.col("readings").cast("long")))
+    if earlier:
+        stored = spark.read.schema(SESSION_SCHEMA).parquet(f"{path}/version={earlier[-1]}")
+        first = kept.groupBy("vehicle_id").agg(F.min("timestamp").alias("_first"))
+        near = stored.join(first, "vehicle_id").where(
+            F.col("session_end") >= F.col("_first") - F.lit(silence_ms)).drop("_first")
+        untouched = stored.join(near.select("vehicle_id", "session_start"),
+                                ["vehicle_id", "session_start"], "left_anti")
+        merged = merge_sessions(near.unionByName(fresh), silence_ms)
+        out = untouched.unionByName(merged.select(*SESSION_SCHEMA.fieldNames()))
+    else:
+        out = merge_sessions(fresh, silence_ms)
+    out.select(*SESSION_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{path}/version={epoch_id}")
+
+
 def stream_session_windows(readings: DataFrame, root: str, checkpoint: str,
                            delay_ms: int = 26 * MS_PER_HOUR,
                            silence_ms: int = cadence.SESSION_SILENCE_MS) -> DataFrame:
     """Per-vehicle activity sessions over the kept rows of a stream (repeats
-    counted).  Kept rows are stored per batch; sessions are derived from that
-    state with the skew-safe sequence helpers."""
+    counted), updated batch by batch; returns the current sessions."""
     spark = readings.sparkSession
 
     def on_kept(kept: DataFrame, epoch_id: int, _wm: int | None, _prev: int | None) -> None:
-        write_epoch(kept.where(F.col("vehicle_id").isNotNull()).select(*KEPT_SCHEMA.fieldNames()),
-                    f"{root}/_kept", epoch_id)
+        rows = kept.where(F.col("vehicle_id").isNotNull()).select(*KEPT_SCHEMA.fieldNames())
+        update_sessions(kept.sparkSession, root, rows, epoch_id, silence_ms)
 
     run_available(readings.select(*KEPT_SCHEMA.fieldNames()).writeStream
                   .foreachBatch(watermarked_batches(root, delay_ms, on_kept)), checkpoint)
-    return current_sessions(spark, root, silence_ms)
-
-
-def current_sessions(spark: SparkSession, root: str,
-                     silence_ms: int = cadence.SESSION_SILENCE_MS) -> DataFrame:
-    kept = read_epochs(spark, f"{root}/_kept", KEPT_SCHEMA)
-    if kept is None:
-        return spark.createDataFrame([], "vehicle_id string, session_start bigint, session_end bigint, "
-                                         "readings bigint")
-    kept = kept.drop(EPOCH)
-    plan = sequence.plan_hot_groups(kept.select("vehicle_id", "timestamp"), ["vehicle_id"], "timestamp")
-    return cadence.sessions(kept, plan, silence_ms).select(
-        "vehicle_id", "session_start", "session_end", "readings")
+    return current_sessions(spark, root)
+
+
+def current_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """The latest stored version of the sessions."""
+    versions = _versions(spark, f"{root}/sessions")
+    if not versions:
+        return spark.createDataFrame([], SESSION_SCHEMA)
+    return spark.read.schema(SESSION_SCHEMA).parquet(f"{root}/sessions/version={versions[-1]}")

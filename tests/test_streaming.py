@@ -141,3 +141,40 @@ def test_tumbling_counts_restart_matches_rule(spark):
     out = watermarked.stream_tumbling_counts(stream, f"{root}/state", f"{root}/ck", delay_ms=delay)
     got = {r.ws: r.readings for r in out.select(F.unix_millis("window_start").alias("ws"), "readings").collect()}
     assert got == _kept_counts(rows, delay)
+
+
+def _sessions_brute(rows, delay, silence=1_800_000):
+    by_load = {}
+    for vid, ts, _v, load, _r, _p in rows:
+        if ts is not None:
+            by_load.setdefault(load, []).append((vid, ts))
+    kept, high = [], None
+    for load in sorted(by_load):
+        wm = None if high is None else high - delay
+        kept += [(vid, ts) for vid, ts in by_load[load] if vid is not None and (wm is None or ts >= wm)]
+        high = max([x for x in [high, max(ts for _, ts in by_load[load])] if x is not None])
+    out = []
+    for vid in sorted({v for v, _ in kept}):
+        tss = sorted(ts for v, ts in kept if v == vid)
+        start, prev, n = tss[0], tss[0], 1
+        for t in tss[1:]:
+            if t - prev > silence:
+                out.append((vid, start, prev, n))
+                start, n = t, 0
+            prev, n = t, n + 1
+        out.append((vid, start, prev, n))
+    return sorted(out)
+
+
+def test_sessions_incremental_restart(spark):
+    rows = _readings()
+    delay = 26 * 3_600_000
+    root = fresh_folder(spark, "stream-session-test")
+    _land(spark, [r for r in rows if r[3] <= dt.date(2026, 11, 5)], f"{root}/landing")
+    stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
+    watermarked.stream_session_windows(stream, f"{root}/state", f"{root}/ck", delay_ms=delay)
+    _land(spark, [r for r in rows if r[3] > dt.date(2026, 11, 5)], f"{root}/landing")
+    stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
+    out = watermarked.stream_session_windows(stream, f"{root}/state", f"{root}/ck", delay_ms=delay)
+    got = sorted(tuple(r) for r in out.select("vehicle_id", "session_start", "session_end", "readings").collect())
+    assert got == _sessions_brute(rows, delay)
