@@ -178,3 +178,20 @@ def test_sessions_incremental_restart(spark):
     out = watermarked.stream_session_windows(stream, f"{root}/state", f"{root}/ck", delay_ms=delay)
     got = sorted(tuple(r) for r in out.select("vehicle_id", "session_start", "session_end", "readings").collect())
     assert got == _sessions_brute(rows, delay)
+
+
+def test_live_report_restart_matches_batch(spark):
+    from fleetlake.operators import cadence
+    rows = _readings()
+    root = fresh_folder(spark, "stream-report-test")
+    vehicles = _vehicles(spark, with_late=True)
+    _land(spark, [r for r in rows if r[3] <= dt.date(2026, 11, 4)], f"{root}/landing")
+    stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
+    args = (vehicles, f"{root}/state", f"{root}/report", f"{root}/ck")
+    curation.stream_average_time(stream, *args)
+    _land(spark, [r for r in rows if r[3] > dt.date(2026, 11, 4)], f"{root}/landing")
+    stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
+    report = curation.stream_average_time(stream, *args)
+    want = cadence.average_time_by_type(spark.createDataFrame(rows, schemas.LANDED_READING), vehicles)
+    ok, msg = rows_match(spark_rows(report), spark_rows(want))
+    assert ok, msg
