@@ -11,7 +11,7 @@ State lives in tables below ``root``, each written per batch id so that a
 replayed batch replaces its own rows:
 
 * ``_progress``: the greatest timestamp seen by each batch (one row);
-* ``_partials`` (tumbling): kept-row counts per window for each batch;
+* ``open`` (tumbling): one version per batch of the windows still open;
 * ``hours`` (tumbling): windows emitted once the watermark passed their end;
 * ``sessions`` (sessions): one version of the current sessions per batch.
 
@@ -33,8 +33,6 @@ from fleetlake.sources import store as st
 from fleetlake.streaming.common import read_epochs, run_available, write_epoch
 
 PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType())])
-PARTIAL_SCHEMA = T.StructType([T.StructField("window_ms", T.LongType()),
-                               T.StructField("readings", T.LongType())])
 HOURS_SCHEMA = T.StructType([T.StructField("window_ms", T.LongType()),
                              T.StructField("readings", T.LongType())])
 KEPT_SCHEMA = T.StructType([T.StructField("vehicle_id", T.StringType()),
@@ -48,6 +46,11 @@ def _scalar(df: DataFrame | None, expr: F.Column):
     return df.agg(expr.alias("v")).first()["v"]
 
 
+def _versions(spark: SparkSession, path: str) -> list[int]:
+    names = st.list_folders(spark, path)
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
+
+
 def watermarked_batches(root: str, delay_ms: int,
                         on_kept: Callable[[DataFrame, int, int | None, int | None], None]
                         ) -> Callable[[DataFrame, int], None]:
@@ -74,33 +77,36 @@ def watermarked_batches(root: str, delay_ms: int,
     return batch
 
 
-def _emit_closed(spark: SparkSession, root: str, epoch_id: int, watermark: int | None,
-                 window_ms: int) -> None:
-    if watermark is None:
-        return
-    totals = read_epochs(spark, f"{root}/_partials", PARTIAL_SCHEMA, through=epoch_id)
-    if totals is None:
-        return
-    totals = totals.groupBy("window_ms").agg(F.sum("readings").alias("readings"))
-    closed = totals.where(F.col("window_ms") + F.lit(window_ms) <= F.lit(watermark))
-    emitted = read_epochs(spark, f"{root}/hours", HOURS_SCHEMA, before=epoch_id)
-    if emitted is not None:
-        closed = closed.join(emitted.select("window_ms"), "window_ms", "left_anti")
-    write_epoch(closed.select("window_ms", F.col("readings").cast("long")), f"{root}/hours", epoch_id)
-
-
 def stream_tumbling_counts(readings: DataFrame, root: str, checkpoint: str,
                            delay_ms: int = 26 * MS_PER_HOUR, window_ms: int = MS_PER_HOUR) -> DataFrame:
     """Counts of kept readings per event-time window; each window is written
     once after the watermark passes its end.  Returns all windows with kept
-    rows (emitted ones plus those still open when the input ended)."""
+    rows (emitted ones plus those still open when the input ended).
+
+    State is the set of open windows with their counts, one version per
+    batch: a batch adds its counts to the latest earlier version, emits the
+    windows the new watermark has closed, and writes the rest as its
+    version.  A kept row is never older than the watermark in force, so it
+    never falls into a window that was already emitted.
+    """
     spark = readings.sparkSession
+    open_path = f"{root}/open"
 
     def on_kept(kept: DataFrame, epoch_id: int, watermark: int | None, _prev: int | None) -> None:
-        partial = (kept.groupBy(floor_to("timestamp", window_ms).alias("window_ms"))
-                   .agg(F.count(F.lit(1)).alias("readings")))
-        write_epoch(partial, f"{root}/_partials", epoch_id)
-        _emit_closed(kept.sparkSession, root, epoch_id, watermark, window_ms)
+        session = kept.sparkSession
+        counts = (kept.groupBy(floor_to("timestamp", window_ms).alias("window_ms"))
+                  .agg(F.count(F.lit(1)).alias("readings")))
+        earlier = [v for v in _versions(session, open_path) if v < epoch_id]
+        if earlier:
+            stored = session.read.schema(HOURS_SCHEMA).parquet(f"{open_path}/version={earlier[-1]}")
+            counts = stored.unionByName(counts)
+        merged = counts.groupBy("window_ms").agg(F.sum("readings").cast("long").alias("readings"))
+        merged.write.mode("overwrite").parquet(f"{open_path}/_staged/version={epoch_id}")
+        merged = session.read.schema(HOURS_SCHEMA).parquet(f"{open_path}/_staged/version={epoch_id}")
+        closed_now = (F.col("window_ms") + F.lit(window_ms) <= F.lit(watermark)) if watermark is not None \
+            else F.lit(False)
+        write_epoch(merged.where(closed_now), f"{root}/hours", epoch_id)
+        merged.where(~closed_now).write.mode("overwrite").parquet(f"{open_path}/version={epoch_id}")
 
     run_available(readings.select("timestamp").writeStream
                   .foreachBatch(watermarked_batches(root, delay_ms, on_kept)), checkpoint)
@@ -110,14 +116,11 @@ def stream_tumbling_counts(readings: DataFrame, root: str, checkpoint: str,
 
 def flush_open_windows(spark: SparkSession, root: str) -> None:
     """At the end of the input, write the windows not yet emitted."""
-    totals = read_epochs(spark, f"{root}/_partials", PARTIAL_SCHEMA)
-    if totals is None:
+    versions = _versions(spark, f"{root}/open")
+    if not versions:
         return
-    totals = totals.groupBy("window_ms").agg(F.sum("readings").cast("long").alias("readings"))
-    emitted = read_epochs(spark, f"{root}/hours", HOURS_SCHEMA)
-    if emitted is not None:
-        totals = totals.join(emitted.select("window_ms"), "window_ms", "left_anti")
-    st.overwrite_table(totals, f"{root}/open_hours", HOURS_SCHEMA)
+    still_open = spark.read.schema(HOURS_SCHEMA).parquet(f"{root}/open/version={versions[-1]}")
+    st.overwrite_table(still_open, f"{root}/open_hours", HOURS_SCHEMA)
 
 
 def windows_so_far(spark: SparkSession, root: str) -> DataFrame:
@@ -139,11 +142,6 @@ SESSION_SCHEMA = T.StructType([T.StructField("vehicle_id", T.StringType()),
                                T.StructField("readings", T.LongType())])
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    names = st.list_folders(spark, path)
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
-
-
 def merge_sessions(intervals: DataFrame, silence_ms: int) -> DataFrame:
     """Merge per-vehicle session intervals (start, end, readings) that
     overlap or lie at most ``silence_ms`` apart.
