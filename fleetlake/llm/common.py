@@ -51,3 +51,13 @@ def ordered_blocks(df: DataFrame, key: str, rows_per_block: int) -> DataFrame:
     bounds = sorted({int(b) for b in df.approxQuantile(key, steps, 0.25 / blocks)})
     edges = F.array(*[F.lit(b).cast("long") for b in bounds])
     return df.withColumn("block", F.size(F.filter(edges, lambda b: b <= F.col(key))))
+
+
+def only_documents(docs: DataFrame, chosen: DataFrame, small_rows: int = 500_000) -> DataFrame:
+    """``docs`` joined with ``chosen`` (stored rows with a ``doc_id`` each).
+
+    Up to ``small_rows`` chosen rows, a few megabytes, are sent to every task,
+    which spares a shuffle of all texts; more are joined by a shuffle.
+    """
+    small = chosen.count() <= small_rows
+    return docs.join(F.broadcast(chosen) if small else chosen, "doc_id")

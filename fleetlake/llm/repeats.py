@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import read_table, stored
+from fleetlake.llm.common import only_documents, read_table, stored
 from fleetlake.llm.textset import mix, prefix_hashes, span_hashes
 
 LENGTH = 400
@@ -216,6 +216,7 @@ def _with_bytes(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Add ``content``, the bytes that a run covers, to runs given with their
     ``doc_id`` and ``first``."""
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", *_RUN, "bodies")).alias("runs"))
+    texts = only_documents(docs.select("doc_id", "text"), wanted.select("doc_id").distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -225,7 +226,7 @@ def _with_bytes(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 content = pa.array([data[r["first"]:r["first"] + r["width"] + length].tobytes() for r in runs], pa.binary())
                 yield pa.RecordBatch.from_arrays([*columns, content], names=[*_RUN, "bodies", "content"])
 
-    return docs.select("doc_id", "text").join(lists, "doc_id").select("text", "runs").mapInArrow(
+    return texts.join(lists, "doc_id").select("text", "runs").mapInArrow(
         cut, "anchor long, lead long, width long, body long, bodies long, content binary")
 
 

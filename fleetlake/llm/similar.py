@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetlake.llm.common import read_table, stored
+from fleetlake.llm.common import only_documents, read_table, stored
 from fleetlake.llm.components import connected_components
 from fleetlake.llm.textset import mix, shingle_set
 
@@ -177,7 +177,7 @@ def _candidate_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
                  pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
                 names=["doc_id", "label", "size", "shingles"])
 
-    return docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", "label", "text").mapInArrow(
+    return only_documents(docs.select("doc_id", "text"), chosen).select("doc_id", "label", "text").mapInArrow(
         run, "doc_id long, label long, size long, shingles array<long>")
 
 
@@ -190,11 +190,15 @@ def _visits(sets: DataFrame) -> DataFrame:
     visits the other.
     """
     tokens = sets.select("doc_id", "label", "size", F.explode("shingles").alias("token"))
-    groups = tokens.select("token", "label").distinct()
+    several = (tokens.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+               .where("least < most").select("token"))
+    spread = stored(tokens.join(several, "token", "left_semi"), "spread-shingles")
+    groups = spread.select("token", "label").distinct()
     known = groups.groupBy("token").agg(F.count("*").alias("groups"))
-    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("groups", "token"))
-    rare = (tokens.join(known, "token").withColumn("rank", rank)
-            .where((F.col("rank") <= _may_differ(F.col("size")) + 1) & (F.col("groups") > 1)))
+    # The shingles of the own group alone are rarer than all of these.
+    document = Window.partitionBy("doc_id")
+    rank = (F.row_number().over(document.orderBy("groups", "token")) + F.col("size") - F.count("*").over(document))
+    rare = spread.join(known, "token").withColumn("rank", rank).where(F.col("rank") <= _may_differ(F.col("size")) + 1)
     return (rare.select("doc_id", "token", F.col("label").alias("own")).join(groups, "token")
             .where("label < own").select("doc_id", "label").distinct())
 
@@ -239,9 +243,9 @@ def similar_components(docs: DataFrame, rows_per_group: int = 5000) -> DataFrame
         F.min("doc_id").alias("first"), F.first("size").alias("size"), F.first("banded").alias("banded"))
     shared = (_shared_shingles(chunks).join(every.select("doc_id", "mark", "mark2"), "doc_id")
               .groupBy("mark", "mark2").agg(F.max("shared").alias("shared"), F.min("label").alias("label")))
-    open_sets = (distinct.join(shared, ["mark", "mark2"], "left")
+    open_sets = stored(distinct.join(shared, ["mark", "mark2"], "left")
                  .where(F.coalesce("shared", F.lit(0)) >= F.col("banded") - _may_differ(F.col("size")))
-                 .select(F.col("first").alias("doc_id"), F.coalesce("label", F.lit(-1)).alias("label")))
+                 .select(F.col("first").alias("doc_id"), F.coalesce("label", F.lit(-1)).alias("label")), "open-documents")
     sets = stored(_candidate_sets(docs, open_sets), "open-sets")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
