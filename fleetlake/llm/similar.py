@@ -36,7 +36,7 @@ PERCENT = 80
 # must exceed the share in which two similar documents may differ.
 BAND = 0.4
 _BAND_END = np.uint64(int(BAND * 2**64))
-_SHINGLES_PER_PART = 2_000_000
+_SHINGLES_PER_PART = 4_000_000
 _DOCUMENTS_PER_CHUNK = 1000
 _SUMMARY = -1
 
@@ -181,6 +181,19 @@ def _candidate_sets(docs: DataFrame, chosen: DataFrame) -> DataFrame:
         run, "doc_id long, label long, size long, shingles array<long>")
 
 
+def _gathered(sets: DataFrame) -> DataFrame:
+    """The sets with better groups: each document joins the group that most of
+    its shingles point to, where a shingle points to the smallest label that
+    knows it.  Near copies that started under different labels come together;
+    a passage shared with other documents is too small a part to draw one in."""
+    tokens = sets.select("doc_id", F.explode("shingles").alias("token"), "label")
+    least = tokens.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most"))
+    moved = (tokens.join(least.where("least < most"), "token").groupBy("doc_id", "least").agg(F.count("*").alias("votes"))
+             .groupBy("doc_id").agg(F.max(F.struct("votes", (-F.col("least")).alias("least"))).alias("best")))
+    target = F.when(2 * F.col("best.votes") > F.col("size"), -F.col("best.least")).otherwise(F.col("label"))
+    return sets.join(moved, "doc_id", "left").select("doc_id", target.alias("label"), "size", "shingles")
+
+
 def _visits(sets: DataFrame) -> DataFrame:
     """``doc_id, label``: groups other than its own that a document must visit.
 
@@ -246,7 +259,7 @@ def similar_components(docs: DataFrame, rows_per_group: int = 5000) -> DataFrame
     open_sets = stored(distinct.join(shared, ["mark", "mark2"], "left")
                  .where(F.coalesce("shared", F.lit(0)) >= F.col("banded") - _may_differ(F.col("size")))
                  .select(F.col("first").alias("doc_id"), F.coalesce("label", F.lit(-1)).alias("label")), "open-documents")
-    sets = stored(_candidate_sets(docs, open_sets), "open-sets")
+    sets = stored(_gathered(stored(_candidate_sets(docs, open_sets), "open-sets")), "grouped-sets")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["member", "doc_id"], ascending=[False, True], ignore_index=True)
