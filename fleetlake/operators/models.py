@@ -151,15 +151,24 @@ def anomaly_scores(gaps: DataFrame) -> DataFrame:
     stats = (r.groupBy(*keys)
              .agg(F.percentile_approx("sensor_value", [0.25, 0.5, 0.75], 1000).alias("_qv"),
                   F.percentile_approx("_lgap", [0.25, 0.5, 0.75], 1000).alias("_qg")))
-    j = r.join(stats, [r[k].eqNullSafe(stats[k]) for k in keys]).drop(*[stats[k] for k in keys])
+    # A vehicle that always reports the same has no spread of its own; the
+    # usual spread among vehicles of its type then says what is far.
+    typical = (stats.groupBy(F.col("vehicle_type").alias("_type"))
+               .agg(*[F.percentile_approx(F.when(F.col(q)[2] > F.col(q)[0], F.col(q)[2] - F.col(q)[0]), 0.5)
+                      .alias(f"{q}_type") for q in ("_qv", "_qg")]))
+    stats = (stats.join(typical, F.col("vehicle_type").eqNullSafe(F.col("_type")))
+             .select(*[F.col(k).alias(f"_{k}") for k in keys], "_qv", "_qg", "_qv_type", "_qg_type"))
+    j = r.join(stats, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
 
     def z(x: F.Column, q: str) -> F.Column:
-        spread = F.greatest((F.col(q)[2] - F.col(q)[0]) / F.lit(1.349), F.lit(1e-9))
+        own = F.col(q)[2] - F.col(q)[0]
+        spread = F.when(own > 0, own).otherwise(F.coalesce(f"{q}_type", F.lit(1.349))) / F.lit(1.349)
         return (x - F.col(q)[1]) / spread
 
     zv = z(F.col("sensor_value"), "_qv")
     zg = z(F.col("_lgap"), "_qg")
-    zd = z(F.col("sensor_value") - F.col("prev_value") + F.col("_qv")[1], "_qv")
+    previous = F.when(F.abs("prev_value") < F.lit(math.inf), F.col("prev_value"))  # neither NaN nor infinite
+    zd = z(F.col("sensor_value") - previous + F.col("_qv")[1], "_qv")
     parts = [F.coalesce(zv * zv, F.lit(0.0)), F.coalesce(zg * zg, F.lit(0.0)), F.coalesce(zd * zd, F.lit(0.0))]
     count = (F.lit(1) + F.when(zg.isNotNull(), 1).otherwise(0) + F.when(zd.isNotNull(), 1).otherwise(0))
     score = F.sqrt((parts[0] + parts[1] + parts[2]) / count)

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same, spark_rows, rows_match
+from table_checks import assert_same, spark_rows, rows_match
 from fleetlake.operators import cadence, curate, sequence, values
 from fleetlake.plans import reports
 from fleetlake.sources import tables

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, tables_dir
+from table_checks import assert_same, tables_dir
 from fleetlake.plans import ingestion as ing
 from fleetlake.plans import refresh as rf
 from fleetlake.plans import reports as rp

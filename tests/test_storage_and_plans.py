@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck_query, rows_match, spark_rows
+from table_checks import duck_query, rows_match, spark_rows
 from fleetlake.plans import ingestion, loads, refresh, reports
 from fleetlake.session import fresh_folder
 from fleetlake.sources import landing, schemas, store as st, tables

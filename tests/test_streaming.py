@@ -14,7 +14,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from conftest import rows_match, spark_rows
+from table_checks import rows_match, spark_rows
 from fleetlake.operators import curate
 from fleetlake.session import fresh_folder
 from fleetlake.sources import schemas, store as st
