@@ -47,9 +47,11 @@ def document_tokens(batch: pa.RecordBatch, tokenizer: Tokenizer) -> Iterator[tup
     for start in range(0, batch.num_rows, 64):
         part = batch.slice(start, 64)
         texts = [text or "" for text in part.column("text").to_pylist()]
-        for doc_id, found in zip(part.column("doc_id").to_pylist(),
-                                 tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            yield doc_id, np.array([*found.ids, END_OF_DOCUMENT], dtype="<u4")
+        distinct = list(dict.fromkeys(texts))  # a mix holds some documents twice, next to each other
+        found = {text: np.array([*encoding.ids, END_OF_DOCUMENT], dtype="<u4") for text, encoding in
+                 zip(distinct, tokenizer.encode_batch_fast(distinct, add_special_tokens=False))}
+        for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
+            yield doc_id, found[text]
 
 
 class DirectCodes:
