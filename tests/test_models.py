@@ -4,7 +4,6 @@ baselines, and whether injected outliers score as anomalies."""
 from __future__ import annotations
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import models, values
