@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import read_table, stored
-from fleetlake.llm.tokens import document_tokens, load_tokenizer, vocabulary
+from fleetlake.llm.tokens import document_tokens, text_encoder, vocabulary
 
 SEQUENCE_TOKENS = 1024
 
@@ -160,10 +160,10 @@ def token_pieces(docs: DataFrame, vocabulary_json: str, capacity: int = SEQUENCE
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(vocabulary_json)
+        encoder = text_encoder(vocabulary_json)
         for batch in batches:
             rows = []
-            for doc_id, ids in document_tokens(batch, tokenizer):
+            for doc_id, ids in document_tokens(batch, encoder):
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 begin = 0
                 for piece, end in enumerate(ends):

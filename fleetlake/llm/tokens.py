@@ -9,8 +9,10 @@ its neighbours.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from fleetlake.llm.common import ordered_blocks, read_table
 from fleetlake.session import fresh_folder
@@ -41,17 +44,54 @@ def load_tokenizer(vocabulary_json: str) -> Tokenizer:
     return tokenizer
 
 
-def document_tokens(batch: pa.RecordBatch, tokenizer: Tokenizer) -> Iterator[tuple[int, np.ndarray]]:
+class TextEncoder:
+    """Encodes whole texts, each distinct word only once.
+
+    Byte-level BPE never joins a visible character with white space after it,
+    so a text may be cut there and its parts encoded by themselves; the ids are
+    those of the whole text.  Up to ``MEMORY`` short parts are remembered,
+    about 100 MB; all others are encoded whenever they come.
+    """
+
+    MEMORY = 500_000
+    CUT = re.compile("(?<=[!-~\u00c0-\u024f])(?=[ \n])")
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        splitter = tokenizer.pre_tokenizer
+        if tokenizer.normalizer or not isinstance(splitter, ByteLevel) or splitter.add_prefix_space or not splitter.use_regex:
+            raise ValueError("the vocabulary must be byte-level BPE without a normalizer or an added first space")
+        self._tokenizer = tokenizer
+        self._known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text."""
+        known = self._known
+        parts = [self.CUT.split(text) for text in texts]
+        new = list({part for text in parts for part in text if part not in known})
+        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {part: np.array(found.ids, dtype="<u4").tobytes() for part, found in zip(new, encoded)}
+        known.update(fresh)
+        ids = [np.frombuffer(b"".join(map(known.__getitem__, text)), dtype="<u4") for text in parts]
+        for part in fresh:
+            if len(part) > 64 or len(known) > self.MEMORY:
+                del known[part]
+        return ids
+
+
+@lru_cache(maxsize=1)
+def text_encoder(vocabulary_json: str) -> TextEncoder:
+    """The encoder of this process, which later tasks use again."""
+    return TextEncoder(load_tokenizer(vocabulary_json))
+
+
+def document_tokens(batch: pa.RecordBatch, encoder: TextEncoder) -> Iterator[tuple[int, np.ndarray]]:
     """Id and tokens, with the end mark, of every document of a batch; a null
     text is empty."""
     for start in range(0, batch.num_rows, 64):
         part = batch.slice(start, 64)
         texts = [text or "" for text in part.column("text").to_pylist()]
-        distinct = list(dict.fromkeys(texts))  # a mix holds some documents twice, next to each other
-        found = {text: np.array([*encoding.ids, END_OF_DOCUMENT], dtype="<u4") for text, encoding in
-                 zip(distinct, tokenizer.encode_batch_fast(distinct, add_special_tokens=False))}
-        for doc_id, text in zip(part.column("doc_id").to_pylist(), texts):
-            yield doc_id, found[text]
+        for doc_id, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
+            yield doc_id, np.append(ids, np.uint32(END_OF_DOCUMENT))
 
 
 class DirectCodes:
@@ -130,7 +170,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_json: str, rows_per
     with the document that takes it past a million tokens.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(vocabulary_json)
+        encoder = text_encoder(vocabulary_json)
         held: list[tuple[int, np.ndarray]] = []
         block = row = size = 0
 
@@ -143,7 +183,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_json: str, rows_per
                 names=["block", "row", "doc_ids", "lengths", "n_tokens", "codes"])
 
         for batch in batches:
-            for here, (doc_id, ids) in zip(batch.column("block").to_pylist(), document_tokens(batch, tokenizer)):
+            for here, (doc_id, ids) in zip(batch.column("block").to_pylist(), document_tokens(batch, encoder)):
                 if held and (here != block or size >= TOKENS_PER_ROW):
                     yield flushed()
                     row, size, held = (row + 1 if here == block else 0), 0, []

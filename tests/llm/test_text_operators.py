@@ -159,6 +159,19 @@ def test_token_files_round_trip(spark, docs, rows, tmp_path):
         assert tokens.token_at(files, position) == everything[position]
 
 
+def test_remembered_words_give_the_ids_of_the_whole_text():
+    vocabulary = tokens.vocabulary()
+    signs = [" ", " ", "\n", "\r", "\t", "\x1c", "\x85", "\xa0", "\u3000", "a", "B", "é", "世", "1", "'s", "'", ".", "ÿ",
+             "<|endoftext|>", "😀", "x" * 70]
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20000)]
+    whole = tokens.load_tokenizer(vocabulary).encode_batch_fast(texts, add_special_tokens=False)
+    encoder = tokens.text_encoder(vocabulary)
+    for start in range(0, len(texts), 1000):
+        for ids, want in zip(encoder.encode(texts[start:start + 1000]), whole[start:]):
+            assert ids.tolist() == want.ids
+
+
 def test_direct_codes_hold_any_number():
     ids = np.array([0, 255, 256, 65535, 65536, 2**32 - 1, 5] * 300, dtype=np.uint32)
     codes = tokens.DirectCodes.from_bytes(tokens.DirectCodes.encode(ids).to_bytes())
