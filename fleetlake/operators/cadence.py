@@ -10,8 +10,8 @@ gaps telescope, so their sum is the last second minus the first and their
 number is the row count minus one.  Averages are therefore plain aggregations
 that Spark combines map-side, which keeps a vehicle with a huge share of
 readings from landing in one task.  Per-row outputs (the gaps themselves,
-alerts, percentiles) use :mod:`fleetlake.operators.sequence`, which splits hot
-groups before windowing.
+alerts, percentiles) use :mod:`fleetlake.operators.sequence`, which windows over
+one hour of a group at a time.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.time import epoch_seconds, utc_day
 from fleetlake.operators import curate, sequence
-from fleetlake.operators.sequence import HotPlan
 
 GAP = "seconds_to_next_measurement"
 GROUP = ["days", "vehicle_id", "vehicle_type"]
@@ -143,20 +142,10 @@ def average_time_per_day(raw_readings: DataFrame, vehicles: DataFrame) -> DataFr
 # Per-row path: gaps of individual readings.
 # --------------------------------------------------------------------------
 
-def plan_gap_split(raw_readings: DataFrame, **kwargs) -> HotPlan:
-    """Plan the split of hot (day, vehicle) groups from the raw readings;
-    the plan is keyed without the type, so it applies under every type."""
-    src = (raw_readings.where(F.col("vehicle_id").isNotNull() & F.col("sensor_value").isNotNull())
-           .select("vehicle_id", "timestamp", utc_day("timestamp").alias("days")))
-    return sequence.plan_hot_groups(src, ["days", "vehicle_id"], "timestamp", **kwargs)
-
-
-def measurement_gaps(fact: DataFrame, plan: HotPlan | None = None) -> DataFrame:
+def measurement_gaps(fact: DataFrame) -> DataFrame:
     """One row per measured fact row with ``seconds_to_next_measurement``."""
-    plan = plan or sequence.no_split(["days", "vehicle_id"], "timestamp")
     k = measured(fact).select("vehicle_id", "vehicle_type", "days", "timestamp", "sensor_value")
-    nxt = sequence.with_neighbor(k, GROUP, ["timestamp", "sensor_value"], ["timestamp"], plan,
-                                 direction="next", prefix="next_")
+    nxt = sequence.with_neighbor(k, GROUP, ["timestamp", "sensor_value"], ["timestamp"])
     # A reading without a calendar day (no timestamp, or one outside the
     # representable span) has no gap, as in the aggregate path.
     gap = F.when(F.col("days").isNotNull(), epoch_seconds("next_timestamp") - epoch_seconds("timestamp"))
@@ -248,33 +237,32 @@ def gap_outliers_per_vehicle(gaps: DataFrame, factor: int = 10) -> DataFrame:
 # Sessions: runs of readings without a silence longer than a threshold.
 # --------------------------------------------------------------------------
 
-def plan_vehicle_split(raw_readings: DataFrame, **kwargs) -> HotPlan:
-    """Plan the split of hot vehicles (over all time) by timestamp."""
-    src = raw_readings.where(F.col("vehicle_id").isNotNull()).select("vehicle_id", "timestamp")
-    return sequence.plan_hot_groups(src, ["vehicle_id"], "timestamp", **kwargs)
-
-
-def sessions(readings: DataFrame, plan: HotPlan | None = None,
-             silence_ms: int = SESSION_SILENCE_MS, count_col: str = "readings") -> DataFrame:
+def sessions(readings: DataFrame, silence_ms: int = SESSION_SILENCE_MS, count_col: str = "readings") -> DataFrame:
     """Per vehicle, activity sessions: a new session starts at the first
     reading and wherever the previous reading is more than ``silence_ms``
     earlier.  ``readings`` has vehicle_id, timestamp, sensor_value (rows are
     counted as given).  Returns vehicle_id, session_start, session_end,
-    ``count_col`` and measured (rows with a value)."""
-    plan = plan or sequence.no_split(["vehicle_id"], "timestamp")
-    r = readings.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
-    order = ["timestamp", "sensor_value"]
-    prev = sequence.with_neighbor(r, ["vehicle_id"], order, ["timestamp"], plan,
-                                  direction="prev", prefix="prev_")
-    starts = F.when(F.col("prev_timestamp").isNull()
-                    | (F.col("timestamp") - F.col("prev_timestamp") > silence_ms),
-                    F.col("timestamp"))
-    # Tied timestamps are 0 ms apart, so they always share a session; taking
-    # the running maximum over all rows up to and including the current
-    # timestamp keeps that true whatever order the ties come in.
-    tagged = sequence.with_running_max(prev, ["vehicle_id"], ["timestamp"], starts, "session_start", plan,
-                                       include_peers=True)
-    return (tagged.groupBy("vehicle_id", "session_start")
-            .agg(F.max("timestamp").alias("session_end"),
-                 F.count(F.lit(1)).alias(count_col),
-                 F.count("sensor_value").alias("measured")))
+    ``count_col`` and measured (rows with a value).
+
+    Readings are first gathered into runs within each hour; only these few
+    runs of a vehicle meet in one window, which joins them across hours.
+    """
+    def starts(time: str, previous_end: F.Column) -> F.Column:
+        return F.when(previous_end.isNull() | (F.col(time) - previous_end > silence_ms), F.col(time))
+
+    r = (readings.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+         .withColumn(sequence.SLICE, sequence.time_slice("timestamp")))
+    hour = Window.partitionBy("vehicle_id", sequence.SLICE).orderBy("timestamp")
+    so_far = hour.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (r.withColumn("_start", starts("timestamp", F.lag("timestamp").over(hour)))
+            .withColumn("_run", F.max("_start").over(so_far))
+            .groupBy("vehicle_id", sequence.SLICE, "_run")
+            .agg(F.max("timestamp").alias("_end"), F.count(F.lit(1)).alias("_rows"),
+                 F.count("sensor_value").alias("_measured")))
+    vehicle = Window.partitionBy("vehicle_id").orderBy("_run")
+    return (runs.withColumn("_start", starts("_run", F.lag("_end").over(vehicle)))
+            .withColumn("session_start", F.max("_start").over(
+                vehicle.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("vehicle_id", "session_start")
+            .agg(F.max("_end").alias("session_end"), F.sum("_rows").alias(count_col),
+                 F.sum("_measured").alias("measured")))

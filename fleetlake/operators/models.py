@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from fleetlake.functions.time import MS_PER_DAY, MS_PER_HOUR, floor_to, instant_of_ms
 from fleetlake.operators import cadence, sequence
 from fleetlake.operators.cadence import GAP, GROUP
-from fleetlake.operators.sequence import HotPlan
 
 
 # --------------------------------------------------------------------------
@@ -99,40 +98,34 @@ def cadence_clusters(gaps: DataFrame, k: int = 4) -> DataFrame:
 # Next-gap forecast.
 # --------------------------------------------------------------------------
 
-def gap_features(gaps: DataFrame, plan: HotPlan) -> DataFrame:
-    """Each gap with the two previous gaps of the same vehicle, type and day
-    and the vehicle's mean gap; previous gaps come from the skew-safe
-    neighbour helper."""
-    g = gaps.where(F.col(GAP).isNotNull()).select(*GROUP, "timestamp", "sensor_value", GAP)
-    order = ["timestamp", "sensor_value"]
-    p1 = sequence.with_neighbor(g, GROUP, order, [GAP], plan, "prev", "p1_")
-    p2 = sequence.with_neighbor(p1, GROUP, order, [f"p1_{GAP}"], plan, "prev", "p2_")
-    mean = (g.groupBy("vehicle_id", "vehicle_type").agg(F.avg(GAP).alias("_vehicle_mean")))
-    j = p2.join(mean, [p2[k].eqNullSafe(mean[k]) for k in ("vehicle_id", "vehicle_type")])
-    return j.select(p2["vehicle_id"], p2["vehicle_type"], p2["days"], p2["timestamp"],
-                    F.col(GAP).alias("gap"),
-                    F.log1p(F.col(f"p1_{GAP}")).alias("x_prev1"),
-                    F.log1p(F.col(f"p2_p1_{GAP}")).alias("x_prev2"),
-                    F.log1p("_vehicle_mean").alias("x_mean"),
-                    F.log1p(F.col(GAP)).alias("y")).where(
-        F.col("x_prev1").isNotNull() & F.col("x_prev2").isNotNull())
-
-
-def next_gap_model(features: DataFrame, holdout_days: int = 5) -> DataFrame:
-    """Train on all but the last ``holdout_days`` days, predict the held-out
-    gaps.  Returns held-out rows with actual and predicted gap."""
-    last = features.agg(F.max("days")).first()[0]
-    if last is None:
-        return features.select("vehicle_id", "vehicle_type", "days", "timestamp",
-                               F.col("gap").alias("actual_gap"), F.lit(None).cast("double").alias("predicted_gap"))
-    cutoff = F.date_sub(F.lit(last), holdout_days - 1)
-    va = VectorAssembler(inputCols=["x_prev1", "x_prev2", "x_mean"], outputCol="features")
-    train = va.transform(features.where(F.col("days") < cutoff))
-    test = va.transform(features.where(F.col("days") >= cutoff))
-    model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.01).fit(train)
-    scored = model.transform(test)
-    return scored.select("vehicle_id", "vehicle_type", "days", "timestamp", F.col("gap").alias("actual_gap"),
-                         F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_gap"))
+def next_gap_model(gaps: DataFrame, holdout_days: int = 5) -> DataFrame:
+    """Predict each gap of the last ``holdout_days`` days from the two gaps
+    before it on that day and the vehicle's usual gap; earlier days train the
+    model and give the usual gap.
+
+    Where a day has no such earlier gap yet, the usual gap stands in for it;
+    for a vehicle without training days, that of all vehicles does.  Returns
+    the held-out gaps, actual and predicted.
+    """
+    g = gaps.where(F.col(GAP).isNotNull()).select(*GROUP, "timestamp", "sensor_value", F.log1p(GAP).alias("y"), GAP)
+    keys, order = ["vehicle_id", "vehicle_type"], ["timestamp", "sensor_value"]
+    cutoff = F.date_sub(F.lit(g.agg(F.max("days")).first()[0]).cast("date"), holdout_days - 1)
+    usual = (g.where(F.col("days") < cutoff).groupBy(*[F.col(k).alias(f"_{k}") for k in keys])
+             .agg(F.log1p(F.avg(GAP)).alias("_own")))
+    overall = usual.agg(F.avg("_own")).first()[0]
+    before = sequence.with_neighbor(g, GROUP, order, ["y"], "prev", "x1_")
+    before = sequence.with_neighbor(before, GROUP, order, ["x1_y"], "prev", "x2_")
+    x = (before.join(usual, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys], "left")
+         .withColumn("x_usual", F.coalesce("_own", F.lit(overall).cast("double")))
+         .select(*GROUP, "timestamp", F.col(GAP).alias("actual_gap"), "y", "x_usual",
+                 F.coalesce("x1_y", "x_usual").alias("x_1"), F.coalesce("x2_x1_y", "x_usual").alias("x_2")))
+    columns = ["vehicle_id", "vehicle_type", "days", "timestamp", "actual_gap"]
+    if overall is None:  # nothing to learn from
+        return x.where(F.col("days") >= cutoff).select(*columns, F.lit(None).cast("double").alias("predicted_gap"))
+    x = VectorAssembler(inputCols=["x_1", "x_2", "x_usual"], outputCol="features").transform(x)
+    model = LinearRegression(featuresCol="features", labelCol="y", regParam=0.01).fit(x.where(F.col("days") < cutoff))
+    return (model.transform(x.where(F.col("days") >= cutoff))
+            .select(*columns, F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_gap")))
 
 
 # --------------------------------------------------------------------------
@@ -176,9 +169,9 @@ def anomaly_scores(gaps: DataFrame) -> DataFrame:
                     zv.alias("value_z"), zg.alias("gap_z"), zd.alias("change_z"), score.alias("score"))
 
 
-def with_prev_value(gaps: DataFrame, plan: HotPlan) -> DataFrame:
+def with_prev_value(gaps: DataFrame) -> DataFrame:
     order = ["timestamp", "sensor_value"]
-    return sequence.with_neighbor(gaps, GROUP, order, ["sensor_value"], plan, "prev", "prev_") \
+    return sequence.with_neighbor(gaps, GROUP, order, ["sensor_value"], "prev", "prev_") \
         .withColumnRenamed("prev_sensor_value", "prev_value")
 
 

@@ -1,207 +1,58 @@
-"""Ordered computations within groups that stay balanced when a group is huge.
+"""The next or previous row within a group, balanced however large the group is.
 
 A plain window ``partitionBy(g).orderBy(t)`` sends every row of a group to one
-task.  In fleet data one vehicle can hold a large share of all readings, so a
-per-vehicle (or per vehicle-day) window would put that share into a single
-task.  The helpers here split such *hot* groups into time buckets, compute the
-window per (group, bucket), and then repair the rows at bucket edges from a
-small table with one row per bucket of a hot group.
+task.  In fleet data one vehicle can hold a large share of all readings, so
+here every group is cut into slices of one hour, and the window runs per group
+and slice.  Only the outermost rows of a slice have neighbours in another one;
+a second window finds those over the outermost rows alone, at most two for each
+hour in which the group has rows.
 
-How the split is planned (:func:`plan_hot_groups`):
-
-1. Count rows per group (a map-side combined aggregate) and keep the largest
-   groups above ``target_rows``: at most ``max_hot_groups`` of them, fetched
-   with a bounded top-k.  Any group left out is no larger than the smallest
-   kept one, so it holds at most ``1 / max_hot_groups`` of all rows.
-2. For the hot groups only, take approximate time quantiles to find a robust
-   time range, and cut it into ``buckets`` equal-width slices; readings before
-   or after the range form one extra bucket each.  Buckets are a monotone
-   function of time, which is what the edge repair needs.
-
-Both fetched tables are bounded by ``max_hot_groups`` (and by
-``max_hot_groups * (buckets + 2)`` for the edge table), so broadcasting them
-is safe whatever the data size.  Bucketing affects only balance, never
-results: every helper returns exactly what the plain window would.
+Slices are fixed, so nothing has to be counted, collected or broadcast first.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-BUCKET = "_bucket"
-HOT = "_hot"
-
-DEFAULT_TARGET_ROWS = 2_000_000
-DEFAULT_MAX_HOT_GROUPS = 10_000
-DEFAULT_BUCKETS = 64
-DEFAULT_TAIL = 0.001
-
 
-@dataclass(frozen=True)
-class HotPlan:
-    """Which groups to split and how: ``table`` has the key columns plus
-    ``_lo`` (start of the robust range), ``_unit`` (bucket width) and ``_nb``
-    (number of core buckets).  ``table`` is None when no group is hot."""
+from fleetlake.functions.time import MS_PER_HOUR, floor_div
 
-    keys: tuple[str, ...]
-    time_col: str
-    table: DataFrame | None
+SLICE = "_slice"
 
 
-def no_split(keys: Sequence[str], time_col: str) -> HotPlan:
-    return HotPlan(tuple(keys), time_col, None)
-
-
-def plan_hot_groups(source: DataFrame, keys: Sequence[str], time_col: str,
-                    target_rows: int = DEFAULT_TARGET_ROWS,
-                    max_hot_groups: int = DEFAULT_MAX_HOT_GROUPS,
-                    buckets: int = DEFAULT_BUCKETS,
-                    tail: float = DEFAULT_TAIL) -> HotPlan:
-    """Find the groups of ``source`` (by ``keys``) with more than
-    ``target_rows`` rows and plan their split by ``time_col``.
-
-    ``source`` only needs the key and time columns; it may be a cheaper
-    relative of the data the plan is later applied to (for example raw rows
-    before deduplication), since the plan steers balance, not results.
-    """
-    spark = source.sparkSession
-    keys = list(keys)
-    counts = source.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    top = (counts.where(F.col("_rows") > F.lit(target_rows))
-           .orderBy(F.desc("_rows")).limit(max_hot_groups).collect())
-    if not top:
-        return HotPlan(tuple(keys), time_col, None)
-
-    key_fields = [T.StructField(k, source.schema[k].dataType) for k in keys]
-    nb = {tuple(r[k] for k in keys): max(2, min(buckets, math.ceil(r["_rows"] / target_rows)))
-          for r in top}
-    hot = spark.createDataFrame(
-        [(*k, n) for k, n in nb.items()],
-        T.StructType(key_fields + [T.StructField("_nb", T.IntegerType())]))
-    tagged = join_on_keys(source.select(*keys, time_col), hot, keys, how="inner")
-    ranges = (tagged.where(F.col(time_col).isNotNull())
-              .groupBy(*keys)
-              .agg(F.percentile_approx(time_col, [tail, 1.0 - tail], 1000).alias("_q"))
-              .collect())
-    rows = []
-    for r in ranges:
-        k = tuple(r[c] for c in keys)
-        lo, hi = int(r["_q"][0]), int(r["_q"][1])
-        n = nb[k]
-        unit = max(1, math.ceil((hi - lo + 1) / n))
-        rows.append((*k, lo, unit, n))
-    if not rows:
-        return HotPlan(tuple(keys), time_col, None)
-    table = spark.createDataFrame(rows, T.StructType(key_fields + [
-        T.StructField("_lo", T.LongType()), T.StructField("_unit", T.LongType()),
-        T.StructField("_nb", T.IntegerType())]))
-    return HotPlan(tuple(keys), time_col, table)
+def time_slice(ms: str) -> Column:
+    """Number of the hour that holds a time in epoch milliseconds."""
+    return floor_div(ms, MS_PER_HOUR)
 
 
-def join_on_keys(df: DataFrame, small: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Broadcast-join a bounded table on ``keys`` with NULL-safe equality."""
-    renamed = small.select(*[F.col(c).alias(f"_h_{c}") if c in keys else F.col(c)
-                             for c in small.columns])
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(renamed[f"_h_{k}"])
-        cond = c if cond is None else cond & c
-    out = df.join(F.broadcast(renamed), on=cond, how=how)
-    return out.drop(*[f"_h_{k}" for k in keys])
-
-
-def assign_buckets(df: DataFrame, plan: HotPlan) -> DataFrame:
-    """Add ``_bucket`` (0 for groups that are not split) and ``_hot``."""
-    if plan.table is None:
-        return df.withColumn(BUCKET, F.lit(0)).withColumn(HOT, F.lit(False))
-    t = F.col(plan.time_col)
-    j = join_on_keys(df, plan.table, plan.keys, how="left")
-    core = F.floor((t - F.col("_lo")) / F.col("_unit")).cast("int") + F.lit(1)
-    bucket = (F.when(F.col("_nb").isNull() | t.isNull(), F.lit(0))
-              .otherwise(F.least(F.greatest(core, F.lit(0)), F.col("_nb") + F.lit(1))))
-    return (j.withColumn(BUCKET, bucket)
-             .withColumn(HOT, F.col("_nb").isNotNull())
-             .drop("_lo", "_unit", "_nb"))
-
-
-def _edge_join(out: DataFrame, edges: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    keys = list(group_cols) + [BUCKET]
-    return join_on_keys(out, edges, keys, how="left")
-
-
-def with_neighbor(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                  value_cols: Sequence[str], plan: HotPlan, direction: str = "next",
-                  prefix: str | None = None) -> DataFrame:
+def with_neighbor(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                  value_cols: Sequence[str], direction: str = "next", prefix: str | None = None) -> DataFrame:
     """Add ``<prefix><c>`` for each ``c`` in ``value_cols``: the value in the
     following (``direction="next"``) or preceding (``"prev"``) row of the same
     group in ``order_cols`` order, NULL at the group's end.
 
-    Equivalent to ``lead``/``lag`` over ``partitionBy(group_cols)``, with hot
-    groups (per ``plan``) computed per time bucket and repaired at the edges.
-    ``order_cols`` must begin with the plan's time column so buckets follow
-    the order.
+    The result is that of ``lead`` or ``lag`` over ``partitionBy(group_cols)``.
+    The first of ``order_cols`` must be a time in epoch milliseconds; rows
+    without one come first and share a slice.
     """
     if direction not in ("next", "prev"):
         raise ValueError("direction must be 'next' or 'prev'")
-    prefix = prefix if prefix is not None else f"{direction}_"
-    fn = F.lead if direction == "next" else F.lag
-    b = assign_buckets(df, plan)
-    w = Window.partitionBy(*group_cols, HOT, BUCKET).orderBy(*order_cols)
-    out = b.select("*", fn(F.lit(1)).over(w).alias("_has"),
-                   *[fn(F.col(c)).over(w).alias(f"{prefix}{c}") for c in value_cols])
-    if plan.table is None:
-        return out.drop("_has", BUCKET, HOT)
-
-    # One row per bucket of a hot group: its first (or last) row, and the
-    # neighbouring bucket's boundary row, which is what an edge row needs.
-    order_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    packed = F.struct(*[e.alias(f"o{i}") for i, e in enumerate(order_exprs)],
-                      *[F.col(c).alias(f"v{i}") for i, c in enumerate(value_cols)])
-    pick = F.min if direction == "next" else F.max
-    edges = (b.where(F.col(HOT))
-              .groupBy(*group_cols, BUCKET).agg(pick(packed).alias("_edge")))
-    wb = Window.partitionBy(*group_cols).orderBy(BUCKET)
-    edges = edges.select(*group_cols, BUCKET, fn("_edge").over(wb).alias("_adj"))
-    fixed = _edge_join(out, edges, group_cols)
-    for i, c in enumerate(value_cols):
-        name = f"{prefix}{c}"
-        fixed = fixed.withColumn(
-            name, F.when(F.col("_has").isNotNull(), F.col(name)).otherwise(F.col("_adj")[f"v{i}"]))
-    return fixed.drop("_has", "_adj", BUCKET, HOT)
-
-
-def with_running_max(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str | Column],
-                     value_col: str | Column, out_col: str, plan: HotPlan,
-                     include_peers: bool = False) -> DataFrame:
-    """Add ``out_col``: the maximum of ``value_col`` over the group's rows up
-    to and including the current one in ``order_cols`` order (NULLs ignored).
-    With ``include_peers`` the frame also takes every row tied with the
-    current one on a single ordering column, so ties get one answer whatever
-    their order.  Hot groups take the maximum of all earlier buckets as a
-    carry-in."""
-    value = F.col(value_col) if isinstance(value_col, str) else value_col
-    b = assign_buckets(df, plan).withColumn("_val", value)
-    w = Window.partitionBy(*group_cols, HOT, BUCKET).orderBy(*order_cols)
-    if include_peers:
-        if len(order_cols) != 1:
-            raise ValueError("include_peers needs exactly one ordering column")
-        w = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    else:
-        w = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = b.withColumn(out_col, F.max("_val").over(w))
-    if plan.table is None:
-        return out.drop("_val", BUCKET, HOT)
-    per_bucket = (b.where(F.col(HOT)).groupBy(*group_cols, BUCKET)
-                   .agg(F.max("_val").alias("_bmax")))
-    wb = (Window.partitionBy(*group_cols).orderBy(BUCKET)
-          .rowsBetween(Window.unboundedPreceding, -1))
-    carry = per_bucket.select(*group_cols, BUCKET, F.max("_bmax").over(wb).alias("_carry"))
-    fixed = _edge_join(out, carry, group_cols)
-    fixed = fixed.withColumn(out_col, F.greatest(F.col(out_col), F.col("_carry")))
-    return fixed.drop("_val", "_carry", BUCKET, HOT)
+    ahead, behind = (F.lead, F.lag) if direction == "next" else (F.lag, F.lead)
+    names = {c: f"{direction}_{c}" if prefix is None else f"{prefix}{c}" for c in value_cols}
+    within = Window.partitionBy(*group_cols, SLICE).orderBy(*order_cols)
+    sliced = df.withColumn(SLICE, time_slice(order_cols[0])).select(
+        "*", ahead(F.lit(True)).over(within).alias("_ahead"), behind(F.lit(True)).over(within).alias("_behind"),
+        *[ahead(c).over(within).alias(name) for c, name in names.items()])
+    inner = sliced.where(F.col("_ahead").isNotNull()).select(*df.columns, *names.values())
+
+    # The row that still lacks a neighbour ends its slice in the direction of
+    # the search, also where rows tie.
+    lacking = F.col("_ahead").isNull()
+    last_in_time = lacking if direction == "next" else ~lacking
+    across = Window.partitionBy(*group_cols).orderBy(SLICE, last_in_time)
+    outermost = (sliced.where(lacking | F.col("_behind").isNull())
+                 .select(*df.columns, lacking.alias("_lacking"),
+                         *[ahead(c).over(across).alias(name) for c, name in names.items()]))
+    return inner.unionByName(outermost.where("_lacking").drop("_lacking"))

@@ -11,15 +11,15 @@ concentrate work in one task.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fleetlake.functions.time import MS_PER_HOUR, MS_PER_MINUTE, floor_to, instant_of_ms, utc_day
 from fleetlake.operators import cadence, curate, sequence
-from fleetlake.operators.sequence import HotPlan
+from fleetlake.session import ensure_checkpoint_dir
 
 
 def finite(c: str) -> F.Column:
@@ -122,74 +122,65 @@ def forward_fill_hourly(raw_readings: DataFrame) -> DataFrame:
                     value.alias("value"), F.col("_last").isNull().alias("filled"))
 
 
-EWMA_CHUNK_SCHEMA = T.StructType([
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField("timestamp", T.LongType()),
-    T.StructField("sensor_value", T.DoubleType()),
-    T.StructField("_bucket", T.IntegerType()),
-    T.StructField("_k", T.LongType()),
-    T.StructField("_y", T.DoubleType()),
-])
-
-EWMA_CARRY_SCHEMA = T.StructType([
-    T.StructField("vehicle_id", T.StringType()),
-    T.StructField("_bucket", T.IntegerType()),
-    T.StructField("_delta", T.DoubleType()),
-])
-
-
-def _ewma_chunk(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["timestamp", "sensor_value"], kind="mergesort").reset_index(drop=True)
-        y = pdf["sensor_value"].ewm(alpha=alpha, adjust=False).mean()
-        return pd.DataFrame({"vehicle_id": pdf["vehicle_id"], "timestamp": pdf["timestamp"],
-                             "sensor_value": pdf["sensor_value"], "_bucket": pdf["_bucket"],
-                             "_k": range(1, len(pdf) + 1), "_y": y})
+def _smoothed(alpha: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Number the rows of every vehicle and hour, which come in order, and
+    smooth each hour from its own first value."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        before = None  # key, row number and result of the last row of the batch before
+        for rows in batches:
+            if rows.empty:
+                continue
+            hours = rows.groupby(["vehicle_id", sequence.SLICE], sort=False)
+            k = (hours.cumcount() + 1).to_numpy()
+            smooth = hours["sensor_value"].ewm(alpha=alpha, adjust=False).mean()
+            y = smooth.droplevel([0, 1]).reindex(rows.index).to_numpy(copy=True)
+            keys = list(zip(rows["vehicle_id"].iloc[[0, -1]], rows[sequence.SLICE].iloc[[0, -1]]))
+            if before and before[0] == keys[0]:  # the first hour goes on from the batch before
+                goes_on = hours.ngroup().to_numpy() == 0
+                y[goes_on] += (1 - alpha) ** k[goes_on] * (before[2] - rows["sensor_value"].iloc[0])
+                k[goes_on] += before[1]
+            before = keys[1], k[-1], y[-1]
+            yield rows.assign(_k=k, _y=y)
     return run
 
 
-def _ewma_carry(alpha: float):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # Buckets of one vehicle in time order; each starts from the value
-        # the previous one ended with.  delta = E_in - first value of bucket.
-        pdf = pdf.sort_values("_bucket").reset_index(drop=True)
-        deltas, carry = [], None
-        for first, n, y_end in zip(pdf["_first"], pdf["_n"], pdf["_y_end"]):
-            delta = 0.0 if carry is None else carry - first
-            deltas.append(delta)
-            carry = y_end + (1.0 - alpha) ** n * delta
-        return pd.DataFrame({"vehicle_id": pdf["vehicle_id"], "_bucket": pdf["_bucket"],
-                             "_delta": deltas})
+def _carried(alpha: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Follow each vehicle's hours, which come in order: ``_delta`` is the
+    result that the hour before ended with, minus the hour's first value."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        vehicle, carry = None, 0.0
+        for hours in batches:
+            deltas = []
+            for name, first, n, end in zip(hours["vehicle_id"], hours["_first"], hours["_n"], hours["_last"]):
+                deltas.append(carry - first if name == vehicle else 0.0)
+                vehicle, carry = name, end + (1 - alpha) ** n * deltas[-1]
+            yield hours[["vehicle_id", sequence.SLICE]].assign(_delta=deltas)
     return run
 
 
-def ewma(raw_readings: DataFrame, alpha: float = 0.2, plan: HotPlan | None = None) -> DataFrame:
+def ewma(raw_readings: DataFrame, alpha: float = 0.2) -> DataFrame:
     """Exponentially weighted moving average per vehicle along time
     (``e1 = v1``, ``ek = alpha*vk + (1-alpha)*e(k-1)``).
 
-    The recursion runs in pandas over one (vehicle, time bucket) at a time;
-    only hot vehicles (per ``plan``) have more than one bucket, so every
-    group is bounded.  A bucket starting from ``E`` instead of its first
-    value shifts its k-th result by ``(1-alpha)^k * (E - first)``; the carry
-    between a hot vehicle's buckets is resolved over one small row per bucket.
+    The recursion runs over one hour of a vehicle at a time, batch by batch.
+    An hour starting from ``E`` instead of its first value shifts its k-th
+    result by ``(1-alpha)^k * (E - first)``; what one hour hands to the next is
+    worked out over one small row per vehicle and hour.
     """
-    plan = plan or sequence.no_split(["vehicle_id"], "timestamp")
-    r = sequence.assign_buckets(clean_readings(raw_readings), plan).drop(sequence.HOT)
-    chunks = r.groupBy("vehicle_id", sequence.BUCKET).applyInPandas(_ewma_chunk(alpha), EWMA_CHUNK_SCHEMA)
-    out_cols = ["vehicle_id", "timestamp", "sensor_value"]
-    if plan.table is None:
-        return chunks.select(*out_cols, F.col("_y").alias("ewma"))
-    ends = (chunks.groupBy("vehicle_id", sequence.BUCKET)
-            .agg(F.max(F.struct("_k", "_y")).alias("_end"),
-                 F.min(F.struct("_k", "sensor_value")).alias("_start"))
-            .select("vehicle_id", sequence.BUCKET, F.col("_end._k").alias("_n"),
-                    F.col("_end._y").alias("_y_end"), F.col("_start.sensor_value").alias("_first")))
-    hot_ends = sequence.join_on_keys(ends, plan.table.select(*plan.keys), plan.keys, how="inner")
-    carry = hot_ends.groupBy("vehicle_id").applyInPandas(_ewma_carry(alpha), EWMA_CARRY_SCHEMA)
-    j = chunks.join(F.broadcast(carry), ["vehicle_id", sequence.BUCKET], "left")
-    decay = F.pow(F.lit(1.0 - alpha), F.col("_k").cast("double"))
-    value = F.col("_y") + F.coalesce(F.col("_delta"), F.lit(0.0)) * decay
-    return j.select(*out_cols, value.alias("ewma"))
+    ensure_checkpoint_dir(raw_readings.sparkSession)
+    columns = ["vehicle_id", "timestamp", "sensor_value"]
+    key = ["vehicle_id", sequence.SLICE]
+    # Both the results and the hours' ends come from this step, so it is stored.
+    hours = (clean_readings(raw_readings).select(*columns, sequence.time_slice("timestamp").alias(sequence.SLICE))
+             .repartition(*key).sortWithinPartitions(*key, "timestamp", "sensor_value")
+             .mapInPandas(_smoothed(alpha), "vehicle_id string, timestamp long, sensor_value double, "
+                                            f"{sequence.SLICE} long, _k long, _y double").checkpoint())
+    ends = hours.groupBy(*key).agg(F.max("_k").alias("_n"), F.max_by("_y", "_k").alias("_last"),
+                                   F.min_by("sensor_value", "_k").alias("_first"))
+    carried = (ends.repartition("vehicle_id").sortWithinPartitions(*key)
+               .mapInPandas(_carried(alpha), f"vehicle_id string, {sequence.SLICE} long, _delta double"))
+    shift = F.col("_delta") * F.pow(F.lit(1 - alpha), F.col("_k"))
+    return hours.join(carried, key).select(*columns, (F.col("_y") + shift).alias("ewma"))
 
 
 def _per_vehicle_slots(raw_readings: DataFrame, slot_ms: int, finite_only: bool) -> DataFrame:

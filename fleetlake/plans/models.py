@@ -9,30 +9,26 @@ from fleetlake.operators import cadence, curate, models, values
 from fleetlake.sources import tables
 
 
-def _gaps(spark: SparkSession, tables_dir: str):
+def _gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings, vehicles = tables.sensor_readings(spark, tables_dir), tables.fleet_vehicles(spark, tables_dir)
-    plan = cadence.plan_gap_split(readings)
-    return cadence.measurement_gaps(curate.fact_rows(readings, vehicles), plan), plan
+    return cadence.measurement_gaps(curate.fact_rows(readings, vehicles))
 
 
 def cadence_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four cadence profiles of (vehicle, type) pairs by log mean and log
     median gap; the assignment is an exact k-means fixed point."""
-    gaps, _ = _gaps(spark, tables_dir)
-    return models.cadence_clusters(gaps, k=4)
+    return models.cadence_clusters(_gaps(spark, tables_dir), k=4)
 
 
 def next_gap_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out predictions of each reading's gap from the two previous gaps
     and the vehicle's typical gap (trained on earlier days)."""
-    gaps, plan = _gaps(spark, tables_dir)
-    return models.next_gap_model(models.gap_features(gaps, plan))
+    return models.next_gap_model(_gaps(spark, tables_dir))
 
 
 def reading_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anomaly score of every measured reading against its vehicle's history."""
-    gaps, plan = _gaps(spark, tables_dir)
-    return models.anomaly_scores(models.with_prev_value(gaps, plan))
+    return models.anomaly_scores(models.with_prev_value(_gaps(spark, tables_dir)))
 
 
 def sensor_value_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -42,8 +42,7 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def _gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     readings, vehicles = _inputs(spark, tables_dir)
-    plan = cadence.plan_gap_split(readings)
-    return cadence.measurement_gaps(curate.fact_rows(readings, vehicles), plan)
+    return cadence.measurement_gaps(curate.fact_rows(readings, vehicles))
 
 
 # --------------------------------------------------------------------------
@@ -294,10 +293,8 @@ FROM s GROUP BY vehicle_id, sid
 
 def measurement_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle, activity sessions separated by silences over 30 minutes."""
-    readings = tables.sensor_readings(spark, tables_dir)
-    plan = cadence.plan_vehicle_split(readings)
-    distinct = curate.distinct_readings(readings)
-    return cadence.sessions(distinct, plan).select(
+    distinct = curate.distinct_readings(tables.sensor_readings(spark, tables_dir))
+    return cadence.sessions(distinct).select(
         "vehicle_id", "session_start", "session_end", "readings", "measured")
 
 
@@ -705,9 +702,7 @@ def forward_fill_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ewma_sensor_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exponentially smoothed value per vehicle (alpha 0.2) along time."""
-    readings = tables.sensor_readings(spark, tables_dir)
-    plan = cadence.plan_vehicle_split(readings)
-    return values.ewma(readings, alpha=0.2, plan=plan)
+    return values.ewma(tables.sensor_readings(spark, tables_dir), alpha=0.2)
 
 
 READINGS_PER_HOUR_SQL = "WITH" + FACT_ROWS_SQL + f"""

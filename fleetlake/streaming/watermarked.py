@@ -172,8 +172,7 @@ def update_sessions(spark: SparkSession, root: str, kept: DataFrame, epoch_id: i
     """
     path = f"{root}/sessions"
     earlier = [v for v in _versions(spark, path) if v < epoch_id]
-    plan = cadence.plan_vehicle_split(kept)
-    fresh = (cadence.sessions(kept, plan, silence_ms).select(*SESSION_SCHEMA.fieldNames())
+    fresh = (cadence.sessions(kept, silence_ms).select(*SESSION_SCHEMA.fieldNames())
              .withColumn("readings", F.col("readings").cast("long")))
     if earlier:
         stored = spark.read.schema(SESSION_SCHEMA).parquet(f"{path}/version={earlier[-1]}")

@@ -6,7 +6,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from fleetlake.operators import models, values
+from fleetlake.operators import cadence, curate, models, values
 from fleetlake.plans import models as model_plans
 from fleetlake.sources import tables
 
@@ -38,8 +38,14 @@ def test_next_gap_beats_mean_baseline(spark, small):
     pred = model_plans.next_gap_forecast(spark, small).toPandas()
     assert len(pred) > 100
     model_mae = np.mean(np.abs(pred["actual_gap"] - pred["predicted_gap"]))
-    baseline = np.mean(np.abs(pred["actual_gap"] - pred["actual_gap"].mean()))
-    assert model_mae < baseline
+    assert model_mae < np.mean(np.abs(pred["actual_gap"] - pred["actual_gap"].mean()))
+    gaps = cadence.measurement_gaps(curate.fact_rows(tables.sensor_readings(spark, small),
+                                                     tables.fleet_vehicles(spark, small))).toPandas()
+    earlier = gaps[gaps["days"] < pred["days"].min()]
+    usual = earlier.groupby(["vehicle_id", "vehicle_type"])[cadence.GAP].mean().rename("usual").reset_index()
+    known = pred.merge(usual, on=["vehicle_id", "vehicle_type"])
+    assert np.mean(np.abs(known["actual_gap"] - known["predicted_gap"])) < np.mean(np.abs(known["actual_gap"] - known["usual"]))
+    assert len(pred) == (gaps["days"] >= pred["days"].min())[gaps[cadence.GAP].notna()].sum()
 
 
 def test_injected_outliers_score_highest(spark, small):

@@ -1,8 +1,4 @@
-"""The hot-group split returns exactly what a plain window returns.
-
-A tiny ``target_rows`` makes many groups "hot", so the bucketed windows and
-the edge repair are exercised on ordinary test data.
-"""
+"""Windows over an hour at a time return exactly what a plain window returns."""
 
 from __future__ import annotations
 
@@ -24,49 +20,42 @@ def odd_inputs(spark, odd):
     return tables.sensor_readings(spark, odd), tables.fleet_vehicles(spark, odd)
 
 
-def test_gap_split_matches_sql(spark, odd, odd_inputs):
-    readings, vehicles = odd_inputs
-    plan = cadence.plan_gap_split(readings, target_rows=40, buckets=6)
-    assert plan.table is not None and plan.table.count() > 10
-    gaps = cadence.measurement_gaps(curate.fact_rows(readings, vehicles), plan).drop("next_timestamp")
+def test_gaps_match_sql(odd, odd_inputs):
+    gaps = cadence.measurement_gaps(curate.fact_rows(*odd_inputs)).drop("next_timestamp")
     assert_same(gaps, reports.MEASUREMENT_GAPS_SQL, odd)
 
 
-def test_session_split_matches_sql(spark, odd, odd_inputs):
-    readings, _ = odd_inputs
-    plan = cadence.plan_vehicle_split(readings, target_rows=300, buckets=16)
-    assert plan.table is not None
-    out = cadence.sessions(curate.distinct_readings(readings), plan).select(
+def test_sessions_match_sql(odd, odd_inputs):
+    out = cadence.sessions(curate.distinct_readings(odd_inputs[0])).select(
         "vehicle_id", "session_start", "session_end", "readings", "measured")
     assert_same(out, reports.MEASUREMENT_SESSIONS_SQL, odd)
 
 
-def test_hot_groups_are_bounded(spark, odd_inputs):
-    readings, _ = odd_inputs
-    plan = cadence.plan_vehicle_split(readings, target_rows=10, max_hot_groups=5)
-    assert plan.table.count() <= 5
+def test_no_slice_holds_most_of_a_hot_vehicle(spark):
+    # Made-up readings: one vehicle has nine tenths of all rows, over 100 hours.
+    df = spark.range(20_000).select(
+        F.when(F.col("id") % 10 > 0, "hot").otherwise(F.concat(F.lit("v"), F.col("id") % 70)).alias("vehicle_id"),
+        (F.col("id") * 18_000).alias("timestamp"))
+    sizes = df.groupBy("vehicle_id", sequence.time_slice("timestamp")).count()
+    assert sizes.agg(F.max("count")).first()[0] <= 0.01 * df.count()
 
 
-def test_neighbor_and_running_max_on_built_rows(spark):
+@pytest.mark.parametrize("direction, neighbor", [("next", F.lead), ("prev", F.lag)])
+def test_neighbors_on_built_rows(spark, direction, neighbor):
     rnd = random.Random(7)
     rows = []
     for g in ["a", "b", None]:
-        for _ in range(300 if g == "a" else 30):
-            t = rnd.choice([None] + list(range(0, 5000, 7)))
+        for _ in range(600 if g == "a" else 30):
+            # Quarters of an hour: hours with many, one or no rows, and many ties.
+            t = rnd.choice([None] + [i * 900_000 for i in range(-100, 300)])
             rows.append((g, t, rnd.choice([None, 1.0, 2.0, float("nan")])))
-    rows += [("a", 10**9, 5.0), ("a", -(10**9), 6.0)]  # far outliers of the hot group
+    rows += [("a", 10**15, 5.0), ("a", -(10**15), 6.0)] + [("b", 7_200_000, 1.0)] * 5
     df = spark.createDataFrame(rows, "g string, t long, v double")
-    plan = sequence.plan_hot_groups(df, ["g"], "t", target_rows=20, buckets=5)
-    assert plan.table is not None
-    order = ["t", "v"]
-    got = sequence.with_neighbor(df, ["g"], order, ["t", "v"], plan, "next", "n_")
-    got = sequence.with_running_max(got, ["g"], order, F.col("v"), "m", plan)
-    w = Window.partitionBy("g").orderBy(*order)
-    want = (df.withColumn("n_t", F.lead("t").over(w)).withColumn("n_v", F.lead("v").over(w))
-            .withColumn("m", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    cols = ["g", "t", "v", "n_t", "n_v", "m"]
+    got = sequence.with_neighbor(df, ["g"], ["t", "v"], ["t", "v"], direction, "n_")
+    w = Window.partitionBy("g").orderBy("t", "v")
+    want = df.withColumn("n_t", neighbor("t").over(w)).withColumn("n_v", neighbor("v").over(w))
     # Rows tied on (t, v) are interchangeable, so compare multisets.
-    ok, msg = rows_match(spark_rows(got.select(*cols)), spark_rows(want.select(*cols)))
+    ok, msg = rows_match(spark_rows(got), spark_rows(want))
     assert ok, msg
 
 
@@ -78,18 +67,21 @@ def _ewma_brute(pairs, alpha):
     return out
 
 
-def test_ewma_split_matches_sequential(spark):
+def test_ewma_matches_sequential(spark):
     rnd = random.Random(3)
     rows = []
     for vid, n in [("hot", 900), ("cold", 40), ("one", 1)]:
         for i in range(n):
-            rows.append((vid, rnd.randrange(0, 10**7), rnd.uniform(-5, 5)))
+            rows.append((vid, rnd.randrange(0, 10**8), rnd.uniform(-5, 5)))
     rows += [("hot", 5, 1.0), ("hot", 5, 1.0), ("cold", 2, float("nan")), ("cold", None, 1.0)]
     df = spark.createDataFrame(rows, "vehicle_id string, timestamp long, sensor_value double")
-    plan = sequence.plan_hot_groups(df.where("timestamp is not null"), ["vehicle_id"], "timestamp",
-                                    target_rows=100, buckets=7)
-    got = {(r.vehicle_id, r.timestamp, r.sensor_value): r.ewma
-           for r in values.ewma(df, alpha=0.2, plan=plan).collect()}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, 7)  # hours then reach over several batches
+    try:
+        got = {(r.vehicle_id, r.timestamp, r.sensor_value): r.ewma for r in values.ewma(df, alpha=0.2).collect()}
+    finally:
+        spark.conf.set(size, before)
     clean = {(v, t, x) for v, t, x in rows if t is not None and not math.isnan(x)}
     want = {}
     for vid in {v for v, _, _ in clean}:
