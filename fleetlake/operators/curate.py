@@ -16,6 +16,9 @@ Identity rules used throughout:
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,9 +122,19 @@ def new_vehicles(candidates: DataFrame, known: DataFrame, null_safe: bool = Fals
 
 def new_readings(candidates: DataFrame, known: DataFrame, null_safe: bool = False) -> DataFrame:
     """Distinct candidate readings with no known reading equal on vehicle_id,
-    timestamp and sensor_value (NaN equals NaN; NULL per ``null_safe``)."""
-    return anti_join(distinct_readings(candidates), known.select(*READING_COLUMNS),
-                     READING_COLUMNS, null_safe)
+    timestamp and sensor_value (NaN equals NaN; NULL per ``null_safe``).
+
+    Both sides are grouped together on the three columns, which finds repeats
+    and known readings in one shuffle.
+    """
+    both = (candidates.select(*READING_COLUMNS, F.lit(False).alias("_known"))
+            .unionByName(known.select(*READING_COLUMNS, F.lit(True).alias("_known"))))
+    found = both.groupBy(*READING_COLUMNS).agg(F.bool_and("_known").alias("_only_known"),
+                                               F.bool_or("_known").alias("_known"))
+    unseen = ~F.col("_known")
+    if not null_safe:  # a NULL equals nothing
+        unseen = unseen | reduce(or_, [F.col(c).isNull() for c in READING_COLUMNS])
+    return found.where(~F.col("_only_known") & unseen).select(*READING_COLUMNS)
 
 
 def unmatched_readings(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Curated table storage: partitioned Snappy Parquet bound to catalog names.
 
 A :class:`TableStore` gives every table a folder below one root and a
-configurable name in one database, so jobs write by path and SQL reads by
-name.  Tables are external: the catalog points at the folders.
+configurable name in a database of its own, so jobs write by path and SQL reads
+by name.  Tables are external: the catalog points at the folders.
 
 Writes follow Spark's file commit protocol: task output is staged in hidden
 folders and published at job commit, so readers never see rows of an append
@@ -12,6 +12,7 @@ Appends are not transactional against each other; run one writer per table.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -34,12 +35,21 @@ DEFAULT_NAMES = {
 
 @dataclass
 class TableStore:
-    """Where the curated tables live and what they are called."""
+    """Where the curated tables live and what they are called.
+
+    Without a ``database`` the store gets one named after its root, so that
+    stores never share names.
+    """
 
     root: str
-    database: str = "fleet"
+    database: str = ""
     names: dict[str, str] = field(default_factory=lambda: dict(DEFAULT_NAMES))
 
+    def __post_init__(self) -> None:
+        if not self.database:
+            digest = hashlib.sha256(self.root.rstrip("/").encode()).hexdigest()
+            self.database = f"fleet_{digest[:16]}"
+
     def path(self, key: str) -> str:
         return f"{self.root.rstrip('/')}/{self.names.get(key, key)}"
 
@@ -157,7 +167,10 @@ def register_table(spark: SparkSession, store: TableStore, key: str, schema: T.S
     parts = f" PARTITIONED BY ({', '.join(f'`{p}`' for p in partition_by)})" if partition_by else ""
     options = " OPTIONS (recursiveFileLookup 'true')" if fmt == "json" else ""
     if spark.catalog.tableExists(name.replace("`", "")):
-        if _table_location(spark, name).rstrip("/") != _qualify(spark, location).rstrip("/"):
+        current = _table_location(spark, name).rstrip("/")
+        if current != _qualify(spark, location).rstrip("/"):
+            if not f"{current}/".startswith(f"{_qualify(spark, store.root).rstrip('/')}/"):
+                raise ValueError(f"{name} belongs to another store: {current}")
             # Re-bind the name: dropping an external table keeps its files.
             spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING {fmt}{options}{parts} "

@@ -56,7 +56,7 @@ def _frames(spark):
 @pytest.mark.parametrize("idempotent", [False, True], ids=["default", "idempotent"])
 def test_three_runs(spark, idempotent):
     vehicles, readings = _frames(spark)
-    store = TableStore(fresh_folder(spark, "golden"), database="golden_test")
+    store = TableStore(fresh_folder(spark, "golden"))
     for run, batches in enumerate([(1,), (1, 2), (1, 2)]):
         v = vehicles.where(F.col("batch").isin(*batches))
         r = readings.where(F.col("batch").isin(*batches))
@@ -78,7 +78,7 @@ def test_report_order_nulls_last(spark):
     vehicles = vehicles.union(spark.createDataFrame([(1, "v7", "Golf", None)], vehicles.schema))
     readings = readings.union(spark.createDataFrame([(1, "v7", BASE, 1.0), (1, "v7", BASE + 5000, 1.0)],
                                                     readings.schema))
-    store = TableStore(fresh_folder(spark, "golden-order"), database="golden_test")
+    store = TableStore(fresh_folder(spark, "golden-order"))
     report = loads.daily_refresh(vehicles.where("batch = 1"), readings.where("batch = 1"), store)
     types = [r.vehicle_type for r in report.collect()]
     assert types == ["bus", "car", "truck", "van", None]

@@ -10,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import duck_query, rows_match, spark_rows
+from fleetlake.operators import curate
 from fleetlake.plans import ingestion, loads, refresh, reports
 from fleetlake.session import fresh_folder
 from fleetlake.sources import landing, schemas, store as st, tables
 from fleetlake.sources.store import TableStore
+from fleetlake.streaming import curation
 
 
 def _local(path: str) -> str:
@@ -63,6 +65,36 @@ def test_partition_filter_on_stored_fact(spark, small):
     assert "PartitionFilters: [isnotnull(vehicle_type" in plan
 
 
+def test_new_readings_take_one_shuffle(spark, small):
+    readings = tables.sensor_readings(spark, small)
+    for null_safe in (False, True):
+        plan = curate.new_readings(readings, readings.where("sensor_value > 0"), null_safe)
+        assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
+def test_stream_reads_only_the_days_of_its_batch(spark, small):
+    store = TableStore(fresh_folder(spark, "days"))
+    readings = tables.sensor_readings(spark, small)
+    loads.create_vehicles(tables.fleet_vehicles(spark, small), store)
+    loads.create_sensor(readings, store)
+    batch = curate.with_days(curate.distinct_readings(readings)).where("days = DATE'2026-11-05' OR days IS NULL")
+    unseen = curation.unseen_readings(batch, loads.read_sensor_table(spark, store))
+    plan = unseen._jdf.queryExecution().executedPlan().toString()
+    filters = next(part for part in plan.split("PartitionFilters: [")[1:] if part.startswith(("(", "days", "is")))
+    assert "days" in filters.split("]")[0] and "2026-11-05" in filters.split("]")[0]
+
+
+def test_stores_do_not_share_names(spark):
+    one, two = (TableStore(fresh_folder(spark, "names")) for _ in range(2))
+    for store, rows in ((one, 3), (two, 5)):
+        spark.range(rows).write.parquet(store.path("numbers"))
+    schema = spark.range(1).schema
+    names = [st.register_table(spark, store, "numbers", schema) for store in (one, two)]
+    assert [spark.table(name.replace("`", "")).count() for name in names] == [3, 5]
+    with pytest.raises(ValueError, match="another store"):
+        st.register_table(spark, TableStore(two.root, database=one.database), "numbers", schema)
+
+
 def _instants(df):
     """Timestamps as epoch microseconds, so pandas conversion cannot depend
     on the session time zone."""
