@@ -105,11 +105,13 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, rows_per_region: in
     partial = pieces.where(F.col("length") < capacity)
     regions = max(1, -(-partial.count() // rows_per_region))
     columns = pieces.columns
+    alike = ["doc_id", "piece", "length"]
+    rest = [c for c in columns if c not in alike]
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
     state = (partial.withColumn("region", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(regions)).cast("int"))
              .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(islands - 1))))
-             .withColumn("own", F.lit(-1)).withColumn("guest", F.lit(-1)))
-    extra = "region int, island int, own int, guest int"
+             .withColumn("copy", F.lit(-1)).withColumn("own", F.lit(-1)).withColumn("guest", F.lit(-1)))
+    extra = "region int, island int, copy int, own int, guest int"
 
     def epoch(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["length", "doc_id", "piece", "own", "guest"], ignore_index=True)
@@ -122,18 +124,20 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, rows_per_region: in
         place = np.empty(len(rows), dtype=np.int32)
         for number, content in enumerate(found):
             place[content] = number
-        return rows.assign(own=place, guest=np.int32(-1))
+        # Repeated rows are numbered, so that each has one counterpart on every island.
+        copy = rows.groupby(alike, dropna=False).cumcount().astype("int32")
+        return rows.assign(copy=copy, own=place, guest=np.int32(-1))
 
     for number in range(epochs):
         state = state.groupBy("region", "island").applyInPandas(epoch, f"{schema}, {extra}")
         if number + 1 < epochs:  # every island's best solution also goes to the next island
-            state = state.groupBy("region", *columns).agg(
-                F.sort_array(F.collect_list(F.struct("island", "own"))).alias("elites"))
-            own = F.transform("elites", lambda e, i: F.struct(
-                e["island"].alias("island"), e["own"].alias("own"),
-                F.element_at("elites", (i + 1) % F.size("elites") + 1)["own"].alias("guest")))
-            state = state.select(*columns, "region", F.explode(own).alias("at")).select(*columns, "region", "at.*")
-    state = stored(state.drop("guest"), "packed")
+            state = state.groupBy("region", *alike, "copy").agg(
+                F.sort_array(F.collect_list(F.struct("island", "own", *rest))).alias("elites"))
+            own = F.transform("elites", lambda e, i: e.withField(
+                "guest", F.element_at("elites", (i + 1) % F.size("elites") + 1)["own"]))
+            state = (state.select("region", *alike, "copy", F.explode(own).alias("at"))
+                     .select("region", *alike, "copy", "at.*"))
+    state = stored(state.drop("copy", "guest"), "packed")
     best = (state.groupBy("region", "island").agg(F.max("own").alias("last"))
             .groupBy("region").agg(F.min(F.struct("last", "island"))["island"].alias("island")))
 

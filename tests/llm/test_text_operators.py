@@ -188,6 +188,17 @@ def test_packing_is_complete_and_gapless(docs, nothing, rows):
     assert packing.pack_documents(nothing).isEmpty()
 
 
+def test_repeated_rows_are_packed_within_capacity(spark):
+    rng = random.Random(6)
+    pieces = [(i, 0, rng.randint(1, 1000), copy) for i in range(4000) for copy in range(1 + i % 2)]
+    pieces += [row for row in pieces if row[0] % 3 == 0]
+    table = spark.createDataFrame(pieces, "doc_id long, piece int, length long, other int").repartition(3)
+    got = packing.pack(table).toPandas().sort_values(["sequence_id", "offset"])
+    sums = got.groupby("sequence_id")["length"]
+    assert sorted(got[table.columns].itertuples(index=False, name=None)) == sorted(pieces)
+    assert (sums.cumsum() - got["length"] == got["offset"]).all() and sums.sum().max() <= 1024
+
+
 def test_components_equal_brute_force(docs, nothing, rows):
     def shingles(text):
         words = (text or "").encode().lower().split()
