@@ -2,10 +2,11 @@
 
 A HyperLogLog sketch per line counts the distinct sites that show it.  Where
 the estimate is too close to the threshold to decide, the sites are counted
-exactly.  Lines spread over enough sites are notices, menus and licence
-texts; they go from every document.  A document that consists mostly of such
-lines is a copy of another one rather than a page with boilerplate, and is
-left as it is for duplicate detection to judge.
+exactly.  An article copied to many sites spreads its lines as widely as a
+notice, a menu or a licence text.  What tells them apart is the company:
+boilerplate also stands on pages that have mostly text of their own, so only
+those count as evidence.  The lines they prove to be boilerplate go from every
+document.
 """
 
 from __future__ import annotations
@@ -24,21 +25,23 @@ def line_key(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, site, key`` of every line long enough to judge; documents
-    without a source count as one site of their own."""
-    lines = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"),
-                        F.explode(F.split("text", "\n")).alias("line"))
-    return lines.where(F.char_length(F.trim("line")) >= min_chars).select("doc_id", "site", line_key(F.col("line")).alias("key"))
+    """``doc_id, site, page_chars, key, chars`` of every different line long
+    enough to judge; documents without a source count as one site of their own."""
+    different = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.trim(line)))
+    lines = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), different.alias("lines"))
+             .select("doc_id", "site", F.char_length(F.array_join("lines", "")).alias("page_chars"),
+                     F.explode("lines").alias("line")))
+    return (lines.where(F.char_length("line") >= min_chars)
+            .select("doc_id", "site", "page_chars", line_key(F.col("line")).alias("key"), F.char_length("line").alias("chars")))
 
 
-def boilerplate_keys(docs: DataFrame, min_sites: int = 10, min_chars: int = 16, log_size: int = 12) -> DataFrame:
+def widespread_keys(lines: DataFrame, min_sites: int = 10, log_size: int = 12) -> DataFrame:
     """``key`` of every line shown by at least ``min_sites`` distinct sites.
 
     The sketches have 2**log_size registers; an estimate within four standard
     errors (one site at least) of the threshold is settled by exact counts.
     """
     margin = max(1.0, 4 * 1.04 / 2 ** (log_size / 2) * min_sites)
-    lines = _lines(docs, min_chars)
     spread = stored(lines.groupBy("key").agg(F.hll_sketch_agg("site", F.lit(log_size)).alias("sites"))
                     .select("key", F.hll_sketch_estimate("sites").alias("sites"))
                     .where(F.col("sites") >= min_sites - margin), "line-spread")
@@ -48,29 +51,40 @@ def boilerplate_keys(docs: DataFrame, min_sites: int = 10, min_chars: int = 16,
     return spread.where(F.col("sites") > min_sites + margin).select("key").union(exact.select("key"))
 
 
+def _among(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """The lines whose key is listed.  A notice may stand in a third of all
+    documents, so its rows are spread over salts; the list is small beside the
+    lines."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
+    salted = lines.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int"))
+    return salted.join(keys.select("key", salts.alias("salt")), ["key", "salt"]).drop("salt")
+
+
 def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 16) -> DataFrame:
     """The documents with boilerplate lines taken out of ``text``.
 
-    All rows and columns stay, with ``lines_removed`` added at the end (it
-    replaces a column of that name).  Lines shorter than ``min_chars`` are
-    never judged; null and empty texts stay as they are, and so do documents
-    that would lose more than half of their characters.
+    Boilerplate is what ``min_sites`` sites show on pages of which at least
+    half is not shared so widely.  All rows and columns stay, with
+    ``lines_removed`` added at the end (it replaces a column of that name).
+    Lines shorter than ``min_chars`` are never judged; null and empty texts
+    stay as they are.
     """
-    # A notice may stand in a third of all documents, so its rows are spread
-    # over salts; the boilerplate list is small beside the lines.
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1)))
-    keys = boilerplate_keys(docs, min_sites, min_chars).select("key", salts.alias("salt"))
-    found = (_lines(docs, min_chars).select("doc_id", "key", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).cast("int").alias("salt"))
-             .join(keys, ["key", "salt"]).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_found")))
+    lines = _lines(docs, min_chars)
+    pages = stored(_among(lines, widespread_keys(lines, min_sites)).groupBy("doc_id", "site")
+                   .agg(F.max("page_chars").alias("page_chars"), F.collect_set(F.struct("key", "chars")).alias("shared")),
+                   "shared-lines")
+    shared_chars = F.aggregate("shared", F.lit(0), lambda total, line: total + line["chars"])
+    shared = pages.select("doc_id", "site", (2 * shared_chars <= F.col("page_chars")).alias("own"),
+                          F.explode("shared.key").alias("key"))
+    found = (_among(shared, widespread_keys(shared.where("own"), min_sites))
+             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_found")))
     kept = F.filter(F.split("text", "\n"), lambda line: (F.char_length(F.trim(line)) < min_chars)
                     | ~F.array_contains("_found", line_key(line)))
     joined = (docs.join(found, docs["doc_id"] == found["_id"], "left")
-              .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept))
-              .withColumn("_clean", F.array_join("_kept", "\n"))
-              .withColumn("_changed", F.coalesce(2 * F.char_length("_clean") >= F.char_length("text"), F.lit(False))))
-    columns = [F.when(F.col("_changed"), F.col("_clean")).otherwise(F.col("text")).alias("text")
-               if c == "text" else F.col(c) for c in docs.columns if c != "lines_removed"]
-    removed = F.when(F.col("_changed"), F.size(F.split("text", "\n")) - F.size("_kept")).otherwise(0)
+              .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept)))
+    columns = [F.coalesce(F.array_join("_kept", "\n"), "text").alias("text") if c == "text" else F.col(c)
+               for c in docs.columns if c != "lines_removed"]
+    removed = F.coalesce(F.size(F.split("text", "\n")) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0))
     return joined.select(*columns, removed.alias("lines_removed"))
 
 

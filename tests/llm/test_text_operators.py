@@ -107,6 +107,19 @@ def test_boilerplate_lines_go_everywhere(docs, nothing, rows):
     assert lines.remove_boilerplate(nothing).isEmpty()
 
 
+def test_boilerplate_goes_from_short_pages_but_copies_stay_whole(spark):
+    rng = random.Random(8)
+    notice = "All rights reserved by the owners of this site."
+    article = "\n".join(_sentence(rng, "en", 20) for _ in range(6))
+    pages = {i: (_sentence(rng, "en", 40), f"s{i}") for i in range(12)}
+    pages |= {20: ("Closed on this day.", "s1"), 21: ("", "s2")}
+    table = [(i, f"{own}\n{notice}", site) for i, (own, site) in pages.items()]
+    copies = [(100 + i, article + (f"\nSeen by reader number {i}." if i % 2 else ""), f"s{i}") for i in range(24)]
+    docs = spark.createDataFrame(table + copies, "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in lines.remove_boilerplate(docs).collect()}
+    assert got == {i: own for i, (own, _) in pages.items()} | {i: text for i, text, _ in copies}
+
+
 @pytest.mark.parametrize("most_bodies", [50_000, 0])
 def test_repeats_equal_brute_force(docs, nothing, rows, most_bodies):
     length = 100
