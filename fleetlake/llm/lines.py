@@ -19,20 +19,20 @@ from fleetlake.llm.common import read_table, stored
 _SALTS = 32
 
 
-def line_key(line: Column) -> Column:
-    """Hash of a line without surrounding white space."""
-    return F.xxhash64(F.trim(line))
+def bare(line: Column) -> Column:
+    """A line without surrounding white space."""
+    return F.trim(line, F.lit(" \t\r\f\v"))
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``doc_id, site, page_chars, key, chars`` of every different line long
-    enough to judge; documents without a source count as one site of their own."""
-    different = F.array_distinct(F.transform(F.split("text", "\n"), lambda line: F.trim(line)))
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, site, page_chars, key, chars`` of every different line that is
+    not blank; documents without a source count as one site of their own."""
+    different = F.array_distinct(F.transform(F.split("text", "\n"), bare))
     lines = (docs.select("doc_id", F.coalesce("source", F.lit("")).alias("site"), different.alias("lines"))
              .select("doc_id", "site", F.char_length(F.array_join("lines", "")).alias("page_chars"),
                      F.explode("lines").alias("line")))
-    return (lines.where(F.char_length("line") >= min_chars)
-            .select("doc_id", "site", "page_chars", line_key(F.col("line")).alias("key"), F.char_length("line").alias("chars")))
+    return (lines.where("line <> ''")
+            .select("doc_id", "site", "page_chars", F.xxhash64("line").alias("key"), F.char_length("line").alias("chars")))
 
 
 def widespread_keys(lines: DataFrame, min_sites: int = 10, log_size: int = 12) -> DataFrame:
@@ -60,16 +60,15 @@ def _among(lines: DataFrame, keys: DataFrame) -> DataFrame:
     return salted.join(keys.select("key", salts.alias("salt")), ["key", "salt"]).drop("salt")
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 16) -> DataFrame:
+def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """The documents with boilerplate lines taken out of ``text``.
 
     Boilerplate is what ``min_sites`` sites show on pages of which at least
-    half is not shared so widely.  All rows and columns stay, with
-    ``lines_removed`` added at the end (it replaces a column of that name).
-    Lines shorter than ``min_chars`` are never judged; null and empty texts
-    stay as they are.
+    half is not shared so widely, however short the line.  All rows and columns
+    stay, with ``lines_removed`` added at the end (it replaces a column of that
+    name); so do blank lines, and null and empty texts.
     """
-    lines = _lines(docs, min_chars)
+    lines = _lines(docs)
     pages = stored(_among(lines, widespread_keys(lines, min_sites)).groupBy("doc_id", "site")
                    .agg(F.max("page_chars").alias("page_chars"), F.collect_set(F.struct("key", "chars")).alias("shared")),
                    "shared-lines")
@@ -78,8 +77,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, min_chars: int = 16
                           F.explode("shared.key").alias("key"))
     found = (_among(shared, widespread_keys(shared.where("own"), min_sites))
              .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_found")))
-    kept = F.filter(F.split("text", "\n"), lambda line: (F.char_length(F.trim(line)) < min_chars)
-                    | ~F.array_contains("_found", line_key(line)))
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_found", F.xxhash64(bare(line))))
     joined = (docs.join(found, docs["doc_id"] == found["_id"], "left")
               .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept)))
     columns = [F.coalesce(F.array_join("_kept", "\n"), "text").alias("text") if c == "text" else F.col(c)

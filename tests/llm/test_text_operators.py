@@ -120,6 +120,14 @@ def test_boilerplate_goes_from_short_pages_but_copies_stay_whole(spark):
     assert got == {i: own for i, (own, _) in pages.items()} | {i: text for i, text, _ in copies}
 
 
+def test_short_lines_shared_by_many_sites_go_too(spark):
+    rng = random.Random(12)
+    own = {i: _sentence(rng, "en", 20) for i in range(10)}
+    table = [(i, f"Home\r\n\r\n{text}\n\t\nNext {i}", f"s{i}") for i, text in own.items()]
+    got = lines.remove_boilerplate(spark.createDataFrame(table, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: f"\r\n{text}\n\t\nNext {i}" for i, text in own.items()}
+
+
 @pytest.mark.parametrize("most_bodies", [50_000, 0])
 def test_repeats_equal_brute_force(docs, nothing, rows, most_bodies):
     length = 100
