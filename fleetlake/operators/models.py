@@ -58,10 +58,11 @@ def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
     return points.withColumn("cluster", best["j"].cast("int")).withColumn("_d", best["d"])
 
 
-def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 200) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 10_000) -> DataFrame:
     """Assign each row of ``points`` (columns f1, f2) to one of ``k``
     clusters so that the assignment is a fixed point of Lloyd's algorithm;
-    no cluster is left empty while there are at least ``k`` distinct points."""
+    no cluster is left empty while there are at least ``k`` distinct points.
+    Raises an error if ``max_iter`` steps do not lead there."""
     pts = points.persist()
     vec = VectorAssembler(inputCols=["f1", "f2"], outputCol="_v").transform(pts)
     distinct = pts.select("f1", "f2").distinct().limit(k).count()
@@ -72,21 +73,23 @@ def kmeans_fixed_point(points: DataFrame, k: int = 4, seed: int = 7, max_iter: i
     centers = [(float(c[0]), float(c[1])) for c in model.clusterCenters()]
     while len(centers) < k_eff:
         centers.append(centers[-1])
-    assigned = _assign(pts, centers)
+    assigned = _assign(pts.withColumn("_last", F.lit(-1)), centers)
     for _ in range(max_iter):
-        stats = {r.cluster: (r.m1, r.m2) for r in assigned.groupBy("cluster")
-                 .agg(F.avg("f1").alias("m1"), F.avg("f2").alias("m2")).collect()}
+        rows = assigned.groupBy("cluster").agg(F.avg("f1").alias("m1"), F.avg("f2").alias("m2"),
+                                               F.max(F.col("cluster") != F.col("_last")).alias("moved")).collect()
+        stats = {r.cluster: (r.m1, r.m2) for r in rows}
         empty = [j for j in range(k_eff) if j not in stats]
         new_centers = [stats.get(j, centers[j]) for j in range(k_eff)]
         if empty:
             # Re-seed an empty cluster with the point farthest from its centre.
             far = assigned.orderBy(F.desc("_d")).select("f1", "f2").first()
             new_centers[empty[0]] = (float(far.f1), float(far.f2))
-        if new_centers == centers and not empty:
-            break
+        if not empty and not any(r.moved for r in rows):
+            return assigned.drop("_d", "_last")
+        last = _assign(pts, centers).withColumnRenamed("cluster", "_last")
         centers = new_centers
-        assigned = _assign(pts, centers)
-    return assigned.drop("_d")
+        assigned = _assign(last, centers)
+    raise RuntimeError(f"no fixed point after {max_iter} steps")
 
 
 def cadence_clusters(gaps: DataFrame, k: int = 4) -> DataFrame:

@@ -4,6 +4,7 @@ baselines, and whether injected outliers score as anomalies."""
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import cadence, curate, models, values
@@ -32,6 +33,8 @@ def test_kmeans_on_built_points(spark):
     out = {r.vehicle_id: r.cluster for r in models.kmeans_fixed_point(pts, 4).collect()}
     assert len(set(out.values())) == 4
     assert len({out[f"v{i}"] for i in range(5)}) == 1 and len({out[f"w{i}"] for i in range(5)}) == 1
+    with pytest.raises(RuntimeError, match="no fixed point"):
+        models.kmeans_fixed_point(pts, 4, max_iter=1)
 
 
 def test_next_gap_beats_mean_baseline(spark, small):
