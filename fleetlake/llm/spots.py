@@ -2,8 +2,10 @@
 
 Wherever a very common word (an *anchor*) stands in running text, the next
 few words that are not common follow it as a chain; anchor and chain are one
-signature.  Text bodies are full of such spots, menus and link lists are not,
-so the set of signatures describes what a document says.  Two documents are
+signature.  Where a stretch of text has no such spot, as in a language whose
+common words are not listed, its word sequences are signatures instead.  All
+of them depend on nearby words only, so an edit changes no signature far from
+it.  The set of signatures describes what a document says.  Two documents are
 alike by the Jaccard likeness of their sets, which can only be high if the
 sets are of similar length.
 """
@@ -39,18 +41,29 @@ _CHARS_PER_SIGNATURE = 8
 def signatures(text: str | None, chain: int = 2, anchors: frozenset[str] = ANCHORS) -> np.ndarray:
     """The text's distinct signatures as ascending 48-bit numbers.
 
-    A text without a complete chain counts each of its words as an anchor,
+    Words that belong to no spot give a signature for every ``chain + 1`` of
+    them in a row.  An anchor followed by ``2 * chain`` others forms one with
+    them, as its chain would be far away.
+    A text too short for any of these counts each of its words as an anchor,
     one without words is its own signature, and an empty text has none.
     """
     words = _WORD.findall((text or "").lower())
     content = [w for w in words if w not in anchors]
     spots, passed = set(), 0
-    for word in words:
+    free = 0  # words outside spots up to here without a break
+    for i, word in enumerate(words):
         if word in anchors:
-            if passed + chain <= len(content):
+            following = words[i + 1:i + 2 * chain + 1]
+            if len(following) == 2 * chain and anchors.issuperset(following):
+                spots.add(" ".join((word, *following)))
+            elif passed + chain <= len(content):
                 spots.add(" ".join((word, *content[passed:passed + chain])))
+            free = -chain
         else:
             passed += 1
+            free += 1
+            if free > chain:
+                spots.add(" ".join(words[i - chain:i + 1]))
     if not spots:
         spots = {" ".join(words[i:i + chain + 1]) for i in range(max(1, len(words) - chain))} if words else {text}
         spots -= {"", None}

@@ -85,6 +85,16 @@ def test_fingerprints_follow_the_next_document(docs, nothing, rows):
     assert spots.fingerprint_stability(nothing).isEmpty()
 
 
+def test_one_common_word_does_not_change_a_whole_fingerprint():
+    # Made-up words of no language, and common words only.
+    rare = " ".join(f"{a}{b}" for a in ("ka", "lo", "mi", "tu") for b in ("ra", "no", "ve", "si", "pu"))
+    common = "to be or not to be that is it and this was the one for it is as it was and not to be"
+    for text in (rare, common.replace(" one", "")):
+        before = spots.signatures(text)
+        assert spots.jaccard(before, spots.signatures(text + " the river stone")) > 0.5
+        assert spots.jaccard(before, spots.signatures("walking house of light " + text)) > 0.5
+
+
 def test_similar_fingerprints_equal_brute_force(docs, rows):
     sets = {}
     for doc_id, text, *_ in sorted(rows):
