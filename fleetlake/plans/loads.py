@@ -74,7 +74,7 @@ def create_sensor(raw_readings: DataFrame, store: TableStore) -> bool:
     """Build the fact table: distinct readings of known vehicles, with the
     UTC day and each type of the vehicle; no-op if it exists."""
     spark = raw_readings.sparkSession
-    if st.path_exists(spark, store.sensor_path):
+    if st.current_folder(spark, store.sensor_path):
         return False
     rows = curate.enrich_readings(raw_readings, read_vehicles_table(spark, store))
     return st.create_table_if_absent(rows, store.sensor_path, schemas.SENSOR_TABLE,
@@ -150,8 +150,7 @@ def replace_days(spark: SparkSession, store: TableStore, rows: DataFrame, days:
     the per-day statements read it instead of recomputing it from raw data.
     """
     ensure_checkpoint_dir(spark)
-    name = st.register_table(spark, store, "sensor_data", schemas.SENSOR_TABLE,
-                             schemas.SENSOR_PARTITIONS)
+    name = st.bind_folder(spark, store, "sensor_data", schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
     staged = rows.select(*schemas.FACT_COLUMNS).checkpoint()
     view = f"fleetlake_days_{uuid.uuid4().hex[:8]}"
     staged.createOrReplaceTempView(view)

@@ -13,6 +13,7 @@ state the same results in DuckDB SQL by replaying the steps as CTEs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from fleetlake.operators import cadence, curate, fleet
 from fleetlake.plans import loads
 from fleetlake.plans.reports import AVERAGE_TIME_BY_TYPE_SQL, CURRENT_ATTRIBUTES_SQL, FACT_ROWS_SQL
 from fleetlake.session import fresh_folder
-from fleetlake.sources import schemas, store as st, tables
+from fleetlake.sources import landing, schemas, store as st, tables
 from fleetlake.sources.store import TableStore
 
 FIRST_RUN_LAST_LOAD = "2026-11-16"
@@ -283,15 +284,16 @@ def sensor_table_calendar_layout(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def compact_sensor_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the fact table, compact its files, and read it back through the
-    catalog name, which now points at the compacted copy."""
+    """Build the fact table in two loads, which leave two files in most
+    partitions, compact it, and read it back through its catalog name."""
     readings, vehicles = _inputs(spark, tables_dir)
     store = new_store(spark, "compact")
-    loads.create_vehicles(vehicles, store)
-    loads.create_sensor(readings, store)
-    name = st.register_table(spark, store, "sensor_data", schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
+    rows = curate.fact_rows(readings, vehicles)
+    later = F.pmod(F.xxhash64("timestamp"), F.lit(2)) == 1
+    for part in (~later, later):
+        st.append_by_name(rows.where(part), store.sensor_path, schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
     st.compact_table(spark, store, "sensor_data", schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
-    return spark.table(name.replace("`", ""))
+    return spark.table(store.plain_name("sensor_data"))
 
 
 def reprocess_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,21 +333,16 @@ def sensor_data_current_type(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def register_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run a daily refresh, bind the raw and curated folders to names in one
-    database, and count each table's rows through SQL by name."""
-    readings, vehicles = _inputs(spark, tables_dir)
+    """Land the newest lines of both feeds as JSON files, name the raw files and
+    the tables curated from them in one database, and count each table's rows
+    through SQL by name; lines that do not parse are a table of their own."""
     store = new_store(spark, "register")
-    loads.daily_refresh(vehicles, readings, store)
-    names = {
-        "raw_vehicles_data": st.register_table(spark, store, "raw_vehicles_data", schemas.LANDED_VEHICLE,
-                                               path=tables.table_path(tables_dir, tables.FLEET_VEHICLES)),
-        "raw_sensor_data": st.register_table(spark, store, "raw_sensor_data", schemas.LANDED_READING,
-                                             path=tables.table_path(tables_dir, tables.SENSOR_READINGS)),
-        **st.register_curated(spark, store),
-    }
-    parts = [spark.sql(f"SELECT '{key}' AS table_key, '{name}' AS table_name, count(*) AS row_count FROM {name}")
-             for key, name in names.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    requests = tables.read_table(spark, tables_dir, tables.PAGE_TOTALS).select("request_id", "load_date")
+    lines = tables.read_table(spark, tables_dir, tables.LANDED_LINES).join(requests, "request_id")
+    landing.land_pages(lines, f"{store.root}/landing")
+    names = landing.register_raw(spark, store, f"{store.root}/landing")
+    loads.daily_refresh(spark.table(store.plain_name("raw_vehicles_data")), spark.table(store.plain_name("raw_sensor_data")), store)
+    names |= st.register_curated(spark, store)
+    return reduce(DataFrame.unionByName, [
+        spark.sql(f"SELECT '{key}' AS table_key, '{name}' AS table_name, count(*) AS row_count FROM {name}")
+        for key, name in names.items()])

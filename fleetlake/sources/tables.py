@@ -1,11 +1,10 @@
-"""Readers for the landed tables, raw NDJSON landings and curated tables."""
+"""Readers for the landed tables and curated tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from fleetlake.sources import schemas
 
 # Landed tables kept as one Parquet dataset each under a tables folder.
 SENSOR_READINGS = "sensor_readings"
@@ -33,28 +32,6 @@ def fleet_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, FLEET_VEHICLES)
 
 
-def scan_raw_vehicles(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Raw vehicle NDJSON under ``path`` (recursively) with the fixed schema.
-
-    ``mode`` is a Spark JSON parse mode; ``PERMISSIVE`` keeps bad lines as
-    all-NULL rows with the text in ``_corrupt_record``.
-    """
-    return _scan_ndjson(spark, path, schemas.RAW_VEHICLE, mode)
-
-
-def scan_raw_sensor(spark: SparkSession, path: str, mode: str = "FAILFAST") -> DataFrame:
-    """Raw reading NDJSON under ``path`` (recursively) with the fixed schema."""
-    return _scan_ndjson(spark, path, schemas.RAW_READING, mode)
-
-
-def _scan_ndjson(spark: SparkSession, path: str, schema: T.StructType, mode: str) -> DataFrame:
-    reader = spark.read.option("recursiveFileLookup", "true").option("mode", mode)
-    if mode.upper() == "PERMISSIVE":
-        schema = T.StructType(schema.fields + [T.StructField("_corrupt_record", T.StringType())])
-        reader = reader.option("columnNameOfCorruptRecord", "_corrupt_record")
-    return reader.schema(schema).json(path)
-
-
 def scan_curated(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A curated partitioned Parquet table read with its declared schema.
 

@@ -52,7 +52,7 @@ def stream_last_value(readings: DataFrame, out_path: str, checkpoint: str) -> Da
         st.overwrite_table(df.select("vehicle_id", "_b.timestamp", "_b.sensor_value"), out_path, LATEST_SCHEMA)
 
     run_available(latest.writeStream.outputMode("complete").foreachBatch(batch), checkpoint)
-    return spark.read.schema(LATEST_SCHEMA).parquet(out_path)
+    return st.read_curated(spark, out_path, LATEST_SCHEMA)
 
 
 def stream_page_completeness(attempts: DataFrame, page_totals: DataFrame, out_path: str,
@@ -83,4 +83,4 @@ def stream_page_completeness(attempts: DataFrame, page_totals: DataFrame, out_pa
 
     run_available(per_page.writeStream.outputMode("complete").foreachBatch(batch), checkpoint)
     done_schema = pages.load_completeness(keys, manifest.withColumn("status", F.lit("x"))).schema
-    return spark.read.schema(done_schema).parquet(out_path)
+    return st.read_curated(spark, out_path, done_schema)

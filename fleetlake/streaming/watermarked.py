@@ -124,9 +124,7 @@ def flush_open_windows(spark: SparkSession, root: str) -> None:
 
 
 def windows_so_far(spark: SparkSession, root: str) -> DataFrame:
-    parts = [read_epochs(spark, f"{root}/hours", HOURS_SCHEMA)]
-    if st.path_exists(spark, f"{root}/open_hours"):
-        parts.append(spark.read.schema(HOURS_SCHEMA).parquet(f"{root}/open_hours"))
+    parts = [read_epochs(spark, f"{root}/hours", HOURS_SCHEMA), st.read_if_created(spark, f"{root}/open_hours", HOURS_SCHEMA)]
     parts = [p.select("window_ms", "readings") for p in parts if p is not None]
     if not parts:
         return spark.createDataFrame([], "window_start timestamp, readings bigint")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import math
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,11 +28,11 @@ def test_layout_codec_and_create_is_noop(spark, small):
     store = TableStore(fresh_folder(spark, "layout"), database="layout_test")
     assert loads.create_vehicles(vehicles, store)
     assert loads.create_sensor(readings, store)
-    vfiles = glob.glob(os.path.join(_local(store.vehicles_path), "vehicle_type=*", "*.parquet"))
-    ffiles = glob.glob(os.path.join(_local(store.sensor_path), "days=*", "vehicle_type=*", "*.parquet"))
+    vfiles = glob.glob(os.path.join(_local(st.current_folder(spark, store.vehicles_path)), "vehicle_type=*", "*.parquet"))
+    ffiles = glob.glob(os.path.join(_local(st.current_folder(spark, store.sensor_path)), "days=*", "vehicle_type=*", "*.parquet"))
     assert vfiles and ffiles
     assert all(f.endswith(".snappy.parquet") for f in vfiles + ffiles)
-    assert glob.glob(os.path.join(_local(store.vehicles_path), "vehicle_type=__HIVE_DEFAULT_PARTITION__"))
+    assert glob.glob(os.path.join(_local(st.current_folder(spark, store.vehicles_path)), "vehicle_type=__HIVE_DEFAULT_PARTITION__"))
     before = loads.read_vehicles_table(spark, store).count()
     assert not loads.create_vehicles(vehicles.limit(1), store)
     assert loads.read_vehicles_table(spark, store).count() == before
@@ -87,7 +88,7 @@ def test_stream_reads_only_the_days_of_its_batch(spark, small):
 def test_stores_do_not_share_names(spark):
     one, two = (TableStore(fresh_folder(spark, "names")) for _ in range(2))
     for store, rows in ((one, 3), (two, 5)):
-        spark.range(rows).write.parquet(store.path("numbers"))
+        st.overwrite_table(spark.range(rows), store.path("numbers"), spark.range(1).schema)
     schema = spark.range(1).schema
     names = [st.register_table(spark, store, "numbers", schema) for store in (one, two)]
     assert [spark.table(name.replace("`", "")).count() for name in names] == [3, 5]
@@ -168,16 +169,76 @@ def test_relanding_a_page_replaces_only_it(spark, small):
     assert back.where(F.col("line").endswith(" ")).count() >= hit.count()
 
 
-def test_compaction_keeps_rows_and_reduces_files(spark):
+def test_compaction_keeps_rows_and_the_name(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    store_rows = refresh.two_daily_loads(spark, folder, idempotent=False, purpose="compact-test")
-    before_rows = spark_rows(loads.read_sensor_table(spark, store_rows))
-    before_files = st.count_data_files(spark, store_rows.sensor_path)
-    st.register_table(spark, store_rows, "sensor_data", schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
-    target = st.compact_table(spark, store_rows, "sensor_data", schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
-    after = spark.table(store_rows.name("sensor_data").replace("`", ""))
-    assert rows_match(spark_rows(after), before_rows)[0]
-    assert st.count_data_files(spark, target) < before_files
+    store = refresh.two_daily_loads(spark, folder, idempotent=True, purpose="compact-test")
+    table = schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS
+    before, old = spark_rows(loads.read_sensor_table(spark, store)), st.current_folder(spark, store.sensor_path)
+    name = st.register_table(spark, store, "sensor_data", *table)
+    begun = spark.table(store.plain_name("sensor_data"))
+
+    found, stop = [], threading.Event()
+
+    def look() -> None:
+        while not stop.is_set():
+            found.append(spark.catalog.tableExists(store.plain_name("sensor_data")))
+
+    watcher = threading.Thread(target=look)
+    watcher.start()
+    try:
+        new = st.compact_table(spark, store, "sensor_data", *table)
+    finally:
+        stop.set()
+        watcher.join()
+    assert found and all(found)  # the name resolved all the time
+    assert st.count_data_files(spark, new) < st.count_data_files(spark, old)
+    assert rows_match(spark_rows(spark.sql(f"SELECT * FROM {name}")), before)[0]
+    assert begun.count() == len(before)  # a reader that began earlier still has its files
+
+    # Later loads add to the compacted copy.
+    row = spark.createDataFrame([("new", 0, 1.0, None, "van")], schemas.SENSOR_TABLE)
+    st.append_by_name(row, store.sensor_path, *table)
+    st.register_curated(spark, store)
+    assert st.current_folder(spark, store.sensor_path) == new
+    assert spark.sql(f"SELECT * FROM {name}").count() == len(before) + 1
+
+
+def test_a_create_that_stopped_half_way_is_built_again(spark):
+    path, schema = fresh_folder(spark, "half"), schemas.RAW_VEHICLE
+    rows = spark.createDataFrame([("a", "A", "van"), ("b", "B", "bus")], schema)
+    # What a stopped job leaves: files, but no commit marker.
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    try:
+        rows.limit(1).write.partitionBy("vehicle_type").parquet(f"{path}/version-00000001")
+    finally:
+        spark.conf.unset("mapreduce.fileoutputcommitter.marksuccessfuljobs")
+    assert st.current_folder(spark, path) is None
+    assert st.create_table_if_absent(rows, path, schema, ["vehicle_type"])
+    assert not st.create_table_if_absent(rows.limit(0), path, schema, ["vehicle_type"])
+    assert st.read_curated(spark, path, schema).count() == 2
+
+
+def test_landed_json_is_read_by_name(spark):
+    # Made-up lines; some of them corrupted on purpose.
+    good = ['{"vehicle_id":"a","vehicle_name":"M\\u00fcller\\n","vehicle_type":"van","more":1}', ' {"vehicle_id":7} ']
+    bad = ["<html>502</html>", '{"vehicle_id":"a"}]', '{"vehicle_id":"a"}\r{"vehicle_id":"b"}']
+    lines = [("vehicles", 1, i, line) for i, line in enumerate(good + ["", "  "] + bad)]
+    lines += [("sensor", 2, 0, '{"vehicle_id":"a","timestamp":5,"sensor_value":NaN}'), ("sensor", 2, 1, '{"timestamp":"5"}')]
+    pages = (spark.createDataFrame(lines, "dataset string, page int, line_no int, line string")
+             .withColumns({"request_id": F.lit(9).cast("long"), "load_date": F.lit("2026-11-05").cast("date")}))
+    store = TableStore(fresh_folder(spark, "by-name"))
+    landing.land_pages(pages.where("dataset = 'vehicles'"), f"{store.root}/landing")
+    names = landing.register_raw(spark, store, f"{store.root}/landing")
+    rows = spark.sql(f"SELECT * FROM {names['raw_vehicles_data']} ORDER BY vehicle_id").collect()
+    assert [tuple(r)[:3] for r in rows] == [("7", None, None), ("a", "Müller\n", "van")]
+    assert (str(rows[0].load_date), rows[0].request_id, rows[0].page) == ("2026-11-05", 9, 1)
+    assert spark.table(store.plain_name("raw_sensor_data")).count() == 0
+    landing.land_pages(pages.where("dataset = 'sensor'"), f"{store.root}/landing")
+    names = landing.register_raw(spark, store, f"{store.root}/landing")
+    assert math.isnan(spark.sql(f"SELECT sensor_value FROM {names['raw_sensor_data']}").first()[0])
+    set_aside = spark.table(store.plain_name(landing.BAD_LINES)).collect()
+    assert sorted(r.line for r in set_aside) == sorted([*bad, '{"timestamp":"5"}'])
+    assert {r.reason for r in set_aside if r.dataset == "sensor"} == {"type_mismatch"}
 
 
 def test_recommended_conf_scales_with_input():
