@@ -9,12 +9,14 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.operators import pages
+from fleetlake.operators import cadence, pages
 from fleetlake.plans import download
 from fleetlake.session import fresh_folder
-from fleetlake.sources import feeds, landing
+from fleetlake.sources import feeds, landing, schemas, store
+from fleetlake.sources.store import TableStore
 
 READINGS = [{"vehicle_id": f"v{i % 3}", "timestamp": 1_704_067_200_000 + i * 1000, "sensor_value": float(i)}
             for i in range(15)]
@@ -49,25 +51,68 @@ def test_manifest_and_empty_request(spark):
     assert urls == 4
 
 
+def make_ask():
+    """A feed that answers the second time it is asked for a page count."""
+    def ask(request, attempt):
+        if attempt == 1 or request["account"] == "silent":
+            raise TimeoutError("no response")
+        return 4
+    return ask
+
+
 def test_fetch_retry_land_and_dead_letter(spark):
-    tasks = pages.page_manifest(_totals(spark))
+    requests = _totals(spark).drop("total_pages")
+    requests = requests.unionByName(requests.withColumns({"request_id": F.lit(8).cast("long"), "account": F.lit("silent")}))
     root = fresh_folder(spark, "download-test")
-    done = download.daily_download(tasks, make_fetch(PAGES), f"{root}/landing", f"{root}/state", parallelism=2)
+    done = download.daily_download(requests, make_ask(), make_fetch(PAGES), f"{root}/landing", f"{root}/state", parallelism=2)
     row = done.collect()[0]
-    assert (row.expected, row.landed, row.failed, row.pending) == (4, 3, 1, 0)
+    assert (row.expected, row.landed, row.failed, row.pending) == (5, 3, 2, 0)
     outcomes = {r.page: r for r in spark.read.schema(feeds.OUTCOME_SCHEMA).parquet(f"{root}/state/outcomes").collect()}
     assert outcomes[1].attempts == 1 and outcomes[2].attempts == 3 and outcomes[2].status == "landed"
     assert outcomes[3].attempts == 5 and outcomes[3].status == "failed" and "503" in outcomes[3].error
-    dead = spark.read.parquet(f"{root}/state/dead_letters").collect()
-    assert [(d.page, d.attempts) for d in dead] == [(3, 5)]
+    dead = store.read_curated(spark, f"{root}/state/dead_letters", outcomes_schema(spark)).collect()
+    assert {(d.request_id, d.page, d.attempts) for d in dead} == {(7, 3, 5), (8, None, 5)}
     back = landing.read_landing(spark, f"{root}/landing")
     assert back.count() == 11
-    # Fetching the same load again replaces pages instead of adding lines.
-    download.daily_download(tasks, make_fetch(PAGES), f"{root}/landing", f"{root}/state2", parallelism=3)
-    back = landing.read_landing(spark, f"{root}/landing")
-    assert back.count() == 11
-    parsed = landing.parse_sensor_lines(back.withColumnRenamed("dataset", "dataset"))
-    assert parsed.where(F.col("corrupt")).count() == 0
+    assert landing.parse_sensor_lines(back).where(F.col("corrupt")).count() == 0
+
+    # Started again, the run asks the silent feed only, and lands nothing twice.
+    def must_not_fetch(task, attempt):
+        raise AssertionError("fetched again") if task["request_id"] == 7 else ConnectionError("503")
+
+    again = download.daily_download(requests, lambda request, attempt: 1 if request["request_id"] == 8 else 1 / 0,
+                                    must_not_fetch, f"{root}/landing", f"{root}/state").collect()[0]
+    assert (again.expected, again.landed, again.failed, again.pending) == (5, 3, 2, 0)
+    assert landing.read_landing(spark, f"{root}/landing").count() == 11
+
+
+def outcomes_schema(spark):
+    return spark.createDataFrame([], "request_id long, page int, dataset string, load_date date, attempts int, error string").schema
+
+
+def test_from_feeds_to_the_report_despite_a_stop(spark, monkeypatch):
+    vehicles = [{"vehicle_id": "v0", "vehicle_name": "A", "vehicle_type": "van"}, {"vehicle_id": "v1", "vehicle_name": "B", "vehicle_type": ""}]
+    served = {("sensor", 7): [json.dumps(r) for r in READINGS], ("vehicles", 8): [json.dumps(r) for r in vehicles] + ["<html>"]}
+    requests = _totals(spark).drop("total_pages")
+    requests = requests.unionByName(requests.withColumns({"request_id": F.lit(8).cast("long"), "dataset": F.lit("vehicles")}))
+    where = TableStore(fresh_folder(spark, "whole-day"))
+
+    def run():
+        return download.feed_to_report(requests, lambda request, attempt: 1,
+                                       lambda task, attempt: served[task["dataset"], task["request_id"]], where)
+
+    def stop(*args, **kwargs):
+        raise InterruptedError("stopped before the readings were loaded")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(download.loads, "create_sensor", stop)
+        with pytest.raises(InterruptedError):
+            run()
+    want = cadence.average_time_by_type(spark.createDataFrame(READINGS, schemas.RAW_READING), spark.createDataFrame(vehicles, schemas.RAW_VEHICLE))
+    for _ in range(2):  # and once more after it is complete
+        assert [tuple(r) for r in run().collect()] == [tuple(r) for r in want.collect()]
+        assert spark.table(where.plain_name("sensor_data")).count() == 10
+        assert spark.table(where.plain_name(landing.BAD_LINES)).count() == 1
 
 
 def test_pending_page_in_completeness(spark):
