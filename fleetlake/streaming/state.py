@@ -1,8 +1,8 @@
 """Streaming jobs built on Structured Streaming's own state.
 
-* ``stream_dedup_readings``: ``dropDuplicates`` without a watermark keeps
-  every reading key in the checkpointed state store, so a repeat arriving
-  days later in another load is still recognised; output is appended.
+* ``stream_dedup_readings``: an aggregation without a watermark keeps every
+  reading key in the checkpointed state store, so a repeat arriving days later
+  in another load is still recognised; output is appended.
 * ``stream_last_value``: a streaming aggregation keeps one struct per
   vehicle (the greatest timestamp, then value), so a late reading never
   replaces a newer one; the latest-value table is replaced each batch.
@@ -23,19 +23,22 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import pages
 from fleetlake.sources import schemas, store as st
-from fleetlake.streaming.common import read_if_present, run_available, write_epoch
+from fleetlake.streaming.common import read_epochs, read_if_present, run_available, write_epoch
 
 DEDUP_COLUMNS = [*schemas.READING_COLUMNS, "load_date"]
 
 
 def stream_dedup_readings(readings: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
-    """Emit each distinct (vehicle_id, timestamp, sensor_value) once, with
-    the load date of the batch it first arrived in; returns the output."""
+    """Emit each distinct (vehicle_id, timestamp, sensor_value) once, in the
+    batch it first arrives in, with the earliest load date there; returns the
+    output.  A reading is new when it was first and last seen in one batch,
+    which all rows of a batch share the time of."""
     spark = readings.sparkSession
-    first = readings.select(*DEDUP_COLUMNS).dropDuplicates(schemas.READING_COLUMNS)
-    writer = first.writeStream.format("parquet").option("path", out_path).outputMode("append")
-    run_available(writer, checkpoint)
-    return spark.read.schema(first.schema).parquet(out_path)
+    seen = (readings.withColumn("_batch", F.current_timestamp()).groupBy(*schemas.READING_COLUMNS)
+            .agg(F.min("load_date").alias("load_date"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last")))
+    first = seen.where("_first = _last").select(*DEDUP_COLUMNS)
+    run_available(first.writeStream.outputMode("update").foreachBatch(lambda df, epoch_id: write_epoch(df, out_path, epoch_id)), checkpoint)
+    return read_epochs(spark, out_path, first.schema).select(*DEDUP_COLUMNS)
 
 
 LATEST_SCHEMA = schemas.RAW_READING

@@ -1,8 +1,8 @@
 """Event-time streams with a per-row watermark: tumbling counts and sessions.
 
-The rule: after each batch the watermark is the greatest timestamp seen so
+The rule: after each load date the watermark is the greatest timestamp seen so
 far minus a delay; a row is dropped when its timestamp is below the
-watermark in force as its batch starts.  (Spark's built-in windowed
+watermark in force as its load date starts.  (Spark's built-in windowed
 aggregation drops a row only once its whole window has closed, and its
 session windows split at exactly the gap, so these jobs keep their own
 small state in ``foreachBatch`` instead.)
@@ -10,10 +10,11 @@ small state in ``foreachBatch`` instead.)
 State lives in tables below ``root``, each written per batch id so that a
 replayed batch replaces its own rows:
 
-* ``_progress``: the greatest timestamp seen by each batch (one row);
-* ``open`` (tumbling): one version per batch of the windows still open;
+* ``_progress``: the greatest timestamp of each load date;
+* ``open`` (tumbling): one version per load date of the windows still open;
 * ``hours`` (tumbling): windows emitted once the watermark passed their end;
-* ``sessions`` (sessions): one version of the current sessions per batch.
+* ``sessions`` (sessions): one version per load date of the sessions still open;
+* ``closed`` (sessions): sessions that can no longer change.
 
 When the input ends, :func:`flush_open_windows` writes the windows that are
 still open to ``open_hours``, so the final answer is ``hours`` plus that.
@@ -21,6 +22,7 @@ still open to ``open_hours``, so the final answer is ``hours`` plus that.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,9 +32,9 @@ from pyspark.sql import types as T
 from fleetlake.functions.time import MS_PER_HOUR, floor_to, instant_of_ms
 from fleetlake.operators import cadence
 from fleetlake.sources import store as st
-from fleetlake.streaming.common import read_epochs, run_available, write_epoch
+from fleetlake.streaming.common import by_load_date, read_epochs, run_available, write_epoch
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("load_date", T.DateType()), T.StructField("max_ts", T.LongType())])
 HOURS_SCHEMA = T.StructType([T.StructField("window_ms", T.LongType()),
                              T.StructField("readings", T.LongType())])
 KEPT_SCHEMA = T.StructType([T.StructField("vehicle_id", T.StringType()),
@@ -51,30 +53,27 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("version="))
 
 
-def watermarked_batches(root: str, delay_ms: int,
-                        on_kept: Callable[[DataFrame, int, int | None, int | None], None]
-                        ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that drops late rows and records progress.
+def watermarked_dates(root: str, delay_ms: int, on_kept: Callable[[DataFrame, int, int | None], None]
+                      ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that drops late rows, load date by load date.
 
-    ``on_kept(kept_rows, batch_id, new_watermark, previous_watermark)`` is
-    called with the batch's kept rows (non-NULL timestamp, not below the
-    watermark in force)."""
+    The watermark of a load date is the greatest timestamp of all earlier dates
+    minus the delay, so it does not matter how a date's files are split over
+    batches.  ``on_kept(kept_rows, number, watermark)`` gets the rows with a
+    timestamp that is not below it."""
     progress_path = f"{root}/_progress"
 
-    def batch(df: DataFrame, epoch_id: int) -> None:
+    def step(df: DataFrame, number: int, load_date: dt.date | None) -> None:
         spark = df.sparkSession
-        before = read_epochs(spark, progress_path, PROGRESS_SCHEMA, before=epoch_id)
-        prev_max = _scalar(before, F.max("max_ts"))
-        watermark = None if prev_max is None else prev_max - delay_ms
+        before = read_epochs(spark, progress_path, PROGRESS_SCHEMA, before=number)
+        earlier = None if before is None else before.where(F.col("load_date") < F.lit(load_date))
+        seen = _scalar(earlier, F.max("max_ts"))
+        watermark = None if seen is None else seen - delay_ms
         rows = df.where(F.col("timestamp").isNotNull())
-        kept = rows if watermark is None else rows.where(F.col("timestamp") >= F.lit(watermark))
-        batch_max = _scalar(rows, F.max("timestamp"))
-        seen = [v for v in (prev_max, batch_max) if v is not None]
-        new_max = max(seen) if seen else None
-        on_kept(kept, epoch_id, None if new_max is None else new_max - delay_ms, watermark)
-        write_epoch(spark.createDataFrame([(new_max,)], PROGRESS_SCHEMA), progress_path, epoch_id)
+        on_kept(rows if watermark is None else rows.where(F.col("timestamp") >= F.lit(watermark)), number, watermark)
+        write_epoch(rows.groupBy("load_date").agg(F.max("timestamp").alias("max_ts")), progress_path, number)
 
-    return batch
+    return by_load_date(step, root)
 
 
 def stream_tumbling_counts(readings: DataFrame, root: str, checkpoint: str,
@@ -84,15 +83,15 @@ def stream_tumbling_counts(readings: DataFrame, root: str, checkpoint: str,
     rows (emitted ones plus those still open when the input ended).
 
     State is the set of open windows with their counts, one version per
-    batch: a batch adds its counts to the latest earlier version, emits the
-    windows the new watermark has closed, and writes the rest as its
+    load date: a date adds its counts to the latest earlier version, emits the
+    windows that its watermark has closed, and writes the rest as its
     version.  A kept row is never older than the watermark in force, so it
     never falls into a window that was already emitted.
     """
     spark = readings.sparkSession
     open_path = f"{root}/open"
 
-    def on_kept(kept: DataFrame, epoch_id: int, watermark: int | None, _prev: int | None) -> None:
+    def on_kept(kept: DataFrame, epoch_id: int, watermark: int | None) -> None:
         session = kept.sparkSession
         counts = (kept.groupBy(floor_to("timestamp", window_ms).alias("window_ms"))
                   .agg(F.count(F.lit(1)).alias("readings")))
@@ -108,8 +107,8 @@ def stream_tumbling_counts(readings: DataFrame, root: str, checkpoint: str,
         write_epoch(merged.where(closed_now), f"{root}/hours", epoch_id)
         merged.where(~closed_now).write.mode("overwrite").parquet(f"{open_path}/version={epoch_id}")
 
-    run_available(readings.select("timestamp").writeStream
-                  .foreachBatch(watermarked_batches(root, delay_ms, on_kept)), checkpoint)
+    run_available(readings.select("load_date", "timestamp").writeStream
+                  .foreachBatch(watermarked_dates(root, delay_ms, on_kept)), checkpoint)
     flush_open_windows(spark, root)
     return windows_so_far(spark, root)
 
@@ -159,14 +158,17 @@ def merge_sessions(intervals: DataFrame, silence_ms: int) -> DataFrame:
             .drop("_group"))
 
 
-def update_sessions(spark: SparkSession, root: str, kept: DataFrame, epoch_id: int, silence_ms: int) -> None:
-    """Fold one batch's kept rows into the stored sessions.
+def update_sessions(spark: SparkSession, root: str, kept: DataFrame, epoch_id: int, silence_ms: int,
+                    watermark: int | None) -> None:
+    """Fold one load date's kept rows into the stored sessions.
 
-    The batch's rows are sessionized on their own; stored sessions of the
-    same vehicles that end within ``silence_ms`` of the batch's earliest row
-    (or later) are merged with them; every other stored session is kept as
-    it is.  The result is written as version ``epoch_id``, derived only from
-    earlier versions, so a replayed batch rewrites the same version.
+    The rows are sessionized on their own; open sessions of the same vehicles
+    that end within ``silence_ms`` of the earliest row (or later) are merged
+    with them; every other one is kept as it is.  Sessions that no row above
+    ``watermark`` can reach any more move to ``closed``, so what is rewritten
+    each time is about a day of sessions.  The rest is written as version
+    ``epoch_id``, derived only from earlier versions, so a replayed batch
+    rewrites the same version.
     """
     path = f"{root}/sessions"
     earlier = [v for v in _versions(spark, path) if v < epoch_id]
@@ -183,7 +185,12 @@ def update_sessions(spark: SparkSession, root: str, kept: DataFrame, epoch_id: i
         out = untouched.unionByName(merged.select(*SESSION_SCHEMA.fieldNames()))
     else:
         out = merge_sessions(fresh, silence_ms)
-    out.select(*SESSION_SCHEMA.fieldNames()).write.mode("overwrite").parquet(f"{path}/version={epoch_id}")
+    done = F.lit(False) if watermark is None else F.col("session_end") < F.lit(watermark - silence_ms)
+    staged = f"{path}/_staged/version={epoch_id}"
+    out.select(*SESSION_SCHEMA.fieldNames()).write.mode("overwrite").parquet(staged)
+    out = spark.read.schema(SESSION_SCHEMA).parquet(staged)
+    write_epoch(out.where(done), f"{root}/closed", epoch_id)
+    out.where(~done).write.mode("overwrite").parquet(f"{path}/version={epoch_id}")
 
 
 def stream_session_windows(readings: DataFrame, root: str, checkpoint: str,
@@ -193,18 +200,20 @@ def stream_session_windows(readings: DataFrame, root: str, checkpoint: str,
     counted), updated batch by batch; returns the current sessions."""
     spark = readings.sparkSession
 
-    def on_kept(kept: DataFrame, epoch_id: int, _wm: int | None, _prev: int | None) -> None:
+    def on_kept(kept: DataFrame, epoch_id: int, watermark: int | None) -> None:
         rows = kept.where(F.col("vehicle_id").isNotNull()).select(*KEPT_SCHEMA.fieldNames())
-        update_sessions(kept.sparkSession, root, rows, epoch_id, silence_ms)
+        update_sessions(kept.sparkSession, root, rows, epoch_id, silence_ms, watermark)
 
-    run_available(readings.select(*KEPT_SCHEMA.fieldNames()).writeStream
-                  .foreachBatch(watermarked_batches(root, delay_ms, on_kept)), checkpoint)
+    run_available(readings.select("load_date", *KEPT_SCHEMA.fieldNames()).writeStream
+                  .foreachBatch(watermarked_dates(root, delay_ms, on_kept)), checkpoint)
     return current_sessions(spark, root)
 
 
 def current_sessions(spark: SparkSession, root: str) -> DataFrame:
-    """The latest stored version of the sessions."""
+    """Closed sessions and those still open."""
     versions = _versions(spark, f"{root}/sessions")
     if not versions:
         return spark.createDataFrame([], SESSION_SCHEMA)
-    return spark.read.schema(SESSION_SCHEMA).parquet(f"{root}/sessions/version={versions[-1]}")
+    still_open = spark.read.schema(SESSION_SCHEMA).parquet(f"{root}/sessions/version={versions[-1]}")
+    closed = read_epochs(spark, f"{root}/closed", SESSION_SCHEMA, through=versions[-1])
+    return still_open.unionByName(closed.select(*SESSION_SCHEMA.fieldNames()))

@@ -1,23 +1,22 @@
 """Streaming jobs: restarting from the checkpoint, replaying a batch and
 late vehicles all end with the batch answer.
 
-Readings are made up for the test and written as one file per load date,
-with file times in date order, as a landing zone would receive them.
+Readings are made up for the test.  How many files a load date has, and in which
+order they were written, must not matter.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import os
-import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from table_checks import rows_match, spark_rows
+from fleetlake.functions.json import encode_record
 from fleetlake.operators import curate
 from fleetlake.session import fresh_folder
-from fleetlake.sources import schemas, store as st
+from fleetlake.sources import landing, schemas, store as st
 from fleetlake.streaming import common, curation, state, watermarked
 
 DAY_MS = 86_400_000
@@ -40,16 +39,9 @@ def _readings():
     return rows
 
 
-def _land(spark, rows, folder):
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
+def _land(spark, rows, folder, files=1):
     df = spark.createDataFrame(rows, schemas.LANDED_READING)
-    df.repartition("load_date").write.mode("append").partitionBy("load_date").parquet(local)
-    files = sorted(glob.glob(os.path.join(local, "load_date=*", "*.parquet")))
-    stamp = time.time() - 1000
-    for f in files:
-        day = f.split("load_date=")[1][:10]
-        t = stamp + (dt.date.fromisoformat(day) - dt.date(2026, 11, 1)).days * 10
-        os.utime(f, (t, t))
+    df.repartition(files, F.rand(files)).write.mode("append").partitionBy("load_date").parquet(folder)
     return df
 
 
@@ -61,6 +53,23 @@ def _vehicles(spark, with_late=False):
     return spark.createDataFrame(rows, schemas.RAW_VEHICLE)
 
 
+@pytest.mark.parametrize("files", [1, 3])
+def test_json_pages_are_curated_alike(spark, files):
+    rows = _readings()
+    df = spark.createDataFrame(rows, schemas.LANDED_READING).withColumn("page", F.pmod(F.hash("timestamp"), F.lit(files)))
+    root = fresh_folder(spark, "stream-json")
+    lines = df.select(F.lit("sensor").alias("dataset"), "load_date", "request_id", "page", F.lit(0).alias("line_no"),
+                      encode_record(schemas.READING_COLUMNS).alias("line"))
+    bad = lines.limit(2).withColumns({"page": F.lit(99), "line": F.lit("<html>")})  # made up: an error page
+    landing.land_pages(lines.unionByName(bad), f"{root}/landing")
+    st.create_table_if_absent(curation.vehicle_table_from(_vehicles(spark)), f"{root}/vehicles",
+                              schemas.VEHICLES_TABLE, schemas.VEHICLES_PARTITIONS)
+    fact = curation.stream_append_sensor(common.landed_records(spark, f"{root}/landing", "sensor", 7), f"{root}/vehicles",
+                                         f"{root}/fact", f"{root}/unmatched", f"{root}/ck")
+    ok, message = rows_match(spark_rows(fact.select(*schemas.FACT_COLUMNS)), spark_rows(curate.fact_rows(df, _vehicles(spark))))
+    assert ok, message
+
+
 def test_append_restart_and_late_vehicle(spark):
     rows = _readings()
     root = fresh_folder(spark, "stream-test")
@@ -84,11 +93,10 @@ def test_append_restart_and_late_vehicle(spark):
     ok, msg = rows_match(spark_rows(fact.select(*schemas.FACT_COLUMNS)), spark_rows(want))
     assert ok, msg
     # Replaying a batch's input adds nothing.
-    latest = curation.pending_versions(spark, args[2])[-1]
-    curation.curate_readings(spark, all_rows, *args[:3], latest, latest + 1)
-    assert fact.count() == want.count()
+    curation.curate_readings(spark, all_rows, *args[:3], 1)
+    assert st.read_curated(spark, args[1], schemas.SENSOR_TABLE).count() == want.count()
     # What is still set aside is exactly the readings of unknown vehicles.
-    pending = spark.read.parquet(f"{args[2]}/version={latest + 1}")
+    pending = curation.set_aside(spark, args[2])
     assert pending.where("vehicle_id = 'v9'").count() == 0
     assert pending.count() == all_rows.where("vehicle_id is null").select(*schemas.READING_COLUMNS).distinct().count()
 
@@ -129,14 +137,15 @@ def _kept_counts(rows, delay):
     return kept
 
 
-def test_tumbling_counts_restart_matches_rule(spark):
+@pytest.mark.parametrize("files", [1, 3])
+def test_tumbling_counts_restart_matches_rule(spark, files):
     rows = _readings()
     delay = 26 * 3_600_000
     root = fresh_folder(spark, "stream-window-test")
-    _land(spark, [r for r in rows if r[3] <= dt.date(2026, 11, 5)], f"{root}/landing")
+    _land(spark, [r for r in rows if r[3] <= dt.date(2026, 11, 5)], f"{root}/landing", files)
     stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
     watermarked.stream_tumbling_counts(stream, f"{root}/state", f"{root}/ck", delay_ms=delay)
-    _land(spark, [r for r in rows if r[3] > dt.date(2026, 11, 5)], f"{root}/landing")
+    _land(spark, [r for r in rows if r[3] > dt.date(2026, 11, 5)], f"{root}/landing", files)
     stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
     out = watermarked.stream_tumbling_counts(stream, f"{root}/state", f"{root}/ck", delay_ms=delay)
     got = {r.ws: r.readings for r in out.select(F.unix_millis("window_start").alias("ws"), "readings").collect()}
@@ -166,14 +175,15 @@ def _sessions_brute(rows, delay, silence=1_800_000):
     return sorted(out)
 
 
-def test_sessions_incremental_restart(spark):
+@pytest.mark.parametrize("files", [1, 3])
+def test_sessions_incremental_restart(spark, files):
     rows = _readings()
     delay = 26 * 3_600_000
     root = fresh_folder(spark, "stream-session-test")
-    _land(spark, [r for r in rows if r[3] <= dt.date(2026, 11, 5)], f"{root}/landing")
+    _land(spark, [r for r in rows if r[3] <= dt.date(2026, 11, 5)], f"{root}/landing", files)
     stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
     watermarked.stream_session_windows(stream, f"{root}/state", f"{root}/ck", delay_ms=delay)
-    _land(spark, [r for r in rows if r[3] > dt.date(2026, 11, 5)], f"{root}/landing")
+    _land(spark, [r for r in rows if r[3] > dt.date(2026, 11, 5)], f"{root}/landing", files)
     stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
     out = watermarked.stream_session_windows(stream, f"{root}/state", f"{root}/ck", delay_ms=delay)
     got = sorted(tuple(r) for r in out.select("vehicle_id", "session_start", "session_end", "readings").collect())
