@@ -8,11 +8,16 @@ the polynomial hash of every prefix at hand, binary search finds how far two
 suffixes agree, so a merge sort needs only a logarithmic number of steps for
 each comparison.  The longest agreements stand next to each other in the
 sorted order; they are verified byte by byte before anything is removed.
+
+An anchor that stands in very many different surroundings is split by the bytes
+next to it (:func:`_crowds`), so one method serves anchors of any size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -34,13 +39,18 @@ def _bytes(text: str | None) -> np.ndarray:
     return np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)
 
 
+def _digest(data: bytes | memoryview) -> bytes:
+    return blake2b(data, digest_size=16).digest()
+
+
 def anchor_runs(data: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
     """Runs of consecutive strings of ``length`` bytes with the same anchor.
 
     Yields arrays ``first`` (start of the run's first string), ``anchor`` (hash
     of the anchor's bytes), ``lead`` (its distance from ``first``), ``width``
-    (strings in the run, less one) and ``body`` (hash of all the run covers).
-    Long texts come in segments, which only cuts runs in two.
+    (strings in the run, less one) and ``body`` (128-bit digest of all bytes
+    that the run covers: unlike the sums used for searching, it cannot be equal
+    for different bytes in practice, even in a text made for it).  Long texts come in segments, which only cuts runs in two.
     """
     places = length - ANCHOR_BYTES + 1
     for begin in range(0, len(data) - length + 1, _SEGMENT):
@@ -60,8 +70,9 @@ def anchor_runs(data: np.ndarray, length: int = LENGTH) -> Iterator[tuple[np.nda
         chosen = (np.minimum(down[:count], up[places - 1:places - 1 + count]) & _POSITION_BITS).astype(np.int64)
         first = np.flatnonzero(np.diff(chosen, prepend=-1))
         last = np.append(first[1:], count) - 1
-        yield (first + begin, pieces[chosen[first]].view(np.int64), chosen[first] - first, last - first,
-               span_hashes(prefix, first, last + length).view(np.int64))
+        covered = memoryview(part)
+        bodies = [_digest(covered[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
+        yield first + begin, pieces[chosen[first]].view(np.int64), chosen[first] - first, last - first, bodies
 
 
 class Suffixes:
@@ -209,61 +220,78 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in (ids, *columns)], names=["doc_id", "first", *_RUN])
 
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, first long, anchor long, lead long, width long, body long")
+        run, "doc_id long, first long, anchor long, lead long, width long, body binary")
 
 
 def _with_bytes(docs: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Add ``content``, the bytes that a run covers, to runs given with their
     ``doc_id`` and ``first``."""
-    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", *_RUN, "bodies")).alias("runs"))
+    lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("first", *_RUN)).alias("runs"))
     texts = only_documents(docs.select("doc_id", "text"), wanted.select("doc_id").distinct())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, runs in zip(batch.column("text"), batch.column("runs")):
-                data, runs = _bytes(text.as_py()), runs.as_py()
-                columns = [pa.array([r[c] for r in runs], pa.int64()) for c in (*_RUN, "bodies")]
-                content = pa.array([data[r["first"]:r["first"] + r["width"] + length].tobytes() for r in runs], pa.binary())
-                yield pa.RecordBatch.from_arrays([*columns, content], names=[*_RUN, "bodies", "content"])
+                data = _bytes(text.as_py())
+                found = [(run, data[run["first"]:run["first"] + run["width"] + length].tobytes()) for run in runs.as_py()]
+                # A table with repeated ids may have another text under the same id.
+                found = [(run, content) for run, content in found if _digest(content) == run["body"]]
+                columns = [pa.array([run[c] for run, _ in found], pa.binary() if c == "body" else pa.int64()) for c in _RUN]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array([content for _, content in found], pa.binary())],
+                                                 names=[*_RUN, "content"])
 
     return texts.join(lists, "doc_id").select("text", "runs").mapInArrow(
-        cut, "anchor long, lead long, width long, body long, bodies long, content binary")
+        cut, "anchor long, lead long, width long, body binary, content binary")
 
 
-def _sorted_repeats(bodies: DataFrame, length: int, tasks: int) -> DataFrame:
-    """Repeated ranges of every body, by suffix sort within anchors."""
+def _crowds(bodies: DataFrame, length: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of at most ``most`` bodies that may share a string, as ``crowd``,
+    and the strings found repeated on the way, as ranges of starts.
+
+    A string has some number of bytes before its anchor, from none to all the
+    others.  Two bodies that share one with ``low`` to ``high`` bytes before have
+    at least ``low`` bytes before the anchor and ``length - high`` from it in
+    common, so bodies are grouped by those: at first by the anchor alone.  Groups
+    that are too large are looked at again with either half of the range.  Once
+    it has one number left, the bytes are the whole string: all in the group
+    repeat it.
+    """
+    spread = length - ANCHOR_BYTES
+    open_bodies = bodies.withColumns({"low": F.lit(0), "high": F.lit(spread)})
+    crowds, repeated = [], []
+    while True:
+        common = F.expr(f"substring(content, int(lead - low + 1), int(low + {length} - high))")
+        keyed = open_bodies.withColumn("crowd", F.when(F.col("high") - F.col("low") == spread, F.xxhash64("anchor").cast("string"))
+                                       .otherwise(F.sha2(F.concat(F.col("low").cast("string").cast("binary"), F.lit(b" "), common), 256)))
+        sizes = keyed.groupBy("crowd").agg(F.count("*").alias("bodies")).where("bodies > 1")
+        keyed = stored(keyed.join(sizes, "crowd"), "crowds")
+        crowds.append(keyed.where(F.col("bodies") <= most).select("crowd", *_RUN, "content"))
+        large = keyed.where(F.col("bodies") > most)
+        repeated.append(large.where("low = high").select(*_RUN, (F.col("lead") - F.col("low")).alias("begin"), (F.col("lead") - F.col("low")).alias("end")))
+        large = large.where("low < high")
+        if large.isEmpty():
+            return reduce(DataFrame.union, crowds), reduce(DataFrame.union, repeated)
+        middle = F.expr("int((low + high) div 2)")
+        halves = F.array(F.struct(F.col("low"), middle.alias("high")), F.struct((middle + 1).alias("low"), F.col("high")))
+        # Only halves of which the body has a string at all.
+        open_bodies = (large.select(*_RUN, "content", F.inline(halves))
+                       .where("low <= lead and high >= lead - width"))
+
+
+def _sorted_repeats(crowds: DataFrame, length: int, tasks: int) -> DataFrame:
+    """Repeated ranges of every body, by suffix sort within its crowd."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(_RUN, ignore_index=True)
-        group = np.unique(rows["anchor"], return_inverse=True)[1]
+        rows = rows.sort_values(["crowd", *_RUN], ignore_index=True)
+        group = np.unique(rows["crowd"], return_inverse=True)[1]
         found = _merged(repeated_starts(rows["content"].tolist(), rows["lead"].to_numpy(), group, length))
         body, begin, end = (np.array(c, dtype=np.int64) for c in (zip(*found) if found else ((), (), ())))
         return rows[_RUN].iloc[body].assign(begin=begin, end=end)
 
-    return (bodies.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
-            .applyInPandas(compare, "anchor long, lead long, width long, body long, begin long, end long"))
+    return (crowds.groupBy(F.pmod(F.xxhash64("crowd"), F.lit(tasks)).alias("task"))
+            .applyInPandas(compare, "anchor long, lead long, width long, body binary, begin long, end long"))
 
 
-def _counted_repeats(bodies: DataFrame, length: int) -> DataFrame:
-    """The same for anchors with more bodies than one task should hold: every
-    single string is counted by two independent 64-bit hashes of its bytes."""
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                data = np.frombuffer(row["content"], dtype=np.uint8)
-                start = np.arange(row["width"] + 1)
-                marks = [span_hashes(prefix_hashes(d), start, start + length).view(np.int64) for d in (data, data ^ 0xFF)]
-                same = [np.full(len(start), row[c]) for c in _RUN]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*same, start, *marks)],
-                                                 names=[*_RUN, "begin", "mark", "mark2"])
-
-    each = bodies.select(*_RUN, "content").mapInArrow(
-        strings, "anchor long, lead long, width long, body long, begin long, mark long, mark2 long")
-    twice = each.groupBy("mark", "mark2").agg(F.count("*").alias("places")).where("places > 1")
-    return each.join(twice, ["mark", "mark2"], "left_semi").select(*_RUN, "begin", F.col("begin").alias("end"))
-
-
-def repeated_spans(docs: DataFrame, length: int = LENGTH, bodies_per_task: int = 5000,
-                   most_bodies: int = 50_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, bodies_per_task: int = 5000) -> DataFrame:
     """``doc_id, begin, end``: byte ranges covered by strings of ``length``
     bytes that also start elsewhere, in any document or the same one.  Ranges
     of a document may overlap."""
@@ -273,12 +301,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, bodies_per_task: int =
     # Runs with equal content are one body; only different ones need comparing.
     bodies = shared.groupBy(*_RUN).agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("example"))
     crowds = bodies.groupBy("anchor").agg(F.count("*").alias("bodies")).where("bodies > 1")
-    unlike = stored(bodies.join(crowds, "anchor").select("example.*", *_RUN, "bodies"), "unlike-runs")
-    content = stored(_with_bytes(docs, unlike, length), "run-bytes")
-    tasks = max(1, -(-unlike.count() // bodies_per_task))
+    unlike = stored(bodies.join(crowds, "anchor", "left_semi").select("example.*", *_RUN), "unlike-runs")
+    crowds, found = _crowds(_with_bytes(docs, unlike, length), length, bodies_per_task)
+    tasks = max(1, -(-crowds.count() // bodies_per_task))
     ranges = (bodies.where("copies > 1").select(*_RUN, F.lit(0).cast("long").alias("begin"), F.col("width").alias("end"))
-              .union(_sorted_repeats(content.where(F.col("bodies") <= most_bodies), length, tasks))
-              .union(_counted_repeats(content.where(F.col("bodies") > most_bodies), length)))
+              .union(found).union(_sorted_repeats(crowds, length, tasks)))
     return shared.join(ranges, _RUN).select("doc_id", (F.col("first") + F.col("begin")).alias("begin"),
                                             (F.col("first") + F.col("end") + length).alias("end"))
 

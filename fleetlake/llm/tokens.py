@@ -39,9 +39,7 @@ def vocabulary(path: str | None = None) -> str:
 def load_tokenizer(vocabulary_json: str) -> Tokenizer:
     """Tokenizer for use inside a task, which has one core to itself."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(vocabulary_json)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
+    return Tokenizer.from_str(vocabulary_json)
 
 
 class TextEncoder:
@@ -49,7 +47,8 @@ class TextEncoder:
 
     Byte-level BPE never joins a visible character with white space after it,
     so a text may be cut there and its parts encoded by themselves; the ids are
-    those of the whole text.  Up to ``MEMORY`` short parts are remembered,
+    those of the whole text.  The names of special tokens have no white space and
+    so stay in one part.  Up to ``MEMORY`` short parts are remembered,
     about 100 MB; all others are encoded whenever they come.
     """
 

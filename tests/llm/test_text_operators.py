@@ -10,9 +10,11 @@ import zlib
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from fleetlake.llm import language, lines, mixing, neighbours, packing, repeats, similar, spots, tokens, toxicity
 from fleetlake.llm.components import connected_components
+from fleetlake.llm.textset import prefix_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, label string"
 WORDS = {"en": "the of river stone walking house and light morning with a garden".split(),
@@ -138,15 +140,15 @@ def test_short_lines_shared_by_many_sites_go_too(spark):
     assert {r.doc_id: r.text for r in got} == {i: f"\r\n{text}\n\t\nNext {i}" for i, text in own.items()}
 
 
-@pytest.mark.parametrize("most_bodies", [50_000, 0])
-def test_repeats_equal_brute_force(docs, nothing, rows, most_bodies):
+@pytest.mark.parametrize("crowd", [5000, 3, 1])
+def test_repeats_equal_brute_force(docs, nothing, rows, crowd):
     length = 100
     places: dict[bytes, int] = {}
     data = {row[0]: (row[1] or "").encode() for row in rows}
     for text in data.values():
         for i in range(len(text) - length + 1):
             places[text[i:i + length]] = places.get(text[i:i + length], 0) + 1
-    got = {r.doc_id: r for r in repeats.without_repeats(docs, length, most_bodies=most_bodies).collect()}
+    got = {r.doc_id: r for r in repeats.without_repeats(docs, length, bodies_per_task=crowd).collect()}
     assert len(got) == len(rows)
     for doc_id, text in data.items():
         gone = np.zeros(len(text), dtype=bool)
@@ -158,6 +160,21 @@ def test_repeats_equal_brute_force(docs, nothing, rows, most_bodies):
     assert repeats.without_repeats(nothing, length).isEmpty()
 
 
+def test_texts_with_equal_hashes_are_not_repeats(spark):
+    # Made up: the Thue-Morse sequence and its opposite have equal polynomial
+    # hashes modulo 2**64 from 2**11 letters on, with any base.
+    bits = [bin(i).count("1") % 2 for i in range(4096)]
+    one, two = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    hashes = {int(prefix_hashes(np.frombuffer(t.encode(), np.uint8))[-1]) for t in (one, two)}
+    assert len(hashes) == 1
+    length = 4096
+    docs = spark.createDataFrame([(1, one), (2, two), (3, "x" + two)], "doc_id long, text string")
+    got = {r.doc_id: r.n_removed for r in repeats.without_repeats(docs, length).collect()}
+    assert got == {1: 0, 2: length, 3: length}
+    both = spark.createDataFrame([(1, one), (1, two), (1, one[:-1])], docs.schema)
+    assert [r.n_spans for r in repeats.without_repeats(both.where("length(text) > 0"), length).collect()] == [0, 0, 0]
+
+
 def test_strings_shared_with_several_bodies():
     # The left part is shared with one body, the right part with another, and
     # one string in the middle with a third.
@@ -175,7 +192,9 @@ def test_strings_shared_with_several_bodies():
 
 def test_token_files_round_trip(spark, docs, rows, tmp_path):
     vocabulary = tokens.vocabulary()
-    tokenizer = tokens.load_tokenizer(vocabulary)
+    tokenizer = Tokenizer.from_str(vocabulary)
+    docs = docs.unionByName(spark.createDataFrame([(10_000, "a <|endoftext|> b", None, None, 17, "")], SCHEMA))
+    rows = [*rows, (10_000, "a <|endoftext|> b")]
     path = str(tmp_path / "files")
     tokens.write_token_files(docs, path, vocabulary, rows_per_block=20)
     files = tokens.read_token_files(spark, path)
@@ -196,7 +215,7 @@ def test_remembered_words_give_the_ids_of_the_whole_text():
              "<|endoftext|>", "😀", "x" * 70]
     rng = random.Random(2)
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 12))) for _ in range(20000)]
-    whole = tokens.load_tokenizer(vocabulary).encode_batch_fast(texts, add_special_tokens=False)
+    whole = Tokenizer.from_str(vocabulary).encode_batch(texts, add_special_tokens=False)
     encoder = tokens.text_encoder(vocabulary)
     for start in range(0, len(texts), 1000):
         for ids, want in zip(encoder.encode(texts[start:start + 1000]), whole[start:]):
