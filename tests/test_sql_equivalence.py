@@ -10,6 +10,7 @@ from __future__ import annotations
 import pytest
 
 from table_checks import assert_same, tables_dir
+from fleetlake.plans import delivery as dl
 from fleetlake.plans import ingestion as ing
 from fleetlake.plans import refresh as rf
 from fleetlake.plans import reports as rp
@@ -69,6 +70,12 @@ REPORT_CASES = [
     (ing.duplicate_task_messages, ing.DUPLICATE_TASKS_SQL),
     (ing.feed_volume_by_account, ing.FEED_VOLUME_SQL),
     (ing.land_raw_pages, ing.LAND_RAW_PAGES_SQL),
+    (dl.gap_trend_by_account, dl.GAP_TREND_SQL),
+    (dl.late_vehicle_recovery, dl.LATE_VEHICLE_SQL),
+    (dl.report_restatement, dl.REPORT_RESTATEMENT_SQL),
+    (dl.pages_without_task, dl.PAGES_WITHOUT_TASK_SQL),
+    (dl.sensor_data_type_history, dl.TYPE_HISTORY_SQL),
+    (dl.peak_active_vehicles, dl.PEAK_ACTIVE_SQL),
 ]
 
 JOB_CASES = [
