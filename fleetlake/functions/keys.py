@@ -19,6 +19,12 @@ def blank_as_null(c: str | Column) -> Column:
     return F.when(c == F.lit(""), F.lit(None).cast("string")).otherwise(c)
 
 
+def one_spelling(c: str | Column) -> Column:
+    """Lower case, without spaces, tabs and line breaks at the ends; NULL if
+    nothing is left."""
+    return blank_as_null(F.lower(F.trim(F.col(c) if isinstance(c, str) else c, F.lit(" \t\n\r"))))
+
+
 def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
                   null_safe: bool) -> Column:
     """Equality of ``keys`` between two frames, plain (NULL matches nothing)

@@ -115,6 +115,41 @@ def average_time_from_fact(fact: DataFrame) -> DataFrame:
     return report_from_vehicle_means(per_vehicle_from_day_stats(fact_day_stats(fact)))
 
 
+def fleet_by_type(fact: DataFrame) -> DataFrame:
+    """Per type of a fact table: vehicles, their measured readings, and the
+    average time between measurements."""
+    per_vehicle = (fact_day_stats(fact).groupBy("vehicle_id", "vehicle_type")
+                   .agg(F.sum("rows").alias("rows"), F.sum("gaps").alias("gaps"), F.sum("gap_sum").alias("gap_sum")))
+    mean = F.when(F.col("gaps") > 0, F.col("gap_sum") / F.col("gaps"))
+    return per_vehicle.groupBy("vehicle_type").agg(F.count("*").alias("vehicles"), F.sum("rows").alias("readings"), F.avg(mean).alias("average_time"))
+
+
+def cadence_changes(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Per vehicle, the day that best splits its daily mean gaps into two levels.
+
+    A split's gain is how much it lowers the sum of squared differences from
+    the mean; it needs only the running sum of the differences, so one window
+    over a vehicle's days finds the best one.
+    """
+    known = vehicles.select("vehicle_id").distinct()
+    readings = measured(curate.with_days(curate.distinct_readings(raw_readings))).join(known, "vehicle_id", "left_semi")
+    daily = _day_stats(readings, ["vehicle_id", "days"]).where("gaps > 0").select("vehicle_id", "days", (F.col("gap_sum") / F.col("gaps")).alias("y"))
+    whole = Window.partitionBy("vehicle_id")
+    so_far = whole.orderBy("days").rowsBetween(Window.unboundedPreceding, -1)
+    rest = whole.orderBy("days").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    off = daily.withColumns({"n": F.count("*").over(whole), "off": F.col("y") - F.avg("y").over(whole)})
+    splits = off.select(
+        "vehicle_id", "days", "n", F.count("*").over(so_far).alias("k"), F.sum("off").over(so_far).alias("sum"),
+        F.avg("y").over(so_far).alias("mean_before"), F.avg("y").over(rest).alias("mean_after"),
+        F.sum(F.col("off") * F.col("off")).over(whole).alias("total"), (F.max("y").over(whole) > F.min("y").over(whole)).alias("varies"))
+    gain = F.col("sum") * F.col("sum") * (1 / F.col("k") + 1 / (F.col("n") - F.col("k")))
+    best = (splits.where("k > 0").groupBy("vehicle_id")
+            .agg(F.max_by(F.struct("*"), F.struct(gain, -F.unix_date("days"))).alias("b"), F.max(gain).alias("gain")))
+    explained = F.when(F.col("b.varies"), F.least(F.col("gain") / F.col("b.total"), F.lit(1.0)))
+    return best.select("vehicle_id", F.col("b.n").alias("measured_days"), F.col("b.days").alias("change_day"), "b.mean_before", "b.mean_after",
+                       explained.alias("explained"))
+
+
 def average_time_gaps_only(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Variant that keeps only readings with a successor: types whose
     vehicles have no gap at all drop out."""

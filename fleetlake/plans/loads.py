@@ -175,3 +175,43 @@ def save_report_snapshot(report: DataFrame, path: str, run_date: str) -> None:
     partitioned by run date; saving a date again replaces only its snapshot."""
     rows = report.withColumn("run_date", F.to_date(F.lit(run_date)))
     st.overwrite_partitions(rows, path, HISTORY_SCHEMA, ["run_date"])
+
+
+def compare_fact(stored: DataFrame, correct: DataFrame) -> DataFrame:
+    """Partitions in which two fact tables differ, with their row counts: rows
+    ``missing`` from the stored one, and ``surplus`` rows, each further copy
+    counting.  NULL equals NULL and NaN equals NaN."""
+    both = (stored.select(*schemas.FACT_COLUMNS, F.lit(1).alias("stored"), F.lit(0).alias("correct"))
+            .unionByName(correct.select(*schemas.FACT_COLUMNS, F.lit(0).alias("stored"), F.lit(1).alias("correct"))))
+    rows = both.groupBy(*schemas.FACT_COLUMNS).agg(F.sum("stored").alias("stored"), F.sum("correct").alias("correct"))
+    return (rows.groupBy(*schemas.SENSOR_PARTITIONS)
+            .agg(F.sum("stored").alias("stored_rows"), F.sum("correct").alias("correct_rows"),
+                 F.sum(F.greatest(F.col("correct") - F.col("stored"), F.lit(0))).alias("missing"),
+                 F.sum(F.greatest(F.col("stored") - F.col("correct"), F.lit(0))).alias("surplus"))
+            .where("missing > 0 or surplus > 0"))
+
+
+def repair_fact(spark: SparkSession, store: TableStore, correct: DataFrame) -> DataFrame:
+    """Make the stored fact table equal to ``correct`` by rewriting only the
+    partitions that differ; returns what :func:`compare_fact` found before.
+
+    A repair that stopped half way is finished by running it again, which then
+    lists the partitions that were still wrong.
+    """
+    found = compare_fact(read_sensor_table(spark, store), correct)
+    path = store.path("fact_repairs")
+    st.overwrite_table(found, path, found.schema)
+    found = st.read_curated(spark, path, found.schema)
+    wrong = found.where("correct_rows > 0").select(*[F.col(c).alias(f"_{c}") for c in schemas.SENSOR_PARTITIONS])
+    same = [correct[c].eqNullSafe(wrong[f"_{c}"]) for c in schemas.SENSOR_PARTITIONS]
+    st.overwrite_partitions(correct.join(wrong, same, "left_semi"), store.sensor_path, schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
+
+    # Partitions that should not exist: one statement each empties them.
+    gone = found.where("correct_rows = 0").select(*schemas.SENSOR_PARTITIONS).collect()
+    if gone:
+        name = st.bind_folder(spark, store, "sensor_data", schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
+        for days, vehicle_type in gone:
+            place = ", ".join(f"{c} = {'null' if v is None else repr(str(v))}" for c, v in (("days", days), ("vehicle_type", vehicle_type)))
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({place}) "
+                      "SELECT CAST(null AS string), CAST(null AS bigint), CAST(null AS double) WHERE false")
+    return found

@@ -18,6 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.keys import one_spelling
 from fleetlake.operators import cadence, curate, fleet
 from fleetlake.plans import loads
 from fleetlake.plans.reports import AVERAGE_TIME_BY_TYPE_SQL, CURRENT_ATTRIBUTES_SQL, FACT_ROWS_SQL
@@ -346,3 +347,84 @@ def register_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [
         spark.sql(f"SELECT '{key}' AS table_key, '{name}' AS table_name, count(*) AS row_count FROM {name}")
         for key, name in names.items()])
+
+
+REPAIR_FACT_TABLE_SQL = load_replay_sql(False) + f""",
+correct AS (SELECT DISTINCT r.vehicle_id, r."timestamp", r.sensor_value, {_DAY.format(t='r."timestamp"')} AS days,
+                   NULLIF(v.vehicle_type, '') AS vehicle_type
+            FROM sensor_readings r JOIN fleet_vehicles v ON r.vehicle_id = v.vehicle_id),
+n AS (SELECT vehicle_id, "timestamp", sensor_value, days, vehicle_type, sum(s) AS s, sum(c) AS c
+      FROM (SELECT *, 1 AS s, 0 AS c FROM ft2 UNION ALL SELECT *, 0, 1 FROM correct) GROUP BY ALL)
+SELECT days, vehicle_type, CAST(sum(s) AS BIGINT) AS stored_rows, CAST(sum(c) AS BIGINT) AS correct_rows,
+       CAST(sum(greatest(c - s, 0)) AS BIGINT) AS missing, CAST(sum(greatest(s - c, 0)) AS BIGINT) AS surplus
+FROM n GROUP BY days, vehicle_type HAVING sum(abs(s - c)) > 0
+"""
+
+
+def repair_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Compare the fact table that two default daily runs leave with all raw
+    data, rewrite the partitions that differ, and list them."""
+    readings, vehicles = _inputs(spark, tables_dir)
+    store = two_daily_loads(spark, tables_dir, idempotent=False, purpose="repair")
+    return loads.repair_fact(spark, store, curate.fact_rows(readings, vehicles))
+
+
+REMOVED_ACCOUNT = "acct-000-1"
+_KEPT = f"WHERE request_id NOT IN (SELECT request_id FROM page_totals WHERE account = '{REMOVED_ACCOUNT}')"
+REMOVE_ACCOUNT_SQL = f"""
+SELECT DISTINCT r.vehicle_id, r."timestamp", r.sensor_value, {_DAY.format(t='r."timestamp"')} AS days, NULLIF(v.vehicle_type, '') AS vehicle_type
+FROM (SELECT * FROM sensor_readings {_KEPT}) r JOIN (SELECT * FROM fleet_vehicles {_KEPT}) v ON r.vehicle_id = v.vehicle_id
+"""
+
+
+def remove_account_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load raw and curated tables into a store, then remove all that one
+    account delivered; returns the fact table that is left.
+
+    The raw tables go first, so a removal that stops and runs again still finds
+    what the curated tables should be.  What another account delivered too stays.
+    """
+    store = new_store(spark, "remove-account")
+    raw = {"raw_sensor_data": (tables.SENSOR_READINGS, schemas.LANDED_READING),
+           "raw_vehicles_data": (tables.FLEET_VEHICLES, schemas.LANDED_VEHICLE),
+           "landed_lines": (tables.LANDED_LINES, tables.read_table(spark, tables_dir, tables.LANDED_LINES).schema)}
+    for key, (name, schema) in raw.items():
+        st.create_table_if_absent(tables.read_table(spark, tables_dir, name), store.path(key), schema, [])
+    readings, vehicles = (st.read_curated(spark, store.path(key), raw[key][1]) for key in ("raw_sensor_data", "raw_vehicles_data"))
+    loads.create_vehicles(vehicles, store)
+    loads.create_sensor(readings, store)
+
+    gone = tables.read_table(spark, tables_dir, tables.PAGE_TOTALS).where(F.col("account") == REMOVED_ACCOUNT).select("request_id")
+    for key, (_, schema) in raw.items():
+        st.overwrite_table(st.read_curated(spark, store.path(key), schema).join(gone, "request_id", "left_anti"), store.path(key), schema)
+    readings, vehicles = (st.read_curated(spark, store.path(key), raw[key][1]) for key in ("raw_sensor_data", "raw_vehicles_data"))
+    st.overwrite_table(curate.distinct_vehicles(vehicles), store.vehicles_path, schemas.VEHICLES_TABLE, schemas.VEHICLES_PARTITIONS)
+    loads.repair_fact(spark, store, curate.fact_rows(readings, vehicles))
+    return loads.read_sensor_table(spark, store)
+
+
+def _unified(column: str) -> str:
+    return f"NULLIF(lower(trim({column}, ' ' || chr(9) || chr(10) || chr(13))), '')"
+
+
+UNIFY_SPELLINGS_SQL = f"""
+WITH v AS (SELECT DISTINCT {_unified('vehicle_id')} AS vehicle_id, {_unified('vehicle_type')} AS vehicle_type FROM fleet_vehicles),
+r AS (SELECT DISTINCT {_unified('vehicle_id')} AS vehicle_id, "timestamp", sensor_value, {_DAY.format(t='"timestamp"')} AS days
+      FROM sensor_readings WHERE sensor_value IS NOT NULL),
+g AS (SELECT r.vehicle_id, v.vehicle_type, CASE WHEN days IS NOT NULL THEN
+             lead("timestamp" // 1000) OVER (PARTITION BY days, r.vehicle_id, v.vehicle_type ORDER BY "timestamp", sensor_value)
+             - "timestamp" // 1000 END AS g
+      FROM r JOIN v ON r.vehicle_id = v.vehicle_id),
+p AS (SELECT vehicle_id, vehicle_type, count(*) AS n, avg(g) AS m FROM g GROUP BY ALL)
+SELECT vehicle_type, count(*) AS vehicles, CAST(sum(n) AS BIGINT) AS readings, avg(m) AS average_time FROM p GROUP BY vehicle_type
+"""
+
+
+def unify_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated tables with one spelling for each vehicle id and type, and per
+    type the fleet, its readings and its average time between measurements."""
+    readings, vehicles = _inputs(spark, tables_dir)
+    store = new_store(spark, "one-spelling")
+    loads.create_vehicles(vehicles.withColumns({c: one_spelling(c) for c in ("vehicle_id", "vehicle_type")}), store)
+    loads.create_sensor(readings.withColumn("vehicle_id", one_spelling("vehicle_id")), store)
+    return cadence.fleet_by_type(loads.read_sensor_table(spark, store))

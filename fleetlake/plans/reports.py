@@ -124,6 +124,24 @@ def average_time_by_type_gaps_only(spark: SparkSession, tables_dir: str) -> Data
     return cadence.average_time_gaps_only(readings, vehicles)
 
 
+CADENCE_CHANGES_SQL = "WITH" + FACT_ROWS_SQL + """,
+y AS (SELECT vehicle_id, days, avg(g) AS y
+      FROM (SELECT DISTINCT vehicle_id, days, "timestamp", sensor_value, seconds_to_next_measurement AS g FROM gaps WHERE days IS NOT NULL)
+      WHERE g IS NOT NULL GROUP BY vehicle_id, days),
+s AS (SELECT a.vehicle_id, a.days, count(*) AS n, avg(b.y) FILTER (WHERE b.days < a.days) AS m1, avg(b.y) FILTER (WHERE b.days >= a.days) AS m2,
+             var_pop(b.y) FILTER (WHERE b.days < a.days) * count(*) FILTER (WHERE b.days < a.days)
+             + var_pop(b.y) FILTER (WHERE b.days >= a.days) * count(*) FILTER (WHERE b.days >= a.days) AS e, var_pop(b.y) * count(*) AS t
+      FROM y a JOIN y b ON a.vehicle_id = b.vehicle_id GROUP BY a.vehicle_id, a.days HAVING count(*) FILTER (WHERE b.days < a.days) > 0)
+SELECT vehicle_id, n AS measured_days, days AS change_day, m1 AS mean_before, m2 AS mean_after, CASE WHEN t > 0 THEN 1 - e / t END AS explained
+FROM s QUALIFY row_number() OVER (PARTITION BY vehicle_id ORDER BY round(e / greatest(t, 1e-300), 10), days) = 1
+"""
+
+
+def cadence_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each vehicle, the day on which its measuring rhythm changed most lastingly."""
+    return cadence.cadence_changes(*_inputs(spark, tables_dir))
+
+
 AVERAGE_TIME_PER_DAY_SQL = "WITH" + FACT_ROWS_SQL + """,
 per_vehicle_day AS (
     SELECT days, vehicle_id, vehicle_type, avg(seconds_to_next_measurement) AS m

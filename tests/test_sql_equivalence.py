@@ -70,6 +70,9 @@ REPORT_CASES = [
     (ing.duplicate_task_messages, ing.DUPLICATE_TASKS_SQL),
     (ing.feed_volume_by_account, ing.FEED_VOLUME_SQL),
     (ing.land_raw_pages, ing.LAND_RAW_PAGES_SQL),
+    (rp.cadence_changes, rp.CADENCE_CHANGES_SQL),
+    (rf.unify_spellings, rf.UNIFY_SPELLINGS_SQL),
+    (rf.remove_account_data, rf.REMOVE_ACCOUNT_SQL),
     (dl.gap_trend_by_account, dl.GAP_TREND_SQL),
     (dl.late_vehicle_recovery, dl.LATE_VEHICLE_SQL),
     (dl.report_restatement, dl.REPORT_RESTATEMENT_SQL),
@@ -93,6 +96,7 @@ JOB_CASES = [
     (rf.report_history_append, rf.REPORT_HISTORY_SQL),
     (rf.average_time_incremental, rf.AVERAGE_TIME_INCREMENTAL_SQL),
     (rf.average_time_incremental_idempotent, rf.AVERAGE_TIME_INCREMENTAL_IDEMPOTENT_SQL),
+    (rf.repair_fact_table, rf.REPAIR_FACT_TABLE_SQL),
     (rf.sensor_data_current_type, rf.SENSOR_DATA_CURRENT_TYPE_SQL),
 ]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -203,6 +204,21 @@ def test_compaction_keeps_rows_and_the_name(spark):
     assert spark.sql(f"SELECT * FROM {name}").count() == len(before) + 1
 
 
+def test_repair_rewrites_only_wrong_partitions(spark):
+    day, other = dt.date(2026, 11, 5), dt.date(2026, 11, 6)
+    correct = [("a", 1, 1.0, day, "van"), ("b", 2, None, day, None), ("a", 3, float("nan"), other, "van")]
+    wrong = [correct[0]] * 3 + [correct[2], ("x", 9, 1.0, None, "it's"), ("x", 9, 1.0, other, None)]
+    store = TableStore(fresh_folder(spark, "repair"))
+    st.create_table_if_absent(spark.createDataFrame(wrong, schemas.SENSOR_TABLE), store.sensor_path, schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
+    untouched = glob.glob(os.path.join(_local(st.current_folder(spark, store.sensor_path)), f"days={other}", "vehicle_type=van", "*.parquet"))
+    rows = spark.createDataFrame(correct, schemas.SENSOR_TABLE)
+    found = {(r.days, r.vehicle_type): tuple(r)[2:] for r in loads.repair_fact(spark, store, rows).collect()}
+    assert found == {(day, "van"): (3, 1, 0, 2), (day, None): (0, 1, 1, 0), (None, "it's"): (1, 0, 0, 1), (other, None): (1, 0, 0, 1)}
+    assert rows_match(spark_rows(loads.read_sensor_table(spark, store)), spark_rows(rows))[0]
+    assert all(os.path.exists(f) for f in untouched) and untouched
+    assert loads.repair_fact(spark, store, rows).isEmpty()
+
+
 def test_a_create_that_stopped_half_way_is_built_again(spark):
     path, schema = fresh_folder(spark, "half"), schemas.RAW_VEHICLE
     rows = spark.createDataFrame([("a", "A", "van"), ("b", "B", "bus")], schema)
