@@ -194,6 +194,52 @@ def _gathered(sets: DataFrame) -> DataFrame:
     return sets.join(moved, "doc_id", "left").select("doc_id", target.alias("label"), "size", "shingles")
 
 
+def _known_elsewhere(sets: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents that may have a similar one in another
+    group: all but a fifth of their shingles occur in other groups.
+
+    Shingles are compared by part of the hash range and 32 bits, which may find
+    a few too many in other groups but never misses one.
+    """
+    total = sets.agg(F.sum("size")).first()[0] or 0
+    bits = max(3, math.ceil(total / _SHINGLES_PER_PART).bit_length())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("shingles")
+            sizes = np.diff(lists.offsets.to_numpy())
+            values = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            part = (values >> np.uint64(64 - bits)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            ends = np.cumsum(np.bincount(part, minlength=1 << bits)).tolist()
+            ids, labels = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "label"))
+            rows = []
+            for number, (a, b) in enumerate(zip([0, *ends], ends)):
+                if a < b:
+                    docs, counts = np.unique(owner[order[a:b]], return_counts=True)
+                    rows.append((number, ids[docs].tobytes(), labels[docs].tobytes(), counts.astype(np.uint32).tobytes(),
+                                 values[order[a:b]].astype(np.uint32).tobytes()))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["part", "docs", "labels", "counts", "values"])
+
+    def count(rows: pd.DataFrame) -> pd.DataFrame:
+        docs, labels = (np.frombuffer(b"".join(rows[c]), np.int64) for c in ("docs", "labels"))
+        owner = np.repeat(np.arange(len(docs)), np.frombuffer(b"".join(rows["counts"]), np.uint32))
+        values = np.frombuffer(b"".join(rows["values"]), np.uint32)
+        order = np.argsort(values)
+        values, owner = values[order], owner[order]
+        starts = np.flatnonzero(np.diff(values, prepend=values[0] + np.uint32(1)))
+        several = np.minimum.reduceat(labels[owner], starts) < np.maximum.reduceat(labels[owner], starts)
+        found = np.bincount(owner[np.repeat(several, np.diff(starts, append=len(values)))], minlength=len(docs))
+        return pd.DataFrame({"doc_id": docs, "known": found})
+
+    packed = sets.select("doc_id", "label", "shingles").mapInArrow(pack, "part long, docs binary, labels binary, counts binary, values binary")
+    known = packed.groupBy("part").applyInPandas(count, "doc_id long, known long").groupBy("doc_id").agg(F.sum("known").alias("known"))
+    return (sets.select("doc_id", "size").join(known, "doc_id").where(F.col("known") >= F.col("size") - _may_differ(F.col("size")))
+            .select("doc_id"))
+
+
 def _visits(sets: DataFrame) -> DataFrame:
     """``doc_id, label``: groups other than its own that a document must visit.
 
@@ -202,16 +248,16 @@ def _visits(sets: DataFrame) -> DataFrame:
     known to few groups.  Of two groups only the one with the larger label
     visits the other.
     """
-    tokens = sets.select("doc_id", "label", "size", F.explode("shingles").alias("token"))
-    several = (tokens.groupBy("token").agg(F.min("label").alias("least"), F.max("label").alias("most"))
-               .where("least < most").select("token"))
-    spread = stored(tokens.join(several, "token", "left_semi"), "spread-shingles")
-    groups = spread.select("token", "label").distinct()
-    known = groups.groupBy("token").agg(F.count("*").alias("groups"))
+    mine = stored(sets.join(_known_elsewhere(sets), "doc_id").select("doc_id", "label", "size", F.explode("shingles").alias("token")),
+                  "spread-shingles")
+    # Which group has which shingle; copies within a group are one entry.
+    matrix = sets.select("label", F.explode("shingles").alias("token")).distinct()
+    groups = stored(matrix.join(mine.select("token").distinct(), "token", "left_semi"), "shingle-groups")
+    known = groups.groupBy("token").agg(F.count("*").alias("groups")).where("groups > 1")
     # The shingles of the own group alone are rarer than all of these.
     document = Window.partitionBy("doc_id")
     rank = (F.row_number().over(document.orderBy("groups", "token")) + F.col("size") - F.count("*").over(document))
-    rare = spread.join(known, "token").withColumn("rank", rank).where(F.col("rank") <= _may_differ(F.col("size")) + 1)
+    rare = mine.join(known, "token").withColumn("rank", rank).where(F.col("rank") <= _may_differ(F.col("size")) + 1)
     return (rare.select("doc_id", "token", F.col("label").alias("own")).join(groups, "token")
             .where("label < own").select("doc_id", "label").distinct())
 
