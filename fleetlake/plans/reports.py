@@ -489,8 +489,7 @@ FROM s
 
 
 def vehicle_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Slowly changing history of each vehicle's name and type, valid from load date to load date.
-    Slowly changing history of each vehicle's name and type, valid from load date to load date."""
+    """Slowly changing history of each vehicle's name and type, valid from load date to load date."""
     return fleet.attribute_history(tables.fleet_vehicles(spark, tables_dir))
 
 
