@@ -167,7 +167,15 @@ def avg_gap_per_vehicle(raw_readings: DataFrame, vehicles: DataFrame) -> DataFra
 def average_time_per_day(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Per (days, vehicle_type): vehicles with a reading that day, and the
     unweighted mean over vehicles of their mean gap that day."""
-    stats = vehicle_day_stats(raw_readings, vehicles)
+    return _mean_per_day(vehicle_day_stats(raw_readings, vehicles))
+
+
+def average_time_per_day_from_fact(fact: DataFrame) -> DataFrame:
+    """:func:`average_time_per_day` over rows of the fact table."""
+    return _mean_per_day(_day_stats(measured(fact), ["days", "vehicle_id", "vehicle_type"]))
+
+
+def _mean_per_day(stats: DataFrame) -> DataFrame:
     mean = F.when(F.col("gaps") > 0, F.col("gap_sum") / F.col("gaps"))
     return (stats.groupBy("days", "vehicle_type")
             .agg(F.count(F.lit(1)).alias("vehicles"), F.avg(mean).alias("average_time")))

@@ -282,6 +282,13 @@ def ingest_landed_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.raw_readings_after_ingest(spark, readings, root)
 
 
+def landed_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields and types that landed lines really carry, to notice a changed
+    feed before it is loaded."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # the last of repeated keys counts, at any depth
+    return landing.field_inventory(_t(spark, tables_dir, tables.LANDED_LINES))
+
+
 def encode_json_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw reading as one JSON line with NULL fields written as null."""
     return landing.encode_readings(_t(spark, tables_dir, tables.SENSOR_READINGS))
