@@ -20,6 +20,17 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_names(df: DataFrame, *wanted: str) -> list[str]:
+    """The wanted column names, with underscores in front of those that ``df``
+    has already."""
+    taken, found = {c.lower() for c in df.columns}, []
+    for name in wanted:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
+
+
 def id_remainder(column: str, divisor: int) -> Column:
     """Stable fold number of an id: CRC-32 of its decimal text, modulo ``divisor``."""
     return F.crc32(F.col(column).cast("string")) % divisor

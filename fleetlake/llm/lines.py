@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import read_table, stored
+from fleetlake.llm.common import free_names, read_table, stored
 
 _SALTS = 32
 
@@ -75,14 +75,15 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     shared_chars = F.aggregate("shared", F.lit(0), lambda total, line: total + line["chars"])
     shared = pages.select("doc_id", "site", (2 * shared_chars <= F.col("page_chars")).alias("own"),
                           F.explode("shared.key").alias("key"))
+    key, gone, rest = free_names(docs, "id", "found", "kept")
     found = (_among(shared, widespread_keys(shared.where("own"), min_sites))
-             .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias("_found")))
-    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_found", F.xxhash64(bare(line))))
-    joined = (docs.join(found, docs["doc_id"] == found["_id"], "left")
-              .withColumn("_kept", F.when(F.col("_found").isNotNull(), kept)))
-    columns = [F.coalesce(F.array_join("_kept", "\n"), "text").alias("text") if c == "text" else F.col(c)
+             .groupBy(F.col("doc_id").alias(key)).agg(F.collect_set("key").alias(gone)))
+    kept = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(gone, F.xxhash64(bare(line))))
+    joined = (docs.join(found, docs["doc_id"] == found[key], "left")
+              .withColumn(rest, F.when(F.col(gone).isNotNull(), kept)))
+    columns = [F.coalesce(F.array_join(rest, "\n"), "text").alias("text") if c == "text" else F.col(c)
                for c in docs.columns if c != "lines_removed"]
-    removed = F.coalesce(F.size(F.split("text", "\n")) - F.when(F.col("_kept").isNotNull(), F.size("_kept")), F.lit(0))
+    removed = F.coalesce(F.size(F.split("text", "\n")) - F.when(F.col(rest).isNotNull(), F.size(rest)), F.lit(0))
     return joined.select(*columns, removed.alias("lines_removed"))
 
 

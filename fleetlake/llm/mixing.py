@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from fleetlake.llm.common import read_table
+from fleetlake.llm.common import free_names, read_table, stored
 
 WEIGHTS = (3, 1, 2)
 
@@ -58,14 +58,21 @@ def plan_mix(docs: DataFrame, seed: int = 0, share: float = 1.5, max_repeats: fl
     row.  Documents without words are never taken.  Equal seeds give equal
     mixes; repeated rows are separate documents.
     """
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))
+    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
     # Running numbers without one task per source: count the documents of each
-    # size (and hash piece of it), sum the counts up, and number within pieces.
+    # size and of each hash piece of it.  Sum the counts up over the sizes of a
+    # source, which do not grow with the input, then over the pieces of a size,
+    # and number the documents within a piece.
     pieces = max(1, -(-sized.count() // rows_per_piece))
     sized = sized.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.lit(pieces)).cast("int"))
     counts = sized.groupBy("source", "size", "piece").agg(F.count("*").alias("rows"))
-    running = Window.partitionBy("source").orderBy("size", "piece")
-    offsets = counts.select("source", "size", "piece", (F.sum("rows").over(running) - F.col("rows")).alias("before"))
+    smaller = counts.groupBy("source", "size").agg(F.sum("rows").alias("rows")).select(
+        F.col("source").alias("of"), F.col("size").alias("than"),
+        (F.sum("rows").over(Window.partitionBy("source").orderBy("size")) - F.col("rows")).alias("smaller"))
+    earlier = F.sum("rows").over(Window.partitionBy("source", "size").orderBy("piece")) - F.col("rows")
+    offsets = (counts.withColumn("earlier", earlier)
+               .join(smaller, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("than")))
+               .select("source", "size", "piece", (F.col("smaller") + F.col("earlier")).alias("before")))
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), share, max_repeats)
     plan = offsets.join(F.broadcast(targets), offsets["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     own, other = sized.alias("own"), plan.alias("other")
@@ -83,9 +90,10 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mixed documents themselves: every row as often as planned, with all
     its columns.  ``doc_id`` tells documents apart; rows that share one are
     taken as often as the first of them by plan."""
-    plan = plan_mix(docs, seed).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    return (docs.join(plan, docs["doc_id"] == plan["_id"])
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*docs.columns))
+    key, copies, copy = free_names(docs, "id", "copies", "copy")
+    plan = plan_mix(docs, seed).where("copies > 0").groupBy(F.col("doc_id").alias(key)).agg(F.max("copies").alias(copies))
+    return (docs.join(plan, docs["doc_id"] == plan[key])
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns))
 
 
 def mix_of_documents(spark: SparkSession, folder: str) -> DataFrame:

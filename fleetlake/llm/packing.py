@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import read_table, stored
+from fleetlake.llm.common import free_names, read_table, stored
 from fleetlake.llm.tokens import document_tokens, text_encoder, vocabulary
 
 SEQUENCE_TOKENS = 1024
@@ -101,7 +101,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, rows_per_region: in
     No sequence holds more than ``capacity`` tokens, and its pieces follow each
     other without gaps.  Full pieces make a sequence each.  ``length`` must be
     from 1 to ``capacity``; repeated rows are packed as often as they come.
+    Other columns may have any names but those of the two added.
     """
+    working = ["region", "island", "copy", "own", "guest", "elites", "at", "last"]
+    clashing = [c for c in pieces.columns if c.lower() in working]
+    if clashing:
+        other = dict(zip(clashing, free_names(pieces, *clashing)))
+        packed = pack(pieces.withColumnsRenamed(other), capacity, rows_per_region, islands, epochs)
+        return packed.withColumnsRenamed({new: old for old, new in other.items()})
     partial = pieces.where(F.col("length") < capacity)
     regions = max(1, -(-partial.count() // rows_per_region))
     columns = pieces.columns

@@ -35,7 +35,6 @@ al como con de del el en es las lo los no para por se su una y
 """.split())
 
 _WORD = re.compile(r"\w+")
-_CHARS_PER_SIGNATURE = 8
 
 
 def signatures(text: str | None, chain: int = 2, anchors: frozenset[str] = ANCHORS) -> np.ndarray:

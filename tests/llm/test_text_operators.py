@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fleetlake.llm import language, lines, mixing, neighbours, packing, repeats, similar, spots, tokens, toxicity
@@ -84,6 +85,8 @@ def test_fingerprints_follow_the_next_document(docs, nothing, rows):
         got = found[row[0]]
         assert got.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest() and got.n_chars == len(text)
         assert got.near_edited == spots.jaccard(spots.signatures(text), spots.signatures(edited))
+        own, following = (set(spots.signatures(t).tolist()) for t in (text, after[1]))
+        assert got.near_next == (len(own & following) / len(own | following) if own | following else 1)
     assert spots.fingerprint_stability(nothing).isEmpty()
 
 
@@ -235,6 +238,14 @@ def test_packing_is_complete_and_gapless(docs, nothing, rows):
     assert (sums.cumsum() - got["length"] == got["offset"]).all() and sums.sum().max() <= 1024
     assert got["doc_id"].nunique() == len(rows)
     assert len(sums) <= -(-got["length"].sum() // 1024) + 1
+    tokenizer = Tokenizer.from_str(tokens.vocabulary())
+    pieces = {key: part.sort_values("piece") for key, part in got.groupby("doc_id")}
+    for doc_id, text, *_ in rows:
+        ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], dtype="<u4")
+        part = pieces[doc_id]
+        assert part["piece"].tolist() == list(range(-(-len(ids) // 1024))) and part["length"].sum() == len(ids)
+        assert part["start"].tolist() == [0, *part["length"].cumsum()[:-1]] and (part["length"][1:] == 1024).all()
+        assert part["ids_crc32"].tolist() == [zlib.crc32(ids[s:s + n].tobytes()) for s, n in zip(part["start"], part["length"])]
     assert packing.pack_documents(nothing).isEmpty()
 
 
@@ -287,6 +298,41 @@ def test_mix_meets_targets(spark, docs, nothing, rows):
     assert mixing.plan_mix(nothing).isEmpty()
 
 
+@pytest.mark.parametrize("rows_per_piece", [100_000, 7])
+def test_mix_emits_one_copy_for_each_boundary(spark, rows_per_piece):
+    rng = random.Random(15)
+    table = [(i, " ".join(["word"] * rng.choice([0, 3, 3, 3, rng.randint(1, 60)])), rng.choice(["a", "a", "b", None])) for i in range(900)]
+    docs = spark.createDataFrame(table, "doc_id long, text string, source string")
+    plan = mixing.plan_mix(docs, rows_per_piece=rows_per_piece).toPandas()
+    assert sorted(plan["doc_id"]) == list(range(900))
+    for _, part in plan.groupby("source", dropna=False):
+        expected = part["target"].iloc[0] / part["source_size"].iloc[0]
+        taken = (part["size"] * part["copies"]).sum()
+        assert part["source_size"].iloc[0] == part["size"].sum()
+        assert abs(taken - part["target"].iloc[0]) <= 2 * part["size"].max()
+        # Up to any size, the copies so far are the documents so far times the expectation.
+        by_size = part[part["size"] > 0].groupby("size")["copies"].agg(["sum", "count"]).cumsum()
+        assert ((by_size["sum"] - by_size["count"] * expected).abs() < 2).all()
+
+
+def test_columns_may_have_any_name(spark, docs, rows):
+    names = ["_id", "id", "found", "_found", "kept", "copies", "_copies", "copy", "_copy", "size", "piece"]
+    wide = docs.select("*", *[F.lit(name).alias(name) for name in names])
+
+    def others(df):
+        return {tuple(r) for r in df.select(*names).distinct().collect()}
+
+    cleaned, mixed = lines.remove_boilerplate(wide), mixing.mix(wide)
+    assert cleaned.columns == [*wide.columns, "lines_removed"] and cleaned.count() == len(rows)
+    assert mixed.columns == wide.columns and mixed.count() == mixing.mix(docs).count()
+    assert others(cleaned) == others(mixed) == {tuple(names)}
+    pieces = spark.createDataFrame([(i, 0, 300, "r", i, "c", "o", "g") for i in range(9)],
+                                   "doc_id long, piece int, length long, region string, island long, copy string, own string, _own string")
+    packed = packing.pack(pieces)
+    assert packed.columns == [*pieces.columns, "sequence_id", "offset"]
+    assert sorted(map(tuple, packed.select(*pieces.columns).collect())) == sorted(map(tuple, pieces.collect()))
+
+
 def test_neighbours_by_recall(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(600, 16))
