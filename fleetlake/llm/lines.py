@@ -68,7 +68,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     stay, with ``lines_removed`` added at the end (it replaces a column of that
     name); so do blank lines, and null and empty texts.
     """
-    lines = _lines(docs)
+    lines = stored(_lines(docs), "lines")
     pages = stored(_among(lines, widespread_keys(lines, min_sites)).groupBy("doc_id", "site")
                    .agg(F.max("page_chars").alias("page_chars"), F.collect_set(F.struct("key", "chars")).alias("shared")),
                    "shared-lines")
