@@ -11,7 +11,7 @@ number is the row count minus one.  Averages are therefore plain aggregations
 that Spark combines map-side, which keeps a vehicle with a huge share of
 readings from landing in one task.  Per-row outputs (the gaps themselves,
 alerts, percentiles) use :mod:`fleetlake.operators.sequence`, which windows over
-one hour of a group at a time.
+one day of a vehicle at a time.
 """
 
 from __future__ import annotations

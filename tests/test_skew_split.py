@@ -104,3 +104,16 @@ def test_absurd_timestamps_do_not_fail(spark):
     hours = values.hourly_resample(r).collect()
     assert sorted(h.n for h in hours if h.hour_start is not None) == [2]
     assert sum(1 for h in hours if h.hour_start is None) == 2
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_neighbors_read_and_sort_their_rows_once(spark):
+    df = spark.range(100).select((F.col("id") % 3).alias("g"), F.col("id").alias("t"))
+    once = sequence.with_neighbor(df, ["g"], ["t"], ["t"], "next")
+    twice = sequence.with_neighbor(once, ["g"], ["t"], ["next_t"], "prev", "p_")
+    for found in (once, twice):
+        assert _plan(found).count("Range (") == 1
+        assert _plan(found).count("Exchange hashpartitioning") == 1
