@@ -16,7 +16,7 @@ one day of a vehicle at a time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.time import epoch_seconds
@@ -262,18 +262,22 @@ def long_gap_alerts(gaps: DataFrame, threshold_seconds: int = 3600) -> DataFrame
                     F.col(GAP).alias("gap_seconds")))
 
 
+def median_gap() -> Column:
+    """Aggregate: the nearest-rank median gap.  Gaps are counted by value, of
+    which a vehicle has at most 86,400."""
+    return F.expr(f"percentile_disc(0.5) within group (order by {GAP})").cast("long")
+
+
 def gap_outliers_per_vehicle(gaps: DataFrame, factor: int = 10) -> DataFrame:
     """Gaps longer than ``factor`` times the vehicle's nearest-rank median
-    gap, for vehicles whose median is above zero.  The median comes from a
-    per-vehicle histogram of gap values (bounded per vehicle)."""
+    gap, for vehicles whose median is above zero."""
     keys = ["vehicle_id", "vehicle_type"]
-    med = nearest_rank(gap_histogram_values(gaps, keys), keys, GAP, "_n", {"median_gap": 50})
-    med = med.where(F.col("median_gap") > 0).select(*keys, F.col("median_gap").cast("long"))
     g = gaps.where(F.col(GAP).isNotNull())
-    joined = g.join(med, on=[g[k].eqNullSafe(med[k]) for k in keys], how="inner")
-    return (joined.where(g[GAP] > F.lit(factor) * med["median_gap"])
-            .select(g["vehicle_id"], g["vehicle_type"], g["days"], g["timestamp"],
-                    g[GAP].alias("gap_seconds"), med["median_gap"]))
+    med = (g.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(median_gap().alias("median_gap"))
+           .where("median_gap > 0"))
+    joined = g.join(med, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return (joined.where(F.col(GAP) > F.lit(factor) * F.col("median_gap"))
+            .select(*keys, "days", "timestamp", F.col(GAP).alias("gap_seconds"), "median_gap"))
 
 
 # --------------------------------------------------------------------------

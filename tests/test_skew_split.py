@@ -117,3 +117,13 @@ def test_neighbors_read_and_sort_their_rows_once(spark):
     for found in (once, twice):
         assert _plan(found).count("Range (") == 1
         assert _plan(found).count("Exchange hashpartitioning") == 1
+
+
+def test_medians_need_no_histogram(spark):
+    # Made-up gaps: an even number of them, many equal, and a vehicle without a type.
+    rows = [("a", "t", g) for g in (1, 1, 5, 5, 90, 900)] + [("b", None, g) for g in (3, None, 31)] + [("z", "t", 0)] * 3
+    gaps = spark.createDataFrame(rows, f"vehicle_id string, vehicle_type string, {cadence.GAP} long").withColumns(
+        {"days": F.lit("2026-11-01").cast("date"), "timestamp": F.lit(1000).cast("long")})
+    out = cadence.gap_outliers_per_vehicle(gaps)
+    assert {(r.vehicle_id, r.gap_seconds, r.median_gap) for r in out.collect()} == {("a", 90, 5), ("a", 900, 5), ("b", 31, 3)}
+    assert "Window" not in _plan(out)
