@@ -40,15 +40,8 @@ from fleetlake.session import fresh_folder
 def cadence_features(gaps: DataFrame) -> DataFrame:
     """Per (vehicle, type) with at least one gap: f1 = ln(1 + mean gap) and
     f2 = ln(1 + nearest-rank median gap)."""
-    keys = ["vehicle_id", "vehicle_type"]
-    hist = cadence.gap_histogram_values(gaps, keys)
-    med = cadence.nearest_rank(hist, keys, GAP, "_n", {"p50": 50})
-    mean = (gaps.where(F.col(GAP).isNotNull()).groupBy(*keys)
-            .agg(F.avg(GAP).alias("_mean")))
-    j = mean.join(med, [mean[k].eqNullSafe(med[k]) for k in keys]).select(
-        mean["vehicle_id"], mean["vehicle_type"], F.log1p("_mean").alias("f1"),
-        F.log1p(F.col("p50").cast("double")).alias("f2"))
-    return j
+    return (gaps.where(F.col(GAP).isNotNull()).groupBy("vehicle_id", "vehicle_type")
+            .agg(F.log1p(F.avg(GAP)).alias("f1"), F.log1p(cadence.median_gap().cast("double")).alias("f2")))
 
 
 def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:

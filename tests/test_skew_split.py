@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from table_checks import assert_same, spark_rows, rows_match
-from fleetlake.operators import cadence, curate, sequence, values
+from fleetlake.operators import cadence, curate, models, sequence, values
 from fleetlake.plans import reports
 from fleetlake.sources import tables
 
@@ -127,3 +127,6 @@ def test_medians_need_no_histogram(spark):
     out = cadence.gap_outliers_per_vehicle(gaps)
     assert {(r.vehicle_id, r.gap_seconds, r.median_gap) for r in out.collect()} == {("a", 90, 5), ("a", 900, 5), ("b", 31, 3)}
     assert "Window" not in _plan(out)
+    features = models.cadence_features(gaps)
+    assert {(r.vehicle_id, round(math.expm1(r.f2))) for r in features.collect()} == {("a", 5), ("b", 3), ("z", 0)}
+    assert "Join" not in _plan(features)
