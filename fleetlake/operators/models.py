@@ -143,10 +143,9 @@ def anomaly_scores(gaps: DataFrame) -> DataFrame:
     keys = ["vehicle_id", "vehicle_type"]
     v = F.col("sensor_value")
     r = gaps.where(v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(math.inf)))
-    r = r.withColumn("_lgap", F.log1p(GAP))
     stats = (r.groupBy(*keys)
              .agg(F.percentile_approx("sensor_value", [0.25, 0.5, 0.75], 1000).alias("_qv"),
-                  F.percentile_approx("_lgap", [0.25, 0.5, 0.75], 1000).alias("_qg")))
+                  F.percentile_approx(F.log1p(GAP), [0.25, 0.5, 0.75], 1000).alias("_qg")))
     # A vehicle that always reports the same has no spread of its own; the
     # usual spread among vehicles of its type then says what is far.
     typical = (stats.groupBy(F.col("vehicle_type").alias("_type"))
@@ -162,7 +161,7 @@ def anomaly_scores(gaps: DataFrame) -> DataFrame:
         return (x - F.col(q)[1]) / spread
 
     zv = z(F.col("sensor_value"), "_qv")
-    zg = z(F.col("_lgap"), "_qg")
+    zg = z(F.log1p(GAP), "_qg")
     previous = F.when(F.abs("prev_value") < F.lit(math.inf), F.col("prev_value"))  # neither NaN nor infinite
     zd = z(F.col("sensor_value") - previous + F.col("_qv")[1], "_qv")
     parts = [F.coalesce(zv * zv, F.lit(0.0)), F.coalesce(zg * zg, F.lit(0.0)), F.coalesce(zd * zd, F.lit(0.0))]
