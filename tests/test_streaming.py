@@ -205,3 +205,22 @@ def test_live_report_restart_matches_batch(spark):
     want = cadence.average_time_by_type(spark.createDataFrame(rows, schemas.LANDED_READING), vehicles)
     ok, msg = rows_match(spark_rows(report), spark_rows(want))
     assert ok, msg
+
+
+def test_a_batch_reads_its_readings_once(spark, tmp_path):
+    # Made-up readings of one vehicle, in two batches of the same day.
+    paths = [f"{tmp_path}/{name}" for name in ("vehicles", "fact", "unmatched")]
+    vehicles = spark.createDataFrame([("a", "n", "truck")], "vehicle_id string, vehicle_name string, vehicle_type string")
+    st.create_table_if_absent(vehicles, paths[0], schemas.VEHICLES_TABLE, schemas.VEHICLES_PARTITIONS)
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    for epoch in (0, 1):
+        rows = spark.range(10).select(F.lit("a").alias("vehicle_id"), (F.col("id") * 1000 + epoch).alias("timestamp"),
+                                      F.udf(read, "double")(F.col("id").cast("double")).alias("sensor_value"))
+        curation.curate_readings(spark, rows, *paths, epoch)
+    assert st.read_curated(spark, paths[1], schemas.SENSOR_TABLE).count() == 20
+    assert reads.value == 20
