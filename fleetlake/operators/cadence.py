@@ -16,11 +16,14 @@ one day of a vehicle at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.time import epoch_seconds
+from fleetlake.functions.time import epoch_seconds, floor_div
 from fleetlake.operators import curate, sequence
+from fleetlake.sources.schemas import READING_COLUMNS
 
 GAP = "seconds_to_next_measurement"
 GROUP = ["days", "vehicle_id", "vehicle_type"]
@@ -185,15 +188,16 @@ def _mean_per_day(stats: DataFrame) -> DataFrame:
 # Per-row path: gaps of individual readings.
 # --------------------------------------------------------------------------
 
-def measurement_gaps(fact: DataFrame) -> DataFrame:
-    """One row per measured fact row with ``seconds_to_next_measurement``."""
-    k = measured(fact).select("vehicle_id", "vehicle_type", "days", "timestamp", "sensor_value")
+def measurement_gaps(fact: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per measured fact row with ``seconds_to_next_measurement``, and
+    the columns of ``fact`` named in ``keep``."""
+    k = measured(fact).select("vehicle_id", "vehicle_type", "days", "timestamp", "sensor_value", *keep)
     nxt = sequence.with_neighbor(k, GROUP, ["timestamp", "sensor_value"], ["timestamp"])
     # A reading without a calendar day (no timestamp, or one outside the
     # representable span) has no gap, as in the aggregate path.
     gap = F.when(F.col("days").isNotNull(), epoch_seconds("next_timestamp") - epoch_seconds("timestamp"))
     return nxt.select("vehicle_id", "vehicle_type", "days", "timestamp", "sensor_value",
-                      "next_timestamp", gap.cast("long").alias(GAP))
+                      "next_timestamp", gap.cast("long").alias(GAP), *keep)
 
 
 def nearest_rank(hist: DataFrame, keys: list[str], value: str, count: str,
@@ -284,32 +288,28 @@ def gap_outliers_per_vehicle(gaps: DataFrame, factor: int = 10) -> DataFrame:
 # Sessions: runs of readings without a silence longer than a threshold.
 # --------------------------------------------------------------------------
 
-def sessions(readings: DataFrame, silence_ms: int = SESSION_SILENCE_MS, count_col: str = "readings") -> DataFrame:
+def sessions(readings: DataFrame, silence_ms: int = SESSION_SILENCE_MS, count_col: str = "readings", repeats: bool = True) -> DataFrame:
     """Per vehicle, activity sessions: a new session starts at the first
     reading and wherever the previous reading is more than ``silence_ms``
     earlier.  ``readings`` has vehicle_id, timestamp, sensor_value (rows are
-    counted as given).  Returns vehicle_id, session_start, session_end,
+    counted as given; without ``repeats``, equal ones once).  Returns vehicle_id, session_start, session_end,
     ``count_col`` and measured (rows with a value).
 
-    Readings are first gathered into runs within each hour; only these few
-    runs of a vehicle meet in one window, which joins them across hours.
+    Readings less than ``silence_ms`` apart share a session whatever lies between
+    them, so each stretch of that length is summed up by a plain aggregation;
+    only these totals meet in a window, which joins them where they touch.
     """
-    def starts(time: str, previous_end: F.Column) -> F.Column:
-        return F.when(previous_end.isNull() | (F.col(time) - previous_end > silence_ms), F.col(time))
-
-    r = (readings.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
-         .withColumn(sequence.SLICE, sequence.time_slice("timestamp")))
-    hour = Window.partitionBy("vehicle_id", sequence.SLICE).orderBy("timestamp")
-    so_far = hour.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    runs = (r.withColumn("_start", starts("timestamp", F.lag("timestamp").over(hour)))
-            .withColumn("_run", F.max("_start").over(so_far))
-            .groupBy("vehicle_id", sequence.SLICE, "_run")
-            .agg(F.max("timestamp").alias("_end"), F.count(F.lit(1)).alias("_rows"),
-                 F.count("sensor_value").alias("_measured")))
-    vehicle = Window.partitionBy("vehicle_id").orderBy("_run")
-    return (runs.withColumn("_start", starts("_run", F.lag("_end").over(vehicle)))
+    rows = sequence.spread(readings.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+                           .select(*READING_COLUMNS, floor_div("timestamp", max(silence_ms, 1)).alias("_stretch")), "vehicle_id", "_stretch")
+    totals = ((rows if repeats else rows.distinct()).groupBy("vehicle_id", "_stretch")
+              .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_rows"),
+                   F.count("sensor_value").alias("_measured")).drop("_stretch"))
+    totals = sequence.spread(totals, "vehicle_id")
+    vehicle = Window.partitionBy("vehicle_id").orderBy("_first")
+    before = F.lag("_last").over(vehicle)
+    return (totals.withColumn("_start", F.when(before.isNull() | (F.col("_first") - before > silence_ms), F.col("_first")))
             .withColumn("session_start", F.max("_start").over(
                 vehicle.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
             .groupBy("vehicle_id", "session_start")
-            .agg(F.max("_end").alias("session_end"), F.sum("_rows").alias(count_col),
+            .agg(F.max("_last").alias("session_end"), F.sum("_rows").alias(count_col),
                  F.sum("_measured").alias("measured")))

@@ -311,8 +311,7 @@ FROM s GROUP BY vehicle_id, sid
 
 def measurement_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vehicle, activity sessions separated by silences over 30 minutes."""
-    distinct = curate.distinct_readings(tables.sensor_readings(spark, tables_dir))
-    return cadence.sessions(distinct).select(
+    return cadence.sessions(tables.sensor_readings(spark, tables_dir), repeats=False).select(
         "vehicle_id", "session_start", "session_end", "readings", "measured")
 
 

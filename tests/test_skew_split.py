@@ -130,3 +130,14 @@ def test_medians_need_no_histogram(spark):
     features = models.cadence_features(gaps)
     assert {(r.vehicle_id, round(math.expm1(r.f2))) for r in features.collect()} == {("a", 5), ("b", 3), ("z", 0)}
     assert "Join" not in _plan(features)
+
+
+def test_sessions_window_over_totals_not_readings(spark):
+    # Made-up readings: silences of exactly the limit and one millisecond more, around zero.
+    times = [-1_800_000, -1, 0, 0, 1_800_000, 3_600_001, 3_600_002]
+    readings = spark.createDataFrame([("a", t, None if t == 0 else 1.0) for t in times], "vehicle_id string, timestamp long, sensor_value double")
+    out = cadence.sessions(readings)
+    assert {(r.session_start, r.session_end, r.readings, r.measured) for r in out.collect()} == {
+        (-1_800_000, 1_800_000, 5, 3), (3_600_001, 3_600_002, 2, 2)}
+    initial = _plan(out).split("Initial Plan")[-1]
+    assert initial.rfind("HashAggregate") > initial.rfind("Window [")  # the scan feeds an aggregation, never a window
