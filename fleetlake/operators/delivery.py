@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import blank_as_null
 from fleetlake.functions.time import day_start_ms, utc_day, utc_day_of_seconds
-from fleetlake.operators import cadence, curate, fleet, pages
+from fleetlake.operators import cadence, curate, fleet, pages, sequence
 from fleetlake.sources.schemas import READING_COLUMNS
 
 _MINUTE_MS = 60_000
@@ -21,24 +21,23 @@ def gap_trend_by_account(raw_readings: DataFrame, vehicles: DataFrame, page_tota
     A reading's gap counts for everyone who delivered the reading, whoever
     delivered the next one.
     """
-    known = vehicles.select("vehicle_id").distinct()
-    readings = cadence.measured(curate.with_days(curate.distinct_readings(raw_readings))).join(known, "vehicle_id", "left_semi")
-    gaps = (cadence.measurement_gaps(readings.withColumn("vehicle_type", F.lit(None).cast("string")))
-            .select(*[F.col(c).alias(f"_{c}") for c in READING_COLUMNS], F.col(cadence.GAP).alias("gap")))
-    delivered = (cadence.measured(raw_readings).join(page_totals.select("request_id", "account"), "request_id")
-                 .select(*READING_COLUMNS, "load_date", "account").distinct())
-    same = [delivered["vehicle_id"] == gaps["_vehicle_id"], delivered["timestamp"].eqNullSafe(gaps["_timestamp"]),
-            delivered["sensor_value"] == gaps["_sensor_value"]]
-    rows = delivered.join(gaps, same).select(*READING_COLUMNS, "load_date", "account", "gap")
-
-    def trend(rows: DataFrame, *keys: str) -> DataFrame:
-        per_vehicle = rows.groupBy(*keys, "vehicle_id").agg(F.avg("gap").alias("mean"), F.count("gap").alias("gaps"))
-        return per_vehicle.groupBy(*keys).agg(F.count("*").alias("vehicles"), F.sum("gaps").alias("gaps"), F.avg("mean").alias("average_time"))
-
-    whole = (trend(rows.drop("account").groupBy(*READING_COLUMNS, "load_date").agg(F.first("gap").alias("gap")), "load_date")
-             .select("load_date", F.col("average_time").alias("fleet_average_time")))
-    return trend(rows, "account", "load_date").join(whole, "load_date").select(
-        "account", "load_date", "vehicles", "gaps", "average_time", "fleet_average_time")
+    delivery = F.when(F.col("asked"), F.struct("load_date", "account", F.lit(False).alias("fleet")))
+    raw = (cadence.measured(curate.with_days(raw_readings)).where("vehicle_id is not null")
+           .join(page_totals.select("request_id", "account", F.lit(True).alias("asked")), "request_id", "left"))
+    # Repeats and gaps both stay within a vehicle's day, so one shuffle serves them.
+    readings = (sequence.spread(raw.select(*READING_COLUMNS, "days", delivery.alias("delivery")), "vehicle_id", "days")
+                .groupBy("days", *READING_COLUMNS).agg(F.collect_set("delivery").alias("deliveries")))
+    gaps = cadence.measurement_gaps(readings.withColumn("vehicle_type", F.lit(None).cast("string")), ["deliveries"])
+    dates = F.array_distinct(F.transform("deliveries", lambda d: F.struct(
+        d["load_date"].alias("load_date"), F.lit(None).cast("string").alias("account"), F.lit(True).alias("fleet"))))
+    keys = ["fleet", "account", "load_date"]
+    per_vehicle = (gaps.select("vehicle_id", F.col(cadence.GAP).alias("gap"), F.inline(F.concat("deliveries", dates)))
+                   .groupBy(*keys, "vehicle_id").agg(F.avg("gap").alias("mean"), F.count("gap").alias("gaps"))
+                   .join(vehicles.select("vehicle_id").distinct(), "vehicle_id", "left_semi"))
+    trend = per_vehicle.groupBy(*keys).agg(F.count("*").alias("vehicles"), F.sum("gaps").alias("gaps"), F.avg("mean").alias("average_time"))
+    whole = F.max(F.when(F.col("fleet"), F.col("average_time"))).over(Window.partitionBy("load_date"))
+    return (trend.withColumn("fleet_average_time", whole).where("not fleet and load_date is not null")
+            .select("account", "load_date", "vehicles", "gaps", "average_time", "fleet_average_time"))
 
 
 def late_vehicle_recovery(raw_readings: DataFrame, raw_vehicles: DataFrame) -> DataFrame:

@@ -45,3 +45,21 @@ def test_a_repeated_request_completes_a_window(spark):
                                      "request_id long, page int, attempt int, started_at timestamp, status string, rows_returned int, error string")
     got = {r.account: r.complete for r in delivery.sensor_windows(totals, attempts).collect()}
     assert got == {"a": True, "b": False, "c": True}
+
+
+def _scans_of_readings(df) -> int:
+    plan = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    return sum("ExistingRDD" in line and "sensor_value" in line for line in plan.splitlines())
+
+
+def test_the_gap_trend_reads_readings_once(spark):
+    # Made-up readings: accounts a and b both delivered the first; nobody asked for request 9.
+    day = 1_793_577_600_000
+    rows = [("v", day, 1.0, 1), ("v", day, 1.0, 2), ("v", day + 10_000, 1.0, 9), ("v", day + 40_000, 1.0, 1), ("x", day, 1.0, 1), (None, day, 1.0, 1)]
+    load = dt.date(2026, 11, 3)
+    readings = spark.createDataFrame([(v, t, x, load, r, 1) for v, t, x, r in rows], schemas.LANDED_READING)
+    vehicles = spark.createDataFrame([("v", "V", "van")], schemas.RAW_VEHICLE)
+    totals = spark.createDataFrame([(1, "a"), (2, "b")], "request_id long, account string")
+    out = delivery.gap_trend_by_account(readings, vehicles, totals)
+    assert {tuple(r) for r in out.collect()} == {("a", load, 1, 1, 10.0, 10.0), ("b", load, 1, 1, 10.0, 10.0)}
+    assert _scans_of_readings(out) == 1
