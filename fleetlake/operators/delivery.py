@@ -7,12 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import blank_as_null
-from fleetlake.functions.time import day_start_ms, utc_day, utc_day_of_seconds
+from fleetlake.functions.time import day_start_ms, epoch_seconds, floor_div, utc_day, utc_day_of_seconds
 from fleetlake.operators import cadence, curate, fleet, pages, sequence
 from fleetlake.sources.schemas import READING_COLUMNS
 
-_MINUTE_MS = 60_000
-
 
 def gap_trend_by_account(raw_readings: DataFrame, vehicles: DataFrame, page_totals: DataFrame) -> DataFrame:
     """Per account and load date: vehicles, gaps and the mean over vehicles of
@@ -109,24 +107,25 @@ def peak_active_vehicles(raw_readings: DataFrame) -> DataFrame:
     """Per UTC day, the most vehicles active in one millisecond, and the first
     such millisecond.
 
-    Starts and ends are summed by millisecond and then followed minute by
-    minute: one window over the minutes' totals says how many vehicles are active
-    as each minute begins, and no other window is longer than a minute.
+    Starts and ends are summed by millisecond and then followed within each
+    minute, which gives its peak above the number of vehicles active as it
+    begins.  That number comes from one window over the minutes' totals.
     """
-    sessions = cadence.sessions(curate.distinct_readings(raw_readings))
+    sessions = cadence.sessions(raw_readings, repeats=False)
     first, last = utc_day("session_start"), utc_day("session_end")
-    midnights = (sessions.select(first.alias("a"), last.alias("b")).where("a < b").distinct()
-                 .select(F.explode(F.sequence(F.date_add("a", 1), F.col("b"))).alias("day")).distinct()
-                 .select(day_start_ms("day").alias("ms"), F.lit(0).alias("change")))
+    # A session that passes midnight makes a day's first millisecond a candidate.
+    midnights = F.when(first < last, F.transform(F.sequence(F.date_add(first, 1), last),
+                                                 lambda day: F.struct(day_start_ms(day).alias("ms"), F.lit(0).alias("change"))))
     ends = F.array(F.struct(F.col("session_start").alias("ms"), F.lit(1).alias("change")),
                    F.struct((F.col("session_end") + 1).alias("ms"), F.lit(-1).alias("change")))
-    changes = (sessions.select(F.inline(ends)).union(midnights).groupBy("ms").agg(F.sum("change").alias("change"))
-               .withColumn("minute", F.floor(F.col("ms") / _MINUTE_MS)))
-    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
-    minutes = changes.groupBy("minute").agg(F.sum("change").alias("total")).select(
-        "minute", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("begin"))
+    changes = (sessions.select(F.inline(F.concat(ends, F.coalesce(midnights, F.array().cast("array<struct<ms:bigint,change:int>>")))))
+               .withColumn("minute", floor_div(epoch_seconds("ms"), 60)))
+    changes = sequence.spread(changes, "minute").groupBy("minute", "ms").agg(F.sum("change").alias("change"))
     within = Window.partitionBy("minute").orderBy("ms").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    active = changes.join(minutes, "minute").select("ms", (F.col("begin") + F.sum("change").over(within)).alias("vehicles"))
-    return (active.where("vehicles > 0").groupBy(utc_day("ms").alias("days"))
-            .agg(F.max(F.struct("vehicles", (-F.col("ms")).alias("at"))).alias("peak"))
+    minutes = (changes.withColumn("above", F.sum("change").over(within)).groupBy("minute")
+               .agg(F.sum("change").alias("total"), F.max(F.struct("above", (-F.col("ms")).alias("at"))).alias("peak")))
+    before = Window.orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    active = minutes.select((F.coalesce(F.sum("total").over(before), F.lit(0)) + F.col("peak.above")).alias("vehicles"), "peak.at")
+    return (active.where("vehicles > 0").groupBy(utc_day(-F.col("at")).alias("days"))
+            .agg(F.max(F.struct("vehicles", "at")).alias("peak"))
             .select("days", F.col("peak.vehicles").alias("peak_vehicles"), (-F.col("peak.at")).alias("peak_start")))

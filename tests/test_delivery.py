@@ -63,3 +63,14 @@ def test_the_gap_trend_reads_readings_once(spark):
     out = delivery.gap_trend_by_account(readings, vehicles, totals)
     assert {tuple(r) for r in out.collect()} == {("a", load, 1, 1, 10.0, 10.0), ("b", load, 1, 1, 10.0, 10.0)}
     assert _scans_of_readings(out) == 1
+
+
+def test_peaks_read_readings_once(spark):
+    # Made-up readings: two vehicles meet in one millisecond, and one stays active past midnight.
+    day = 1_793_577_600_000
+    rows = [("a", day + 5_000), ("a", day + 1_000_000), ("b", day + 1_000_000), ("c", day + 86_399_000), ("c", day + 86_401_000)]
+    readings = spark.createDataFrame([(v, t, 1.0) for v, t in rows], schemas.RAW_READING)
+    out = delivery.peak_active_vehicles(readings)
+    assert {tuple(r) for r in out.collect()} == {
+        (dt.date(2026, 11, 2), 2, day + 1_000_000), (dt.date(2026, 11, 3), 1, day + 86_400_000)}
+    assert _scans_of_readings(out) == 1
