@@ -129,3 +129,14 @@ def test_pending_page_in_completeness(spark):
     replay = {r.page: r for r in pages.replay_failed_pages(outcomes).collect()}
     assert replay[3].status == "retrying" and replay[3].next_attempt == 2
     assert replay[4].status == "pending" and replay[4].next_attempt == 1
+
+
+def test_whole_pages_land_line_for_line(spark):
+    # Made-up pages: one with an empty line and one without any line.
+    day = dt.date(2026, 11, 3)
+    pages_ = spark.createDataFrame([("sensor", day, 1, 1, ["b", "", "a"]), ("sensor", day, 1, 2, []), ("vehicles", day, 2, 1, ["x"])],
+                                   "dataset string, load_date date, request_id long, page int, lines array<string>")
+    root = fresh_folder(spark, "whole-pages")
+    landing.land_whole_pages(pages_, root)
+    got = {(r.dataset, r.page, r.line_no): r.line for r in landing.read_landing(spark, root).collect()}
+    assert got == {("sensor", 1, 1): "b", ("sensor", 1, 2): "", ("sensor", 1, 3): "a", ("vehicles", 1, 1): "x"}
