@@ -207,6 +207,23 @@ def test_live_report_restart_matches_batch(spark):
     assert ok, msg
 
 
+def test_live_report_keeps_one_state_entry_for_many_readings(spark, tmp_path):
+    from fleetlake.operators import cadence
+    # Made-up readings of one vehicle within an hour, with repeats in a later load.
+    day = dt.date(2026, 11, 3)
+    rows = [("a", 1_793_600_000_000 + 60_000 * k, value, day, 1, 1)
+            for k, value in enumerate([0.0, float("nan"), 3.0, 4.0, None] * 8)]
+    later = [("a", rows[0][1], -0.0, day, 2, 1), rows[1], rows[2], ("a", None, 1.0, day, 2, 1)]
+    vehicles = spark.createDataFrame([("a", "n", "truck")], "vehicle_id string, vehicle_name string, vehicle_type string")
+    args = (vehicles, f"{tmp_path}/state", f"{tmp_path}/report", f"{tmp_path}/ck")
+    for part in (rows, later):
+        _land(spark, part, f"{tmp_path}/landing")
+        report = curation.stream_average_time(common.landed_stream(spark, f"{tmp_path}/landing", schemas.LANDED_READING), *args)
+    want = cadence.average_time_by_type(spark.createDataFrame(rows + later, schemas.LANDED_READING), vehicles)
+    assert report.collect() == want.collect()
+    assert spark.read.format("statestore").load(f"{tmp_path}/ck").count() <= 3
+
+
 def test_a_batch_reads_its_readings_once(spark, tmp_path):
     # Made-up readings of one vehicle, in two batches of the same day.
     paths = [f"{tmp_path}/{name}" for name in ("vehicles", "fact", "unmatched")]
