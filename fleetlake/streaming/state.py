@@ -1,8 +1,8 @@
-"""Streaming jobs built on Structured Streaming's own state.
+"""Streaming jobs that remember what has arrived.
 
-* ``stream_dedup_readings``: an aggregation without a watermark keeps every
-  reading key in the checkpointed state store, so a repeat arriving days later
-  in another load is still recognised; output is appended.
+* ``stream_dedup_readings``: a batch is compared with the deduplicated readings
+  written so far, so a repeat arriving days later in another load is still
+  recognised; output is appended.
 * ``stream_last_value``: a streaming aggregation keeps one struct per
   vehicle (the greatest timestamp, then value), so a late reading never
   replaces a newer one; the latest-value table is replaced each batch.
@@ -11,8 +11,8 @@
   per feed and load date against the static manifest and records the load
   dates that just became complete.
 
-State grows with distinct keys (readings, vehicles, pages), so large
-deployments should use the RocksDB state store provider, which keeps state
+The other two use Structured Streaming's own state.  It grows with distinct keys
+(vehicles, pages), so large deployments should use the RocksDB state store provider, which keeps state
 on local disk and in the checkpoint rather than on the JVM heap.
 """
 
@@ -21,24 +21,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.operators import pages
+from fleetlake.functions.keys import anti_join
+from fleetlake.operators import curate, pages
 from fleetlake.sources import schemas, store as st
-from fleetlake.streaming.common import read_epochs, read_if_present, run_available, write_epoch
+from fleetlake.streaming.common import on_days_of, read_epochs, read_if_present, run_available, write_epoch
 
 DEDUP_COLUMNS = [*schemas.READING_COLUMNS, "load_date"]
 
 
+ROWS_PER_TASK = 2_000_000
+
+
+def first_arrivals(readings: DataFrame) -> DataFrame:
+    """Each distinct reading once, with its earliest load date and its day.
+
+    A task groups at most about :data:`ROWS_PER_TASK` rows, however many arrive
+    at once, so its memory does not grow with them.
+    """
+    tasks = max(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-readings.count() // ROWS_PER_TASK))
+    return curate.with_days(readings.select(*DEDUP_COLUMNS).repartition(tasks, *schemas.READING_COLUMNS)
+                            .groupBy(*schemas.READING_COLUMNS).agg(F.min("load_date").alias("load_date")))
+
+
 def stream_dedup_readings(readings: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Emit each distinct (vehicle_id, timestamp, sensor_value) once, in the
     batch it first arrives in, with the earliest load date there; returns the
-    output.  A reading is new when it was first and last seen in one batch,
-    which all rows of a batch share the time of."""
+    output.  The output is the state: it is kept by day, and a batch is compared
+    with what earlier ones wrote for its own days."""
     spark = readings.sparkSession
-    seen = (readings.withColumn("_batch", F.current_timestamp()).groupBy(*schemas.READING_COLUMNS)
-            .agg(F.min("load_date").alias("load_date"), F.min("_batch").alias("_first"), F.max("_batch").alias("_last")))
-    first = seen.where("_first = _last").select(*DEDUP_COLUMNS)
-    run_available(first.writeStream.outputMode("update").foreachBatch(lambda df, epoch_id: write_epoch(df, out_path, epoch_id)), checkpoint)
-    return read_epochs(spark, out_path, first.schema).select(*DEDUP_COLUMNS)
+    schema = curate.with_days(readings.select(*DEDUP_COLUMNS)).schema
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        first = first_arrivals(df)
+        written = read_epochs(df.sparkSession, out_path, schema, before=epoch_id)
+        if written is not None:
+            first = first.persist()
+            first_new = anti_join(first, on_days_of(first, written), schemas.READING_COLUMNS, null_safe=True)
+        else:
+            first_new = first
+        write_epoch(first_new.hint("rebalance", "days"), out_path, epoch_id, ("days",))
+        first.unpersist()
+
+    run_available(readings.writeStream.foreachBatch(batch), checkpoint)
+    return read_epochs(spark, out_path, schema).select(*DEDUP_COLUMNS)
 
 
 LATEST_SCHEMA = schemas.RAW_READING

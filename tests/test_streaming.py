@@ -224,6 +224,14 @@ def test_live_report_keeps_one_state_entry_for_many_readings(spark, tmp_path):
     assert spark.read.format("statestore").load(f"{tmp_path}/ck").count() <= 3
 
 
+def test_dedup_groups_a_bounded_number_of_rows_in_a_task(spark, monkeypatch):
+    monkeypatch.setattr(state, "ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("cast(id div 200 as string) vehicle_id", "id div 2 timestamp", "cast(id div 2 as double) sensor_value", "date'2026-11-03' + cast(id % 2 as int) load_date")
+    first = state.first_arrivals(rows)
+    assert first.rdd.getNumPartitions() == 40
+    assert first.count() == first.where("load_date = date'2026-11-03'").count() == 200
+
+
 def test_a_batch_reads_its_readings_once(spark, tmp_path):
     # Made-up readings of one vehicle, in two batches of the same day.
     paths = [f"{tmp_path}/{name}" for name in ("vehicles", "fact", "unmatched")]
