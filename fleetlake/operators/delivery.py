@@ -23,7 +23,8 @@ def gap_trend_by_account(raw_readings: DataFrame, vehicles: DataFrame, page_tota
     raw = (cadence.measured(curate.with_days(raw_readings)).where("vehicle_id is not null")
            .join(page_totals.select("request_id", "account", F.lit(True).alias("asked")), "request_id", "left"))
     # Repeats and gaps both stay within a vehicle's day, so one shuffle serves them.
-    readings = (sequence.spread(raw.select(*READING_COLUMNS, "days", delivery.alias("delivery")), "vehicle_id", "days")
+    # Counting first keeps what a task sorts in memory.
+    readings = (sequence.spread(raw.select(*READING_COLUMNS, "days", delivery.alias("delivery")), "vehicle_id", "days", rows=raw_readings.count())
                 .groupBy("days", *READING_COLUMNS).agg(F.collect_set("delivery").alias("deliveries")))
     gaps = cadence.measurement_gaps(readings.withColumn("vehicle_type", F.lit(None).cast("string")), ["deliveries"])
     dates = F.array_distinct(F.transform("deliveries", lambda d: F.struct(

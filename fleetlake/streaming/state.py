@@ -22,24 +22,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import anti_join
-from fleetlake.operators import curate, pages
+from fleetlake.operators import curate, pages, sequence
 from fleetlake.sources import schemas, store as st
 from fleetlake.streaming.common import on_days_of, read_epochs, read_if_present, run_available, write_epoch
 
 DEDUP_COLUMNS = [*schemas.READING_COLUMNS, "load_date"]
 
 
-ROWS_PER_TASK = 2_000_000
-
-
 def first_arrivals(readings: DataFrame) -> DataFrame:
     """Each distinct reading once, with its earliest load date and its day.
 
-    A task groups at most about :data:`ROWS_PER_TASK` rows, however many arrive
-    at once, so its memory does not grow with them.
+    The more arrive at once, the more tasks group them, so the memory of a task
+    does not grow.
     """
-    tasks = max(int(readings.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-readings.count() // ROWS_PER_TASK))
-    return curate.with_days(readings.select(*DEDUP_COLUMNS).repartition(tasks, *schemas.READING_COLUMNS)
+    return curate.with_days(sequence.spread(readings.select(*DEDUP_COLUMNS), *schemas.READING_COLUMNS, rows=readings.count())
                             .groupBy(*schemas.READING_COLUMNS).agg(F.min("load_date").alias("load_date")))
 
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 from table_checks import duck_query, rows_match, spark_rows
 
-from fleetlake.operators import cadence, delivery
+from fleetlake.operators import cadence, delivery, sequence
 from fleetlake.plans import delivery as plans
 from fleetlake.plans.ingestion import OUTCOMES_SQL
 from fleetlake.sources import landing, schemas, tables
@@ -52,6 +52,13 @@ def _scans_of_readings(df) -> int:
     return sum("ExistingRDD" in line and "sensor_value" in line for line in plan.splitlines())
 
 
+def test_many_rows_get_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 10)
+    rows = spark.range(400)
+    assert sequence.spread(rows, "id", rows=400).rdd.getNumPartitions() == 40
+    assert sequence.spread(rows, "id", rows=30).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_the_gap_trend_reads_readings_once(spark):
     # Made-up readings: accounts a and b both delivered the first; nobody asked for request 9.
     day = 1_793_577_600_000

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from table_checks import rows_match, spark_rows
 from fleetlake.functions.json import encode_record
-from fleetlake.operators import curate
+from fleetlake.operators import curate, sequence
 from fleetlake.session import fresh_folder
 from fleetlake.sources import landing, schemas, store as st
 from fleetlake.streaming import common, curation, state, watermarked
@@ -225,7 +225,7 @@ def test_live_report_keeps_one_state_entry_for_many_readings(spark, tmp_path):
 
 
 def test_dedup_groups_a_bounded_number_of_rows_in_a_task(spark, monkeypatch):
-    monkeypatch.setattr(state, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 10)
     rows = spark.range(400).selectExpr("cast(id div 200 as string) vehicle_id", "id div 2 timestamp", "cast(id div 2 as double) sensor_value", "date'2026-11-03' + cast(id % 2 as int) load_date")
     first = state.first_arrivals(rows)
     assert first.rdd.getNumPartitions() == 40
