@@ -288,7 +288,8 @@ def gap_outliers_per_vehicle(gaps: DataFrame, factor: int = 10) -> DataFrame:
 # Sessions: runs of readings without a silence longer than a threshold.
 # --------------------------------------------------------------------------
 
-def sessions(readings: DataFrame, silence_ms: int = SESSION_SILENCE_MS, count_col: str = "readings", repeats: bool = True) -> DataFrame:
+def sessions(readings: DataFrame, silence_ms: int = SESSION_SILENCE_MS, count_col: str = "readings", repeats: bool = True,
+             rows: int = 0) -> DataFrame:
     """Per vehicle, activity sessions: a new session starts at the first
     reading and wherever the previous reading is more than ``silence_ms``
     earlier.  ``readings`` has vehicle_id, timestamp, sensor_value (rows are
@@ -297,14 +298,15 @@ def sessions(readings: DataFrame, silence_ms: int = SESSION_SILENCE_MS, count_co
 
     Readings less than ``silence_ms`` apart share a session whatever lies between
     them, so each stretch of that length is summed up by a plain aggregation;
-    only these totals meet in a window, which joins them where they touch.
+    only these totals meet in a window, which joins them where they touch.  Given
+    the number of ``rows``, more tasks share more readings.
     """
-    rows = sequence.spread(readings.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
-                           .select(*READING_COLUMNS, floor_div("timestamp", max(silence_ms, 1)).alias("_stretch")), "vehicle_id", "_stretch")
-    totals = ((rows if repeats else rows.distinct()).groupBy("vehicle_id", "_stretch")
+    cut = sequence.spread(readings.where(F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull())
+                           .select(*READING_COLUMNS, floor_div("timestamp", max(silence_ms, 1)).alias("_stretch")), "vehicle_id", "_stretch", rows=rows)
+    totals = ((cut if repeats else cut.distinct()).groupBy("vehicle_id", "_stretch")
               .agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"), F.count(F.lit(1)).alias("_rows"),
                    F.count("sensor_value").alias("_measured")).drop("_stretch"))
-    totals = sequence.spread(totals, "vehicle_id")
+    totals = sequence.spread(totals, "vehicle_id", rows=rows)
     vehicle = Window.partitionBy("vehicle_id").orderBy("_first")
     before = F.lag("_last").over(vehicle)
     return (totals.withColumn("_start", F.when(before.isNull() | (F.col("_first") - before > silence_ms), F.col("_first")))

@@ -2,8 +2,7 @@
 
 Sources are folders of landed files, NDJSON pages or Parquet, read with
 Structured Streaming's file source.  No result depends on how many files a load
-date has or in which order they were written: jobs whose answer follows the load
-dates take the dates of a batch one after another (:func:`by_load_date`).
+date has or in which order they were written.
 Jobs run with ``trigger(availableNow=True)``: they process everything that
 has landed and stop, and the checkpoint lets the next run resume where this
 one stopped.
@@ -16,9 +15,6 @@ replayed batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -54,26 +50,6 @@ def landed_records(spark: SparkSession, landing_root: str, dataset: str, files_p
     return parsed.where("not _record.corrupt").select(*[f"_record.{f.name}" for f in schema.fields], "load_date", "request_id", "page")
 
 
-DATES_PER_BATCH = 100_000
-
-
-def by_load_date(step: Callable[[DataFrame, int, dt.date | None], None], root: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that hands over a batch's rows one load date
-    after another: ``step(rows, number, load_date)``, with numbers that ascend
-    over all batches.  The rows are written once, by date, so that each step
-    reads only its own."""
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        write_epoch(df, f"{root}/_arrived", epoch_id, ("load_date",))
-        arrived = read_epochs(df.sparkSession, f"{root}/_arrived", df.schema, through=epoch_id).where(F.col(EPOCH) == epoch_id)
-        dates = sorted((row[0] for row in arrived.select("load_date").distinct().collect()), key=lambda d: (d is not None, d))
-        if len(dates) > DATES_PER_BATCH:
-            raise ValueError(f"more than {DATES_PER_BATCH} load dates in one batch")
-        for k, date in enumerate(dates):
-            step(arrived.where(F.col("load_date").eqNullSafe(F.lit(date))).drop(EPOCH), epoch_id * DATES_PER_BATCH + k, date)
-
-    return batch
-
-
 def run_available(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process everything available now, then stop; raise if the query failed."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

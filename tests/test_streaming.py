@@ -190,6 +190,16 @@ def test_sessions_incremental_restart(spark, files):
     assert got == _sessions_brute(rows, delay)
 
 
+def test_load_dates_that_arrive_together_are_one_step(spark):
+    rows = _readings()
+    root = fresh_folder(spark, "stream-one-step-test")
+    _land(spark, rows, f"{root}/landing")
+    stream = common.landed_stream(spark, f"{root}/landing", schemas.LANDED_READING)
+    watermarked.stream_session_windows(stream, f"{root}/state", f"{root}/ck")
+    versions = [name for name in st.list_folders(spark, f"{root}/state/sessions") if name.startswith("version=")]
+    assert len({r[3] for r in rows}) == 6 and len(versions) == 1
+
+
 def test_live_report_restart_matches_batch(spark):
     from fleetlake.operators import cadence
     rows = _readings()
