@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import anti_join, blank_as_null
 from fleetlake.functions.time import calendar_parts, utc_day
-from fleetlake.sources.schemas import FACT_COLUMNS, READING_COLUMNS, VEHICLE_COLUMNS
+from fleetlake.operators import sequence
+from fleetlake.sources.schemas import FACT_COLUMNS, READING_COLUMNS, SENSOR_PARTITIONS, VEHICLE_COLUMNS
 
 
 def distinct_vehicles(raw_vehicles: DataFrame) -> DataFrame:
@@ -103,6 +104,30 @@ def fact_rows(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     return enrich_readings(raw_readings, vehicles, blank_type_as_null=True)
 
 
+def paired_readings(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """As :func:`fact_rows`, with repeated readings kept: for jobs that group
+    the rows anyway, and so need no shuffle of their own to remove repeats."""
+    readings = raw_readings.select(*READING_COLUMNS).where(F.col("vehicle_id").isNotNull())
+    return project_fact(with_days(readings.join(vehicle_types(vehicles), "vehicle_id")))
+
+
+SHARE = "_share"
+ROWS_PER_SHARE = 4_000_000
+
+
+def lay_out(fact: DataFrame, readings: DataFrame) -> DataFrame:
+    """Shuffle fact rows to the tasks that can group and write them.
+
+    Equal rows meet in one task, and a task holds few partitions of the fact
+    table.  Group by the fact columns and :data:`SHARE`: a day on which
+    ``readings`` has very many rows is cut into shares, so no task grows with it.
+    """
+    busiest, rows = readings.groupBy(utc_day("timestamp")).count().agg(F.max("count"), F.sum("count")).first()
+    shares = -(-(busiest or 0) // ROWS_PER_SHARE) or 1
+    share = F.pmod(F.xxhash64("vehicle_id", "timestamp"), F.lit(shares))
+    return sequence.spread(fact.withColumn(SHARE, share), *SENSOR_PARTITIONS, SHARE, rows=rows or 0)
+
+
 def calendar_fact_rows(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Fact rows with the day split into year, month and day integers."""
     readings = distinct_readings(raw_readings).where(F.col("vehicle_id").isNotNull())

@@ -24,6 +24,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,9 +77,9 @@ def create_sensor(raw_readings: DataFrame, store: TableStore) -> bool:
     spark = raw_readings.sparkSession
     if st.current_folder(spark, store.sensor_path):
         return False
-    rows = curate.enrich_readings(raw_readings, read_vehicles_table(spark, store))
-    return st.create_table_if_absent(rows, store.sensor_path, schemas.SENSOR_TABLE,
-                                     schemas.SENSOR_PARTITIONS)
+    rows = curate.lay_out(curate.paired_readings(raw_readings, read_vehicles_table(spark, store)), raw_readings)
+    return st.create_table_if_absent(rows.distinct(), store.sensor_path, schemas.SENSOR_TABLE,
+                                     schemas.SENSOR_PARTITIONS, laid_out=True)
 
 
 def readings_to_append(raw_readings: DataFrame, fact: DataFrame, vehicles: DataFrame,
@@ -177,13 +178,20 @@ def save_report_snapshot(report: DataFrame, path: str, run_date: str) -> None:
     st.overwrite_partitions(rows, path, HISTORY_SCHEMA, ["run_date"])
 
 
-def compare_fact(stored: DataFrame, correct: DataFrame) -> DataFrame:
-    """Partitions in which two fact tables differ, with their row counts: rows
-    ``missing`` from the stored one, and ``surplus`` rows, each further copy
-    counting.  NULL equals NULL and NaN equals NaN."""
+def compare_fact(stored: DataFrame, correct: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each row of two fact tables with how often it is ``stored`` and whether
+    it is ``correct`` (1 or 0, however often it is given).  NULL equals NULL and
+    NaN equals NaN.  ``readings`` are those that ``correct`` is made from."""
     both = (stored.select(*schemas.FACT_COLUMNS, F.lit(1).alias("stored"), F.lit(0).alias("correct"))
             .unionByName(correct.select(*schemas.FACT_COLUMNS, F.lit(0).alias("stored"), F.lit(1).alias("correct"))))
-    rows = both.groupBy(*schemas.FACT_COLUMNS).agg(F.sum("stored").alias("stored"), F.sum("correct").alias("correct"))
+    return (curate.lay_out(both, stored.select("timestamp").unionByName(readings.select("timestamp")))
+            .groupBy(*schemas.FACT_COLUMNS, curate.SHARE).agg(F.sum("stored").alias("stored"), F.max("correct").cast("long").alias("correct")))
+
+
+def wrong_partitions(rows: DataFrame) -> DataFrame:
+    """Partitions in which the two tables of :func:`compare_fact` differ, with
+    their row counts: rows ``missing`` from the stored one, and ``surplus``
+    rows, each further copy counting."""
     return (rows.groupBy(*schemas.SENSOR_PARTITIONS)
             .agg(F.sum("stored").alias("stored_rows"), F.sum("correct").alias("correct_rows"),
                  F.sum(F.greatest(F.col("correct") - F.col("stored"), F.lit(0))).alias("missing"),
@@ -191,20 +199,26 @@ def compare_fact(stored: DataFrame, correct: DataFrame) -> DataFrame:
             .where("missing > 0 or surplus > 0"))
 
 
-def repair_fact(spark: SparkSession, store: TableStore, correct: DataFrame) -> DataFrame:
-    """Make the stored fact table equal to ``correct`` by rewriting only the
-    partitions that differ; returns what :func:`compare_fact` found before.
+def repair_fact(spark: SparkSession, store: TableStore, correct: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+    """Make the stored fact table equal to the distinct rows of ``correct`` by
+    rewriting only the partitions that differ; returns what
+    :func:`wrong_partitions` found before.  With the raw ``readings`` that
+    ``correct`` is made from, its rows are counted without making them.
 
-    A repair that stopped half way is finished by running it again, which then
-    lists the partitions that were still wrong.
+    Both tables are shuffled once; the compared rows stay on disk, from where
+    the wrong partitions are written.  A repair that stopped half way is finished
+    by running it again, which then lists the partitions that were still wrong.
     """
-    found = compare_fact(read_sensor_table(spark, store), correct)
+    rows = compare_fact(read_sensor_table(spark, store), correct, correct if readings is None else readings).persist(StorageLevel.DISK_ONLY)
+    found = wrong_partitions(rows)
     path = store.path("fact_repairs")
     st.overwrite_table(found, path, found.schema)
     found = st.read_curated(spark, path, found.schema)
     wrong = found.where("correct_rows > 0").select(*[F.col(c).alias(f"_{c}") for c in schemas.SENSOR_PARTITIONS])
-    same = [correct[c].eqNullSafe(wrong[f"_{c}"]) for c in schemas.SENSOR_PARTITIONS]
-    st.overwrite_partitions(correct.join(wrong, same, "left_semi"), store.sensor_path, schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
+    same = [rows[c].eqNullSafe(wrong[f"_{c}"]) for c in schemas.SENSOR_PARTITIONS]
+    st.overwrite_partitions(rows.where("correct > 0").join(F.broadcast(wrong), same, "left_semi"), store.sensor_path,
+                            schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS, laid_out=True)
+    rows.unpersist()
 
     # Partitions that should not exist: one statement each empties them.
     gone = found.where("correct_rows = 0").select(*schemas.SENSOR_PARTITIONS).collect()

@@ -389,17 +389,17 @@ def remove_account_data(spark: SparkSession, tables_dir: str) -> DataFrame:
            "raw_vehicles_data": (tables.FLEET_VEHICLES, schemas.LANDED_VEHICLE),
            "landed_lines": (tables.LANDED_LINES, tables.read_table(spark, tables_dir, tables.LANDED_LINES).schema)}
     for key, (name, schema) in raw.items():
-        st.create_table_if_absent(tables.read_table(spark, tables_dir, name), store.path(key), schema, [])
+        st.create_table_if_absent(tables.read_table(spark, tables_dir, name), store.path(key), schema, [], laid_out=True)
     readings, vehicles = (st.read_curated(spark, store.path(key), raw[key][1]) for key in ("raw_sensor_data", "raw_vehicles_data"))
     loads.create_vehicles(vehicles, store)
     loads.create_sensor(readings, store)
 
     gone = tables.read_table(spark, tables_dir, tables.PAGE_TOTALS).where(F.col("account") == REMOVED_ACCOUNT).select("request_id")
     for key, (_, schema) in raw.items():
-        st.overwrite_table(st.read_curated(spark, store.path(key), schema).join(gone, "request_id", "left_anti"), store.path(key), schema)
+        st.overwrite_table(st.read_curated(spark, store.path(key), schema).join(gone, "request_id", "left_anti"), store.path(key), schema, laid_out=True)
     readings, vehicles = (st.read_curated(spark, store.path(key), raw[key][1]) for key in ("raw_sensor_data", "raw_vehicles_data"))
     st.overwrite_table(curate.distinct_vehicles(vehicles), store.vehicles_path, schemas.VEHICLES_TABLE, schemas.VEHICLES_PARTITIONS)
-    loads.repair_fact(spark, store, curate.fact_rows(readings, vehicles))
+    loads.repair_fact(spark, store, curate.paired_readings(readings, vehicles), readings)
     return loads.read_sensor_table(spark, store)
 
 

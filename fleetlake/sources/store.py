@@ -101,16 +101,19 @@ def count_data_files(spark: SparkSession, path: str) -> int:
             .option("pathGlobFilter", "*.parquet").load(path).select("path").count())
 
 
-def _prepare(df: DataFrame, schema: T.StructType, partition_by: Sequence[str]) -> DataFrame:
+def _prepare(df: DataFrame, schema: T.StructType, partition_by: Sequence[str], laid_out: bool = False) -> DataFrame:
     """Columns in stored order, balanced for writing.
 
     ``rebalance`` on the partition columns sends each partition value to one
     writer task (one file per value) and lets adaptive execution split a
     value that holds a large share of rows over several tasks.  The shuffle
     starts with the session's partition count so that many small partition
-    values are still written by parallel tasks.
+    values are still written by parallel tasks.  Rows that are ``laid_out``
+    already, each task holding few partition values, are written where they are.
     """
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if laid_out:
+        return df.select(*cols)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.select(*cols).hint("rebalance", n, *partition_by)
 
@@ -136,24 +139,24 @@ def _existing(spark: SparkSession, table: str) -> str:
     return folder
 
 
-def _write_version(df: DataFrame, table: str, schema: T.StructType, partition_by: Sequence[str]) -> str:
+def _write_version(df: DataFrame, table: str, schema: T.StructType, partition_by: Sequence[str], laid_out: bool = False) -> str:
     """Write a version numbered after all that exist, finished or not."""
     numbers = [int(name[len(VERSION):]) for name in list_folders(df.sparkSession, table) if name.startswith(VERSION)]
     folder = f"{table}/{VERSION}{max(numbers, default=0) + 1:08d}"
-    writer = _prepare(df, schema, partition_by).write.mode("errorifexists").option("compression", "snappy")
+    writer = _prepare(df, schema, partition_by, laid_out).write.mode("errorifexists").option("compression", "snappy")
     (writer.partitionBy(*partition_by) if partition_by else writer).parquet(folder)
     return folder
 
 
 def create_table_if_absent(df: DataFrame, path: str, schema: T.StructType,
-                           partition_by: Sequence[str]) -> bool:
+                           partition_by: Sequence[str], laid_out: bool = False) -> bool:
     """Write ``df`` as a partitioned Snappy Parquet table unless ``path``
     already holds one; an existing table (even an empty one) is left untouched,
     and one whose writing stopped half way is built again.
     Returns whether the table was written."""
     if current_folder(df.sparkSession, path) is not None:
         return False
-    _write_version(df, path, schema, partition_by)
+    _write_version(df, path, schema, partition_by, laid_out)
     return True
 
 
@@ -171,19 +174,19 @@ def append_by_name(df: DataFrame, path: str, schema: T.StructType,
 
 
 def overwrite_table(df: DataFrame, path: str, schema: T.StructType,
-                    partition_by: Sequence[str] = ()) -> None:
+                    partition_by: Sequence[str] = (), laid_out: bool = False) -> None:
     """Replace a whole table; readers see the old rows until the new ones are complete."""
-    _write_version(df, path, schema, partition_by)
+    _write_version(df, path, schema, partition_by, laid_out)
 
 
 def overwrite_partitions(df: DataFrame, path: str, schema: T.StructType,
-                         partition_by: Sequence[str]) -> None:
+                         partition_by: Sequence[str], laid_out: bool = False) -> None:
     """Replace only the partitions present in ``df`` (dynamic overwrite)."""
     folder = current_folder(df.sparkSession, path)
     if folder is None:
-        _write_version(df, path, schema, partition_by)
+        _write_version(df, path, schema, partition_by, laid_out)
     else:
-        (_prepare(df, schema, partition_by).write.mode("overwrite")
+        (_prepare(df, schema, partition_by, laid_out).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).option("compression", "snappy").parquet(folder))
 

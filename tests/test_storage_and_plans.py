@@ -219,6 +219,26 @@ def test_repair_rewrites_only_wrong_partitions(spark):
     assert loads.repair_fact(spark, store, rows).isEmpty()
 
 
+def test_repair_makes_the_correct_rows_once(spark):
+    # Made-up readings of one vehicle; every one is given twice and counts once.
+    store = TableStore(fresh_folder(spark, "repair-once"))
+    stored = spark.createDataFrame([("a", 0, 0.0, dt.date(1970, 1, 1), "van")], schemas.SENSOR_TABLE)
+    st.create_table_if_absent(stored, store.sensor_path, schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
+    made = spark.sparkContext.accumulator(0)
+
+    def make(value):
+        made.add(1)
+        return value
+
+    readings = spark.range(20).select(F.lit("a").alias("vehicle_id"), F.expr("id div 2").alias("timestamp"))
+    rows = readings.select("*", F.udf(make, "double")(F.lit(0.0) * F.col("timestamp")).alias("sensor_value"),
+                           F.lit(dt.date(1970, 1, 1)).alias("days"), F.lit("van").alias("vehicle_type"))
+    found = loads.repair_fact(spark, store, rows, readings)
+    assert [tuple(r)[2:] for r in found.collect()] == [(1, 10, 9, 0)]
+    assert loads.read_sensor_table(spark, store).count() == 10
+    assert made.value == 20
+
+
 def test_a_create_that_stopped_half_way_is_built_again(spark):
     path, schema = fresh_folder(spark, "half"), schemas.RAW_VEHICLE
     rows = spark.createDataFrame([("a", "A", "van"), ("b", "B", "bus")], schema)
