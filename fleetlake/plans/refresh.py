@@ -366,7 +366,7 @@ def repair_fact_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     data, rewrite the partitions that differ, and list them."""
     readings, vehicles = _inputs(spark, tables_dir)
     store = two_daily_loads(spark, tables_dir, idempotent=False, purpose="repair")
-    return loads.repair_fact(spark, store, curate.fact_rows(readings, vehicles))
+    return loads.repair_fact(spark, store, curate.paired_readings(readings, vehicles), readings)
 
 
 REMOVED_ACCOUNT = "acct-000-1"
