@@ -12,8 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.keys import blank_as_null
-from fleetlake.functions.time import MS_PER_DAY, utc_day
+from fleetlake.functions.time import MS_PER_DAY
 from fleetlake.operators import curate
 
 
@@ -121,13 +120,10 @@ def readings_before_vehicle(raw_vehicles: DataFrame, raw_readings: DataFrame) ->
 
 def readings_with_current_type(raw_readings: DataFrame, raw_vehicles: DataFrame) -> DataFrame:
     """Distinct readings of known vehicles, each under its vehicle's current
-    type only (empty as NULL), so history follows the latest type."""
-    cur = current_attributes(raw_vehicles).select(
-        "vehicle_id", blank_as_null("vehicle_type").alias("vehicle_type"))
-    readings = curate.distinct_readings(raw_readings).where(F.col("vehicle_id").isNotNull())
-    return (readings.join(cur, "vehicle_id", "inner")
-            .select("vehicle_id", "timestamp", "sensor_value",
-                    utc_day("timestamp").alias("days"), "vehicle_type"))
+    type only (empty as NULL), so history follows the latest type.  The rows
+    are laid out for writing."""
+    rows = curate.paired_readings(raw_readings, current_attributes(raw_vehicles))
+    return curate.lay_out(rows, raw_readings).distinct().drop(curate.SHARE)
 
 
 def _normalised(c: str) -> F.Column:

@@ -329,7 +329,7 @@ def sensor_data_current_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     loads.create_vehicles(vehicles, store)
     loads.create_sensor(readings, store)
     rows = fleet.readings_with_current_type(readings, vehicles)
-    st.overwrite_table(rows, store.sensor_path, schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
+    st.overwrite_table(rows, store.sensor_path, schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS, laid_out=True)
     return loads.read_sensor_table(spark, store)
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from table_checks import duck_query, rows_match, spark_rows
-from fleetlake.operators import curate
+from fleetlake.operators import curate, fleet, sequence
 from fleetlake.plans import ingestion, loads, refresh, reports
 from fleetlake.session import fresh_folder
 from fleetlake.sources import landing, schemas, store as st, tables
@@ -239,6 +239,17 @@ def test_repair_makes_the_correct_rows_once(spark):
     assert made.value == 20
 
 
+def test_more_readings_are_shared_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(curate, "ROWS_PER_SHARE", 50)
+    readings = spark.range(400).selectExpr("'a' vehicle_id", "id div 2 timestamp", "1.0D sensor_value")
+    vehicles = spark.createDataFrame([("a", "n", "van", dt.date(2026, 11, 3), 1, 1)], schemas.LANDED_VEHICLE)
+    rows = fleet.readings_with_current_type(readings, vehicles)
+    assert rows.rdd.getNumPartitions() == 40
+    held = [n for n in rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect() if n]
+    assert sum(held) == 200 and len(held) > 1  # one day of one type, and still more than one task
+
+
 def test_a_create_that_stopped_half_way_is_built_again(spark):
     path, schema = fresh_folder(spark, "half"), schemas.RAW_VEHICLE
     rows = spark.createDataFrame([("a", "A", "van"), ("b", "B", "bus")], schema)
