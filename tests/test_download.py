@@ -101,13 +101,17 @@ def test_from_feeds_to_the_report_despite_a_stop(spark, monkeypatch):
         return download.feed_to_report(requests, lambda request, attempt: 1,
                                        lambda task, attempt: served[task["dataset"], task["request_id"]], where)
 
-    def stop(*args, **kwargs):
+    kept = []
+
+    def stop(readings, *args, **kwargs):
+        kept.append(readings.storageLevel.useDisk)
         raise InterruptedError("stopped before the readings were loaded")
 
     with monkeypatch.context() as patch:
         patch.setattr(download.loads, "create_sensor", stop)
         with pytest.raises(InterruptedError):
             run()
+    assert kept == [True]  # later steps do not parse the landed lines again
     want = cadence.average_time_by_type(spark.createDataFrame(READINGS, schemas.RAW_READING), spark.createDataFrame(vehicles, schemas.RAW_VEHICLE))
     for _ in range(2):  # and once more after it is complete
         assert [tuple(r) for r in run().collect()] == [tuple(r) for r in want.collect()]
