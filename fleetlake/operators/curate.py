@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -115,17 +116,30 @@ SHARE = "_share"
 ROWS_PER_SHARE = 4_000_000
 
 
-def lay_out(fact: DataFrame, readings: DataFrame) -> DataFrame:
+class DaySizes(NamedTuple):
+    """Rows of the UTC day that has most of them, and of all days."""
+
+    busiest: int
+    rows: int
+
+
+def day_sizes(readings: DataFrame) -> DaySizes:
+    busiest, rows = readings.groupBy(utc_day("timestamp")).count().agg(F.max("count"), F.sum("count")).first()
+    return DaySizes(busiest or 0, rows or 0)
+
+
+def lay_out(fact: DataFrame, readings: DataFrame | DaySizes) -> DataFrame:
     """Shuffle fact rows to the tasks that can group and write them.
 
     Equal rows meet in one task, and a task holds few partitions of the fact
     table.  Group by the fact columns and :data:`SHARE`: a day on which
     ``readings`` has very many rows is cut into shares, so no task grows with it.
+    Readings whose sizes are known need not be read to count them.
     """
-    busiest, rows = readings.groupBy(utc_day("timestamp")).count().agg(F.max("count"), F.sum("count")).first()
-    shares = -(-(busiest or 0) // ROWS_PER_SHARE) or 1
+    sizes = readings if isinstance(readings, DaySizes) else day_sizes(readings)
+    shares = -(-sizes.busiest // ROWS_PER_SHARE) or 1
     share = F.pmod(F.xxhash64("vehicle_id", "timestamp"), F.lit(shares))
-    return sequence.spread(fact.withColumn(SHARE, share), *SENSOR_PARTITIONS, SHARE, rows=rows or 0)
+    return sequence.spread(fact.withColumn(SHARE, share), *SENSOR_PARTITIONS, SHARE, rows=sizes.rows)
 
 
 def calendar_fact_rows(raw_readings: DataFrame, vehicles: DataFrame) -> DataFrame:

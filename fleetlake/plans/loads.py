@@ -71,13 +71,14 @@ def append_vehicles(raw_vehicles: DataFrame, store: TableStore, idempotent: bool
     st.append_by_name(new, store.vehicles_path, schemas.VEHICLES_TABLE, schemas.VEHICLES_PARTITIONS)
 
 
-def create_sensor(raw_readings: DataFrame, store: TableStore) -> bool:
+def create_sensor(raw_readings: DataFrame, store: TableStore, sizes: curate.DaySizes | None = None) -> bool:
     """Build the fact table: distinct readings of known vehicles, with the
-    UTC day and each type of the vehicle; no-op if it exists."""
+    UTC day and each type of the vehicle; no-op if it exists.  The readings are
+    counted first unless their ``sizes`` are given."""
     spark = raw_readings.sparkSession
     if st.current_folder(spark, store.sensor_path):
         return False
-    rows = curate.lay_out(curate.paired_readings(raw_readings, read_vehicles_table(spark, store)), raw_readings)
+    rows = curate.lay_out(curate.paired_readings(raw_readings, read_vehicles_table(spark, store)), sizes or raw_readings)
     return st.create_table_if_absent(rows.distinct(), store.sensor_path, schemas.SENSOR_TABLE,
                                      schemas.SENSOR_PARTITIONS, laid_out=True)
 
@@ -178,13 +179,16 @@ def save_report_snapshot(report: DataFrame, path: str, run_date: str) -> None:
     st.overwrite_partitions(rows, path, HISTORY_SCHEMA, ["run_date"])
 
 
-def compare_fact(stored: DataFrame, correct: DataFrame, readings: DataFrame) -> DataFrame:
+def compare_fact(stored: DataFrame, correct: DataFrame, readings: DataFrame | curate.DaySizes) -> DataFrame:
     """Each row of two fact tables with how often it is ``stored`` and whether
     it is ``correct`` (1 or 0, however often it is given).  NULL equals NULL and
-    NaN equals NaN.  ``readings`` are those that ``correct`` is made from."""
+    NaN equals NaN.  ``readings`` are those that ``correct`` is made from, or the
+    sizes of both tables together."""
     both = (stored.select(*schemas.FACT_COLUMNS, F.lit(1).alias("stored"), F.lit(0).alias("correct"))
             .unionByName(correct.select(*schemas.FACT_COLUMNS, F.lit(0).alias("stored"), F.lit(1).alias("correct"))))
-    return (curate.lay_out(both, stored.select("timestamp").unionByName(readings.select("timestamp")))
+    if isinstance(readings, DataFrame):
+        readings = stored.select("timestamp").unionByName(readings.select("timestamp"))
+    return (curate.lay_out(both, readings)
             .groupBy(*schemas.FACT_COLUMNS, curate.SHARE).agg(F.sum("stored").alias("stored"), F.max("correct").cast("long").alias("correct")))
 
 
@@ -199,11 +203,13 @@ def wrong_partitions(rows: DataFrame) -> DataFrame:
             .where("missing > 0 or surplus > 0"))
 
 
-def repair_fact(spark: SparkSession, store: TableStore, correct: DataFrame, readings: DataFrame | None = None) -> DataFrame:
+def repair_fact(spark: SparkSession, store: TableStore, correct: DataFrame,
+                readings: DataFrame | curate.DaySizes | None = None) -> DataFrame:
     """Make the stored fact table equal to the distinct rows of ``correct`` by
     rewriting only the partitions that differ; returns what
     :func:`wrong_partitions` found before.  With the raw ``readings`` that
-    ``correct`` is made from, its rows are counted without making them.
+    ``correct`` is made from, its rows are counted without making them; with the
+    sizes of the stored and the correct table together, neither is counted.
 
     Both tables are shuffled once; the compared rows stay on disk, from where
     the wrong partitions are written.  A repair that stopped half way is finished

@@ -391,15 +391,18 @@ def remove_account_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     for key, (name, schema) in raw.items():
         st.create_table_if_absent(tables.read_table(spark, tables_dir, name), store.path(key), schema, [], laid_out=True)
     readings, vehicles = (st.read_curated(spark, store.path(key), raw[key][1]) for key in ("raw_sensor_data", "raw_vehicles_data"))
+    sizes = curate.day_sizes(readings)
     loads.create_vehicles(vehicles, store)
-    loads.create_sensor(readings, store)
+    loads.create_sensor(readings, store, sizes)
 
     gone = tables.read_table(spark, tables_dir, tables.PAGE_TOTALS).where(F.col("account") == REMOVED_ACCOUNT).select("request_id")
     for key, (_, schema) in raw.items():
         st.overwrite_table(st.read_curated(spark, store.path(key), schema).join(gone, "request_id", "left_anti"), store.path(key), schema, laid_out=True)
     readings, vehicles = (st.read_curated(spark, store.path(key), raw[key][1]) for key in ("raw_sensor_data", "raw_vehicles_data"))
     st.overwrite_table(curate.distinct_vehicles(vehicles), store.vehicles_path, schemas.VEHICLES_TABLE, schemas.VEHICLES_PARTITIONS)
-    loads.repair_fact(spark, store, curate.paired_readings(readings, vehicles), readings)
+    # A day and type has at most one row for each reading of the day, before and after the removal.
+    both = curate.DaySizes(2 * sizes.busiest, 2 * sizes.rows)
+    loads.repair_fact(spark, store, curate.paired_readings(readings, vehicles), both)
     return loads.read_sensor_table(spark, store)
 
 

@@ -11,7 +11,7 @@ import threading
 import pytest
 from pyspark.sql import functions as F
 
-from table_checks import duck_query, rows_match, spark_rows
+from table_checks import assert_same, duck_query, rows_match, spark_rows
 from fleetlake.operators import curate, fleet, sequence
 from fleetlake.plans import ingestion, loads, refresh, reports
 from fleetlake.session import fresh_folder
@@ -239,6 +239,14 @@ def test_repair_makes_the_correct_rows_once(spark):
     assert made.value == 20
 
 
+def test_removal_counts_the_readings_once(spark, odd, monkeypatch):
+    counted, count = [], curate.day_sizes
+    monkeypatch.setattr(curate, "day_sizes", lambda readings: counted.append(1) or count(readings))
+    monkeypatch.setattr(curate, "ROWS_PER_SHARE", 20)  # days then have several shares
+    assert_same(refresh.remove_account_data(spark, odd), refresh.REMOVE_ACCOUNT_SQL, odd)
+    assert len(counted) == 1
+
+
 def test_more_readings_are_shared_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sequence, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(curate, "ROWS_PER_SHARE", 50)
