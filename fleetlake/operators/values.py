@@ -151,7 +151,7 @@ def _carried(alpha: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
         vehicle, carry = None, 0.0
         for hours in batches:
             deltas = []
-            for name, first, n, end in zip(hours["vehicle_id"], hours["_first"], hours["_n"], hours["_last"]):
+            for name, first, n, end in zip(hours["vehicle_id"], hours["_first"], hours["_k"], hours["_y"]):
                 deltas.append(carry - first if name == vehicle else 0.0)
                 vehicle, carry = name, end + (1 - alpha) ** n * deltas[-1]
             yield hours[["vehicle_id", sequence.SLICE]].assign(_delta=deltas)
@@ -165,18 +165,20 @@ def ewma(raw_readings: DataFrame, alpha: float = 0.2) -> DataFrame:
     The recursion runs over one hour of a vehicle at a time, batch by batch.
     An hour starting from ``E`` instead of its first value shifts its k-th
     result by ``(1-alpha)^k * (E - first)``; what one hour hands to the next is
-    worked out over one small row per vehicle and hour.
+    worked out over one small row per vehicle and hour: its last reading, which
+    is marked with the hour's ``_first`` value, so that no grouping has to find it.
     """
     ensure_checkpoint_dir(raw_readings.sparkSession)
     columns = ["vehicle_id", "timestamp", "sensor_value"]
     key = ["vehicle_id", sequence.SLICE]
+    hour = Window.partitionBy(*key).orderBy("timestamp", "sensor_value")
+    first = F.when(F.lead("timestamp").over(hour).isNull(), F.first("sensor_value").over(hour))
     # Both the results and the hours' ends come from this step, so it is stored.
     hours = (clean_readings(raw_readings).select(*columns, sequence.time_slice("timestamp").alias(sequence.SLICE))
-             .repartition(*key).sortWithinPartitions(*key, "timestamp", "sensor_value")
+             .repartition(*key).withColumn("_first", first).sortWithinPartitions(*key, "timestamp", "sensor_value")
              .mapInPandas(_smoothed(alpha), "vehicle_id string, timestamp long, sensor_value double, "
-                                            f"{sequence.SLICE} long, _k long, _y double").checkpoint())
-    ends = hours.groupBy(*key).agg(F.max("_k").alias("_n"), F.max_by("_y", "_k").alias("_last"),
-                                   F.min_by("sensor_value", "_k").alias("_first"))
+                                            f"{sequence.SLICE} long, _first double, _k long, _y double").checkpoint())
+    ends = hours.where(F.col("_first").isNotNull()).select(*key, "_first", "_k", "_y")
     carried = (ends.repartition("vehicle_id").sortWithinPartitions(*key)
                .mapInPandas(_carried(alpha), f"vehicle_id string, {sequence.SLICE} long, _delta double"))
     shift = F.col("_delta") * F.pow(F.lit(1 - alpha), F.col("_k"))

@@ -92,6 +92,17 @@ def test_ewma_matches_sequential(spark):
         assert got[k] == pytest.approx(e, rel=1e-9, abs=1e-12), k
 
 
+def test_ewma_finds_the_ends_of_hours_without_grouping(spark):
+    # Made-up readings: three hours, a repeated reading, and rows that do not count.
+    rows = [("a", 0, 1.0), ("a", 0, 1.0), ("a", 5, 3.0), ("a", 3_600_000, 2.0), ("a", 9_000_000, 0.0),
+            ("b", 7, 4.0), (None, 1, 1.0), ("a", None, 1.0), ("a", 6, None), ("b", 8, float("inf"))]
+    out = values.ewma(spark.createDataFrame(rows, "vehicle_id string, timestamp long, sensor_value double"), alpha=0.5)
+    assert "Aggregate" not in _plan(out)
+    assert {(r.vehicle_id, r.timestamp, r.sensor_value): r.ewma for r in out.collect()} == {
+        ("a", 0, 1.0): 1.0, ("a", 5, 3.0): 2.0, ("a", 3_600_000, 2.0): 2.0, ("a", 9_000_000, 0.0): 1.0, ("b", 7, 4.0): 4.0}
+    assert values.ewma(spark.createDataFrame([], "vehicle_id string, timestamp long, sensor_value double")).isEmpty()
+
+
 def test_absurd_timestamps_do_not_fail(spark):
     # Made-up readings with timestamps far outside any calendar.
     rows = [("v1", 10**18, 1.0), ("v1", -(10**18), 2.0), ("v1", 1000, 3.0), ("v1", 5000, 3.0), ("v1", None, 4.0)]
