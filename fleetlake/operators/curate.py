append_sensor: do not read a fact table that was just built

Symptom: the first daily run built the fact table and then read it back, and shuffled all readings again, to look for readings that are not stored yet.
Evidence: over 7.7 million readings the query read 33,372,621 rows and shuffled 511 MB; 126 MB of that came from the append right after the build.
Fix: after a build from the same readings only those that hold a NULL can be added again, since a NULL equals nothing, so the append filters for them and leaves the new table unread; later runs still compare all raw readings.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 923 s, shuffle 5.12 -> 3.84 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.25 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 940 -> 940 MB; at 6 GB of input CPU 5230 -> 4072 s, shuffle 30.83 -> 23.04 GB, spill 1.56 -> 0.97 GB, read 23.28 -> 20.67 GB, longest task 36 -> 31 s, peak JVM execution memory of a task 1544 -> 1544 MB; with hot keys, at 1 GB of input CPU 1129 -> 971 s, shuffle 5.13 -> 3.85 GB, spill 0.10 -> 0.00 GB, read 3.65 -> 3.24 GB, longest task 27 -> 13 s, peak JVM execution memory of a task 940 -> 940 MB.

@@ -20,7 +20,7 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.keys import anti_join, blank_as_null
@@ -159,6 +159,11 @@ def new_vehicles(candidates: DataFrame, known: DataFrame, null_safe: bool = Fals
                      VEHICLE_COLUMNS, null_safe)
 
 
+def holds_null() -> Column:
+    """Whether a reading lacks its vehicle, time or value."""
+    return reduce(or_, [F.col(c).isNull() for c in READING_COLUMNS])
+
+
 def new_readings(candidates: DataFrame, known: DataFrame, null_safe: bool = False) -> DataFrame:
     """Distinct candidate readings with no known reading equal on vehicle_id,
     timestamp and sensor_value (NaN equals NaN; NULL per ``null_safe``).
@@ -172,7 +177,7 @@ def new_readings(candidates: DataFrame, known: DataFrame, null_safe: bool = Fals
                                                F.bool_or("_known").alias("_known"))
     unseen = ~F.col("_known")
     if not null_safe:  # a NULL equals nothing
-        unseen = unseen | reduce(or_, [F.col(c).isNull() for c in READING_COLUMNS])
+        unseen = unseen | holds_null()
     return found.where(~F.col("_only_known") & unseen).select(*READING_COLUMNS)
 
 

@@ -96,10 +96,20 @@ def readings_to_append(raw_readings: DataFrame, fact: DataFrame, vehicles: DataF
     return curate.project_fact(curate.with_days(unseen.join(types, "vehicle_id", "inner")))
 
 
-def append_sensor(raw_readings: DataFrame, store: TableStore, idempotent: bool = False) -> None:
+def append_sensor(raw_readings: DataFrame, store: TableStore, idempotent: bool = False,
+                  just_built: bool = False) -> None:
+    """Add the readings not yet stored (see module docstring).
+
+    A fact table ``just_built`` from the same readings and vehicles holds all that
+    can be paired.  It is not read then: only readings that hold a NULL are added
+    in default mode, and none in idempotent mode.
+    """
     spark = raw_readings.sparkSession
-    rows = readings_to_append(raw_readings, read_sensor_table(spark, store),
-                              read_vehicles_table(spark, store), idempotent)
+    fact = read_sensor_table(spark, store)
+    if just_built:
+        fact = fact.where(F.lit(False))
+        raw_readings = raw_readings.where(F.lit(False) if idempotent else curate.holds_null())
+    rows = readings_to_append(raw_readings, fact, read_vehicles_table(spark, store), idempotent)
     st.append_by_name(rows, store.sensor_path, schemas.SENSOR_TABLE, schemas.SENSOR_PARTITIONS)
 
 
@@ -131,10 +141,9 @@ def daily_refresh(raw_vehicles: DataFrame, raw_readings: DataFrame, store: Table
         create_vehicles(raw_vehicles, store, idempotent)
     if "append_vehicles" in steps:
         append_vehicles(raw_vehicles, store, idempotent)
-    if "create_sensor" in steps:
-        create_sensor(raw_readings, store)
+    just_built = "create_sensor" in steps and create_sensor(raw_readings, store)
     if "append_sensor" in steps:
-        append_sensor(raw_readings, store, idempotent)
+        append_sensor(raw_readings, store, idempotent, just_built)
     if register:
         st.register_curated(spark, store)
     if "report" in steps:

@@ -247,6 +247,29 @@ def test_removal_counts_the_readings_once(spark, odd, monkeypatch):
     assert len(counted) == 1
 
 
+def test_append_does_not_read_a_table_just_built(spark, monkeypatch):
+    # Made-up readings: repeated, without a value, a time or a vehicle, and of an unknown vehicle.
+    readings = spark.createDataFrame(
+        [("a", 1000, 1.0)] * 2 + [("a", 2000, None)] * 2 + [("a", None, 3.0), ("a", 3000, math.nan), ("b", 1000, -0.0), ("x", 1000, None), ("x", 1, 1.0), (None, 1, 1.0)],
+        "vehicle_id string, timestamp long, sensor_value double")
+    vehicles = spark.createDataFrame([("a", "A", "van"), ("a", "renamed", "van"), ("b", "B", ""), (None, "C", "van")], schemas.RAW_VEHICLE)
+    reads, find = [], curate.new_readings
+
+    def new_readings(candidates, known, null_safe):
+        reads.append("parquet" in known._jdf.queryExecution().optimizedPlan().toString())
+        return find(candidates, known, null_safe)
+
+    monkeypatch.setattr(curate, "new_readings", new_readings)
+    for idempotent, count in ((False, 5 + 4), (True, 5)):
+        together, apart = (TableStore(fresh_folder(spark, "built")) for _ in range(2))
+        for store, runs in ((together, [loads.STEPS[:4]]), (apart, [loads.STEPS[:3], loads.STEPS[3:4]])):
+            for steps in runs:
+                loads.daily_refresh(vehicles, readings, store, idempotent, steps, register=False)
+        stored = spark_rows(loads.read_sensor_table(spark, together))
+        assert len(stored) == count and rows_match(stored, spark_rows(loads.read_sensor_table(spark, apart)))[0]
+    assert reads == [False, True] * 2
+
+
 def test_more_readings_are_shared_by_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(sequence, "ROWS_PER_TASK", 10)
     monkeypatch.setattr(curate, "ROWS_PER_SHARE", 50)
